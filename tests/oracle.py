@@ -24,8 +24,10 @@ def duck(base: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
+    if hasattr(v, "asDict"):
+        return {k: _norm(x) for k, x in v.asDict().items()}
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, (pd.Timestamp, dt.datetime)):
@@ -33,8 +35,6 @@ def _norm(v):
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)
         return ts.isoformat()
-    if v is pd.NaT:
-        return None
     if isinstance(v, np.ndarray):
         v = v.tolist()
     if isinstance(v, (list, tuple)):

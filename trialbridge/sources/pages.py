@@ -79,7 +79,7 @@ def scan_study_pages(pages: DataFrame) -> DataFrame:
     return explode_records(distinct_pages(pages))
 
 
-def _page_summary(pages: DataFrame) -> DataFrame:
+def page_summary(pages: DataFrame) -> DataFrame:
     """Per (extract_id, page_no): judged over all copies of the page."""
     bad = (F.col("http_status") != 200) | (F.coalesce(F.size("errors"), F.lit(0)) > 0)
     # Counting ids reads one leaf of the record struct instead of all of it.
@@ -120,7 +120,7 @@ def extract_completeness(pages: DataFrame) -> DataFrame:
     complete when no page is bad, its pages run 1..max without gaps, the last
     page has no next link and every other page has one.
     """
-    return summarize_extracts(_page_summary(pages)).drop("expired")
+    return summarize_extracts(page_summary(pages)).drop("expired")
 
 
 def complete_extract_ids(pages: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ def scan_tolerant_extract(pages: DataFrame) -> DataFrame:
     page (all pages when none is bad); nothing at all when that bad page is a
     401 session expiry. ``complete`` tells whether the extract had no bad page.
     """
-    summary = summarize_extracts(_page_summary(pages)).where(~F.col("expired"))
+    summary = summarize_extracts(page_summary(pages)).where(~F.col("expired"))
     return (scan_study_pages(pages)
             .join(summary.select("extract_id", "first_bad_page", "complete"), "extract_id")
             .where(F.col("first_bad_page").isNull() | (F.col("page_no") < F.col("first_bad_page")))

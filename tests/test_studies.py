@@ -22,6 +22,8 @@ CASES = [
     ("active_name_snapshot", S.ACTIVE_NAME_SNAPSHOT_SQL),
     ("active_sites_nested", S.ACTIVE_SITES_NESTED_SQL),
     ("invert_site_studies", S.INVERT_SITE_STUDIES_SQL),
+    ("site_target_gap", S.SITE_TARGET_GAP_SQL),
+    ("study_target_gap", S.STUDY_TARGET_GAP_SQL),
 ]
 
 

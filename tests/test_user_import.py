@@ -21,6 +21,13 @@ CASES = [
     ("user_directory_merge", U.USER_DIRECTORY_MERGE_SQL),
     ("check_user_exists", U.CHECK_USER_EXISTS_SQL),
     ("template_as_strings", U.TEMPLATE_AS_STRINGS_SQL),
+    ("check_study_exists", U.CHECK_STUDY_EXISTS_SQL),
+    ("check_sites_in_study", U.CHECK_SITES_IN_STUDY_SQL),
+    ("user_directory_snapshot", U.USER_DIRECTORY_SNAPSHOT_SQL),
+    ("validate_flat_lookups", U.VALIDATE_FLAT_LOOKUPS_SQL),
+    ("validate_all_errors", U.VALIDATE_ALL_ERRORS_SQL),
+    ("near_duplicate_user_keys", U.NEAR_DUPLICATE_USER_KEYS_SQL),
+    ("decode_site_cells", U.DECODE_SITE_CELLS_SQL),
 ]
 
 

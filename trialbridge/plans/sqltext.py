@@ -30,3 +30,19 @@ def literal_json(expr: str) -> str:
     """SQL: a Python-literal cell as JSON text, for cells without quotes inside names."""
     return (f"replace(replace(replace(replace({expr}, '''', '\"'), ': None', ': null'), ': True', ': true'),"
             f" ': False', ': false')")
+
+
+# The target study-site sets (last snapshot row per stripped study name wins).
+SITE_SETS_CTE = f"""
+site_cells AS (
+    SELECT study, j, CASE WHEN json_valid(j) THEN json_type(j) = 'OBJECT'
+                          AND coalesce(json_type(j, '$.data') = 'ARRAY', false) ELSE false END AS readable
+    FROM (SELECT {clean('name__v')} AS study, {literal_json('sites__vr')} AS j,
+                 row_number() OVER (PARTITION BY {clean('name__v')} ORDER BY snapshot_id DESC, row_idx DESC) AS rn
+          FROM cdms_study) WHERE rn = 1),
+site_sets AS (
+    SELECT study, readable,
+           CASE WHEN readable THEN coalesce(list_sort(list_distinct(list_filter(
+               list_transform(json_extract_string(j, '$.data[*].name__v'), lambda x: {strip('x')}),
+               lambda x: x IS NOT NULL AND x <> ''))), []) ELSE [] END AS sites
+    FROM site_cells)"""

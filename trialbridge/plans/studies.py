@@ -237,3 +237,26 @@ GROUP BY label"""
 
 
 PARTNER_STUDY_COUNTS_SQL = _partner_counts_sql()
+
+SITE_TARGET_GAP_SQL = f"""
+WITH {RECORDS_SQL}, {LATEST_SQL}, {sql.SITE_SETS_CTE},
+studies AS (SELECT l.id AS study_id, ss.study, ss.sites AS target_sites
+            FROM latest l JOIN site_sets ss ON ss.study = {sql.clean('l.name__v')} WHERE ss.study <> ''),
+src AS (SELECT study_id, list(DISTINCT site) AS source_sites
+        FROM (SELECT study_id, {sql.strip('name__v')} AS site FROM study_site WHERE status__v = 'active__v')
+        WHERE site IS NOT NULL AND site <> '' GROUP BY study_id)
+SELECT s.study_id, s.study,
+       list_sort(list_filter(list_distinct(coalesce(src.source_sites, [])), lambda x: NOT list_contains(s.target_sites, x)))
+       AS missing_in_target,
+       list_sort(list_filter(list_distinct(s.target_sites), lambda x: NOT list_contains(coalesce(src.source_sites, []), x)))
+       AS extra_in_target
+FROM studies s LEFT JOIN src USING (study_id)"""
+
+STUDY_TARGET_GAP_SQL = f"""
+WITH {RECORDS_SQL}, {LATEST_SQL}, {sql.SITE_SETS_CTE},
+keys AS (SELECT study AS name FROM site_sets WHERE study <> ''),
+elig AS (SELECT {sql.clean('name__v')} AS name, id FROM latest WHERE {ELIGIBLE_WHERE})
+SELECT DISTINCT 'NOT_IN_TARGET' AS gap, name, id FROM elig WHERE name <> '' AND name NOT IN (SELECT name FROM keys)
+UNION ALL
+SELECT DISTINCT 'ONLY_IN_TARGET', name, CAST(NULL AS BIGINT) FROM keys
+WHERE name NOT IN (SELECT {sql.clean('name__v')} FROM latest)"""

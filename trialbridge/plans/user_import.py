@@ -146,19 +146,7 @@ def withheld_files(spark: SparkSession, base: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) stating what the validation returns.
-_SITE_SETS_SQL = f"""
-site_cells AS (
-    SELECT study, j, CASE WHEN json_valid(j) THEN json_type(j) = 'OBJECT'
-                          AND coalesce(json_type(j, '$.data') = 'ARRAY', false) ELSE false END AS readable
-    FROM (SELECT {sql.clean('name__v')} AS study, {sql.literal_json('sites__vr')} AS j,
-                 row_number() OVER (PARTITION BY {sql.clean('name__v')} ORDER BY snapshot_id DESC, row_idx DESC) AS rn
-          FROM cdms_study) WHERE rn = 1),
-site_sets AS (
-    SELECT study, readable,
-           CASE WHEN readable THEN coalesce(list_sort(list_distinct(list_filter(
-               list_transform(json_extract_string(j, '$.data[*].name__v'), lambda x: {sql.strip('x')}),
-               lambda x: x IS NOT NULL AND x <> ''))), []) ELSE [] END AS sites
-    FROM site_cells)"""
+_SITE_SETS_SQL = sql.SITE_SETS_CTE
 
 STUDY_SITE_SETS_SQL = f"WITH {_SITE_SETS_SQL} SELECT study, readable, sites FROM site_sets"
 
@@ -241,3 +229,80 @@ FROM t LEFT JOIN f ON f.k = t.user_key"""
 TEMPLATE_AS_STRINGS_SQL = ("SELECT source_file, row_idx, "
                            + ", ".join(f"coalesce({c}, '') AS {c}" for c in rules.TEMPLATE_COLUMNS)
                            + " FROM import_template")
+
+CHECK_STUDY_EXISTS_SQL = f"""WITH {_SITE_SETS_SQL}
+SELECT source_file, row_idx, s AS study, s <> '' AND s IN (SELECT study FROM site_sets) AS study_exists
+FROM (SELECT source_file, row_idx, {sql.clean('study')} AS s FROM import_template)"""
+
+CHECK_SITES_IN_STUDY_SQL = f"""WITH {_SITE_SETS_SQL}
+SELECT t.source_file, t.row_idx, t.s AS study,
+       list_filter(CASE WHEN t.sa = '' THEN [] ELSE string_split(t.sa, ',') END,
+                   lambda x: {sql.strip('x')} <> '' AND NOT coalesce(list_contains(ss.sites, {sql.strip('x')}), false))
+       AS missing_sites
+FROM (SELECT source_file, row_idx, {sql.clean('study')} AS s, {sql.clean('site_access')} AS sa FROM import_template) t
+JOIN site_sets ss ON ss.study = t.s WHERE t.s <> ''"""
+
+USER_DIRECTORY_SNAPSHOT_SQL = "SELECT system, user_name__v, user_email__v FROM user_account"
+
+_FLAT_SQL = f"""{_SITE_SETS_SQL},
+flat_studies AS (SELECT DISTINCT {sql.clean('name__v')} AS study FROM cdms_study WHERE status__v = 'active__v'),
+flat_sites AS (SELECT coalesce(list(DISTINCT site), []) AS fs FROM (SELECT unnest(sites) AS site FROM site_sets)),
+tpl AS (SELECT source_file, row_idx, {sql.clean('user_name')} AS u, {sql.clean('study')} AS s,
+               {sql.clean('site_access')} AS sa FROM import_template),
+user_keys AS (SELECT DISTINCT system, {sql.clean('user_name__v')} AS k FROM user_account),
+flags AS (SELECT k, bool_or(system = 'CDMS') AS c, bool_or(system = 'CTMS') AS m FROM user_keys GROUP BY k),
+checked AS (
+    SELECT tpl.*, (s <> '' AND s NOT IN (SELECT study FROM flat_studies)) AS bad_study,
+           list_filter(CASE WHEN sa = '' THEN [] ELSE string_split(sa, ',') END,
+                       lambda x: {sql.strip('x')} <> '' AND NOT list_contains(fs, {sql.strip('x')})) AS miss,
+           coalesce(f.c, false) AS c, coalesce(f.m, false) AS m
+    FROM tpl CROSS JOIN flat_sites LEFT JOIN flags f ON f.k = tpl.u),
+rules_ AS (
+    SELECT *, CASE WHEN c AND m THEN 'EXISTS_BOTH' WHEN c THEN 'EXISTS_CDMS' WHEN m THEN 'EXISTS_CTMS' END AS ucode
+    FROM checked)"""
+
+
+def _flat_message(code: str) -> str:
+    return f"""CASE {code}
+             WHEN 'UNKNOWN_STUDY' THEN 'Row ' || (row_idx + 2) || ': Study ''' || s || ''' does not exist for user ''' || u || '''.'
+             WHEN 'UNKNOWN_SITE' THEN 'Row ' || (row_idx + 2) || ': Site(s) ['
+                  || array_to_string(list_transform(miss, lambda x: '''' || x || ''''), ', ')
+                  || '] do not exist for user ''' || u || '''.'
+             WHEN 'EXISTS_BOTH' THEN 'Row ' || (row_idx + 2) || ': User ''' || u || ''' already exists in BOTH CDMS and CTMS.'
+             WHEN 'EXISTS_CDMS' THEN 'Row ' || (row_idx + 2) || ': User ''' || u || ''' already exists in CDMS.'
+             WHEN 'EXISTS_CTMS' THEN 'Row ' || (row_idx + 2) || ': User ''' || u || ''' already exists in CTMS.'
+           END"""
+
+
+VALIDATE_FLAT_LOOKUPS_SQL = f"""WITH {_FLAT_SQL},
+coded AS (SELECT *, CASE WHEN bad_study THEN 'UNKNOWN_STUDY' WHEN len(miss) > 0 THEN 'UNKNOWN_SITE' ELSE ucode END AS code
+          FROM rules_)
+SELECT source_file, row_idx, row_idx + 2 AS row_number, u AS user_name, s AS study, code AS error_code,
+       CASE WHEN code = 'UNKNOWN_SITE' THEN miss ELSE [] END AS missing_sites, {_flat_message('code')} AS message
+FROM coded"""
+
+VALIDATE_ALL_ERRORS_SQL = f"""WITH {_FLAT_SQL},
+failures AS (
+    SELECT *, 1 AS rule_no, 'UNKNOWN_STUDY' AS code FROM rules_ WHERE bad_study
+    UNION ALL SELECT *, 2, 'UNKNOWN_SITE' FROM rules_ WHERE len(miss) > 0
+    UNION ALL SELECT *, 3, ucode FROM rules_ WHERE ucode IS NOT NULL)
+SELECT source_file, row_idx, rule_no, row_idx + 2 AS row_number, u AS user_name, s AS study, code AS error_code,
+       CASE WHEN code = 'UNKNOWN_SITE' THEN miss ELSE [] END AS missing_sites, {_flat_message('code')} AS message
+FROM failures"""
+
+NEAR_DUPLICATE_USER_KEYS_SQL = f"""
+WITH keys AS (SELECT user_key, list(DISTINCT system) AS systems, lower(user_key) AS lk
+              FROM (SELECT DISTINCT system, {sql.clean('user_name__v')} AS user_key FROM user_account)
+              WHERE user_key <> '' GROUP BY user_key)
+SELECT a.user_key AS key_a, b.user_key AS key_b, CAST(CASE WHEN a.lk = b.lk THEN 0 ELSE 1 END AS INTEGER) AS distance,
+       len(list_intersect(a.systems, b.systems)) > 0 AS same_system
+FROM keys a JOIN keys b ON a.user_key < b.user_key
+WHERE a.lk = b.lk OR (abs(length(a.lk) - length(b.lk)) <= 1 AND levenshtein(a.lk, b.lk) = 1)"""
+
+DECODE_SITE_CELLS_SQL = f"""
+SELECT snapshot_id, row_idx, name__v, readable,
+       CASE WHEN readable THEN json_extract_string(j, '$.data[*].name__v') ELSE [] END AS site_names
+FROM (SELECT snapshot_id, row_idx, name__v, j,
+             CASE WHEN json_valid(j) THEN json_type(j) = 'OBJECT' AND coalesce(json_type(j, '$.data') = 'ARRAY', false)
+                  ELSE false END AS readable
+      FROM (SELECT *, {sql.literal_json('sites__vr')} AS j FROM cdms_study))"""

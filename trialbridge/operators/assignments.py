@@ -130,13 +130,20 @@ def with_landing_lag(persons: DataFrame, session_tz: str) -> DataFrame:
 
 def landing_lag_stats(persons: DataFrame, session_tz: str,
                       late_seconds: int = rules.LATE_LANDING_SECONDS) -> DataFrame:
-    """Per landing month: rows, late rows, min, max and exact lower median of the lag."""
-    lags = with_landing_lag(persons, session_tz)
-    stats = (lags.groupBy("month")
-             .agg(F.count("*").alias("rows"), F.count_if(F.col("lag") > late_seconds).alias("late_rows"),
+    """Per landing month: rows, late rows, min, max and exact lower median of the lag.
+
+    Everything is derived from one histogram of (month, lag) counts, so the
+    assignment table is read and de-duplicated once; the median comes from
+    cumulative counts over the histogram (see ``kth_smallest``).
+    """
+    hist = (with_landing_lag(persons, session_tz).groupBy("month", "lag").agg(F.count("*").alias("n"))
+            .checkpoint())
+    stats = (hist.groupBy("month")
+             .agg(F.sum("n").alias("rows"), F.sum(F.when(F.col("lag") > late_seconds, F.col("n")).otherwise(0))
+                  .alias("late_rows"),
                   F.min("lag").alias("min_lag"), F.max("lag").alias("max_lag")))
     ranks = stats.select("month", F.ceil(F.col("rows") / 2).cast("bigint").alias("k"))
-    median = kth_smallest(lags, ["month"], "lag", ranks, "median_lag")
+    median = kth_smallest(hist, ["month"], "lag", "n", ranks, "median_lag")
     return stats.join(median, "month").select("month", "rows", "late_rows", "min_lag", "max_lag", "median_lag")
 
 

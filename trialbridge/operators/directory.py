@@ -70,10 +70,11 @@ def near_duplicate_user_keys(keys: DataFrame) -> DataFrame:
     insertion). Each join hit is a true pair, so the candidates are the answer.
     """
     base = keys.where(F.col("user_key") != "").select("system", "user_key")
+    # Distinct keys and their deletions feed several joins: write each once.
     per_key = (base.groupBy("user_key").agg(F.collect_set("system").alias("systems"))
-               .withColumn("lk", F.lower("user_key")))
+               .withColumn("lk", F.lower("user_key")).checkpoint())
     dels = per_key.select("user_key", "lk", F.explode(_deletions("lk")).alias("d")).select(
-        "user_key", "d.pos", "d.variant")
+        "user_key", "d.pos", "d.variant").checkpoint()
 
     a, b = per_key.alias("a"), per_key.alias("b")
     same_lower = (a.join(b, F.col("a.lk") == F.col("b.lk"))

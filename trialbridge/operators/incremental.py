@@ -59,11 +59,14 @@ def cursor_replay(pages: DataFrame, cursor: str = rules.DEFAULT_CURSOR,
     ``running_max_before``) instead of a sequential loop.
     """
     extracts, records = extracts_with_records(pages)
-    eligible = records.where(eligible_condition(milestone_sets))
+    # Two narrow tables, each used twice below, written once to the shared
+    # checkpoint folder instead of re-reading the pages for every use.
+    eligible = (records.where(eligible_condition(milestone_sets))
+                .select("extract_id", "modified_date__v").checkpoint())
     per_extract = eligible.groupBy("extract_id").agg(F.max("modified_date__v").alias("_m"))
     ext = (extracts.select("extract_id", "complete").join(per_extract, "extract_id", "left")
-           .withColumn("_m", F.when(F.col("complete"), F.col("_m"))))
-    ext = running_max_before(ext, "extract_id", "_m", cursor_literal(cursor), "cursor_before")
+           .withColumn("_m", F.when(F.col("complete"), F.col("_m"))).checkpoint())
+    ext = running_max_before(ext, "extract_id", "_m", cursor_literal(cursor), "cursor_before").checkpoint()
     written = (eligible.join(ext.where("complete").select("extract_id", "cursor_before"), "extract_id")
                .where(F.col("modified_date__v") > F.col("cursor_before"))
                .groupBy("extract_id").agg(F.count("*").alias("_n")))

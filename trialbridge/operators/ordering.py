@@ -1,4 +1,4 @@
-"""Order-dependent helpers that scale: positions and running maxima.
+"""Order-dependent helpers that scale: positions, running maxima and exact k-th values.
 
 A single window over all rows of a group puts the whole group in one task.
 These helpers split the order key into blocks, aggregate per block (a small
@@ -69,28 +69,28 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, initial, o
     return keyed.join(blocks, "_blk").withColumn(out, best).drop("_blk", "_prior")
 
 
-def kth_smallest(df: DataFrame, group_cols: Sequence[str], value_col: str, rank_df: DataFrame,
-                 out: str, coarse_shift: int = 16) -> DataFrame:
-    """Exact k-th smallest ``value_col`` (an integer) per group, k taken from
-    ``rank_df`` (group columns and a 1-based ``k``).
+def kth_smallest(histogram: DataFrame, group_cols: Sequence[str], value_col: str, count_col: str,
+                 rank_df: DataFrame, out: str, coarse_shift: int = 16) -> DataFrame:
+    """Exact k-th smallest ``value_col`` (an integer) per group, from a histogram
+    of (group, value, count) rows; k comes from ``rank_df`` (group columns and a
+    1-based ``k``).
 
-    Two counting passes: first per coarse bucket (value >> coarse_shift) to find
-    the bucket holding the k-th value, then per exact value inside that bucket.
-    No task ever holds more than one group's buckets or one bucket's values.
+    Two counting passes over the histogram: per coarse bucket (value >>
+    coarse_shift) to find the bucket holding the k-th value, then per value
+    inside that bucket. A window never holds more than one group's buckets or
+    one bucket's distinct values, however many rows the group has.
     """
     g = list(group_cols)
     v = F.col(value_col)
-    coarse = df.select(*g, F.shiftright(v, coarse_shift).alias("_b"))
-    bucket_counts = coarse.groupBy(*g, "_b").agg(F.count("*").alias("_n"))
+    bucketed = histogram.select(*g, v.alias("_v"), F.col(count_col).alias("_n"),
+                                F.shiftright(v, coarse_shift).alias("_b"))
+    bucket_counts = bucketed.groupBy(*g, "_b").agg(F.sum("_n").alias("_n"))
     w = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    bucket_counts = bucket_counts.withColumn("_cum", F.sum("_n").over(w))
-    target = (bucket_counts.join(rank_df, g)
+    target = (bucket_counts.withColumn("_cum", F.sum("_n").over(w)).join(rank_df, g)
               .where((F.col("_cum") >= F.col("k")) & (F.col("_cum") - F.col("_n") < F.col("k")))
               .select(*g, "_b", (F.col("k") - (F.col("_cum") - F.col("_n"))).alias("_k")))
-    fine = (df.select(*g, v.alias("_v"), F.shiftright(v, coarse_shift).alias("_b"))
-            .join(target, [*g, "_b"], "left_semi")
-            .groupBy(*g, "_v").agg(F.count("*").alias("_n")))
+    fine = bucketed.join(target, [*g, "_b"])
     w2 = Window.partitionBy(*g).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    fine = fine.withColumn("_cum", F.sum("_n").over(w2)).join(target.drop("_b"), g)
+    fine = fine.withColumn("_cum", F.sum("_n").over(w2))
     return (fine.where((F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_n") < F.col("_k")))
             .select(*g, F.col("_v").alias(out)))

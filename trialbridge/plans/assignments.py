@@ -17,7 +17,7 @@ from trialbridge.operators import directory, studies
 from trialbridge.plans import sqltext as sql
 from trialbridge.plans.studies import ELIGIBLE_WHERE, LATEST_SQL, RECORDS_SQL
 from trialbridge.sinks import files, merge
-from trialbridge.session import work_dir
+from trialbridge.session import shared_dir, work_dir
 from trialbridge.sources import tables
 
 DEFAULT_CHANGE_CURSOR = "2025-06-14T09:00:00.000Z"
@@ -82,6 +82,7 @@ def site_staffing(spark: SparkSession, base: str) -> DataFrame:
 
 def landing_lag_stats(spark: SparkSession, base: str) -> DataFrame:
     """Per landing month: how long assignment changes took to land."""
+    shared_dir(spark)
     return A.landing_lag_stats(_persons(spark, base), _tz(spark))
 
 

@@ -22,7 +22,7 @@ from trialbridge.operators.studies import latest_records
 from trialbridge.plans import sqltext as sql
 from trialbridge.plans.assignments import ELIGIBLE_SQL, LOOKUPS_SQL, DISTINCT_PERSONS_SQL, _eligible
 from trialbridge.plans.studies import ELIGIBLE_WHERE, LATEST_SQL, PAGE_SUMMARY_SQL, RECORDS_SQL
-from trialbridge.session import work_dir
+from trialbridge.session import shared_dir, work_dir
 from trialbridge.sinks import files, merge
 from trialbridge.sources import pages as page_source
 from trialbridge.sources import tables
@@ -59,16 +59,19 @@ def study_sync(spark: SparkSession, base: str, cursor: str = rules.DEFAULT_CURSO
 
 def study_cursor_replay(spark: SparkSession, base: str, cursor: str = rules.DEFAULT_CURSOR) -> DataFrame:
     """The sync replayed run by run, one run per extract."""
+    shared_dir(spark)
     return I.cursor_replay(tables.pages(spark, base), cursor)
 
 
 def cursor_commit_log(spark: SparkSession, base: str) -> DataFrame:
     """The cursor entries run-by-run syncs leave behind."""
+    shared_dir(spark)
     return I.cursor_commit_log(study_cursor_replay(spark, base))
 
 
 def missed_late_records(spark: SparkSession, base: str) -> DataFrame:
     """Eligible records that run-by-run syncs never write because they landed late."""
+    shared_dir(spark)
     pages = tables.pages(spark, base)
     return I.missed_late_records(pages, I.cursor_replay(pages))
 

@@ -12,6 +12,7 @@ from trialbridge import rules
 from trialbridge.operators import directory, sites, validation
 from trialbridge.plans import sqltext as sql
 from trialbridge.sinks import payloads
+from trialbridge.session import shared_dir
 from trialbridge.sources import tables
 
 
@@ -58,6 +59,7 @@ def user_directory_merge(spark: SparkSession, base: str) -> DataFrame:
 
 def near_duplicate_user_keys(spark: SparkSession, base: str) -> DataFrame:
     """Directory user names one letter-case change or one edit apart."""
+    shared_dir(spark)
     return directory.near_duplicate_user_keys(directory.distinct_user_keys(tables.read(spark, base, "user_account")))
 
 

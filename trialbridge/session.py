@@ -41,7 +41,7 @@ def shared_dir(spark: SparkSession) -> str:
     executor loss.
     """
     sc = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    path = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
     if path:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(path)
@@ -49,9 +49,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
     path = tempfile.mkdtemp(prefix="trialbridge-")
-    spark.conf.set("spark.checkpoint.dir", path)
     sc.setCheckpointDir(path)
-    return path
+    return sc.getCheckpointDir().removeprefix("file:")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

@@ -42,14 +42,24 @@ def directory_overlap(user_account: DataFrame) -> DataFrame:
             .select("user_key", "in_cdms", "in_ctms", "accounts", case_variant.alias("case_variant")))
 
 
+def directory_entries(user_account: DataFrame) -> DataFrame:
+    """Directory rows as merge input: key, the fields kept, and one account each."""
+    return user_account.select("system", clean("user_name__v").alias("user_key"), "id", "user_email__v",
+                               "status__v", "snapshot_at", F.lit(1).cast("bigint").alias("accounts"))
+
+
+def pick_current_account(entries: DataFrame) -> DataFrame:
+    """Per (system, user key): the entry of the latest snapshot, then largest id;
+    ``accounts`` adds up the entries folded in."""
+    return (entries.groupBy("system", "user_key")
+            .agg(F.max_by(F.struct("id", "user_email__v", "status__v", "snapshot_at"), F.struct("snapshot_at", "id"))
+                 .alias("r"), F.sum("accounts").alias("accounts"))
+            .select("system", "user_key", "r.id", "r.user_email__v", "r.status__v", "r.snapshot_at", "accounts"))
+
+
 def user_directory_current(user_account: DataFrame) -> DataFrame:
     """One current account per (system, user key): latest snapshot, then largest id."""
-    return (user_account.select("system", clean("user_name__v").alias("user_key"), "id", "user_email__v",
-                                "status__v", "snapshot_at")
-            .groupBy("system", "user_key")
-            .agg(F.max_by(F.struct("id", "user_email__v", "status__v"), F.struct("snapshot_at", "id")).alias("r"),
-                 F.count("*").alias("accounts"))
-            .select("system", "user_key", "r.id", "r.user_email__v", "r.status__v", "accounts"))
+    return pick_current_account(directory_entries(user_account)).drop("snapshot_at")
 
 
 def _deletions(col: str) -> F.Column:

@@ -12,7 +12,8 @@ from trialbridge import rules
 from trialbridge.operators import directory, sites, validation
 from trialbridge.plans import sqltext as sql
 from trialbridge.sinks import payloads
-from trialbridge.session import shared_dir
+from trialbridge.session import shared_dir, work_dir
+from trialbridge.sinks import files, merge
 from trialbridge.sources import tables
 
 
@@ -52,9 +53,13 @@ def directory_overlap(spark: SparkSession, base: str) -> DataFrame:
     return directory.directory_overlap(tables.read(spark, base, "user_account"))
 
 
-def user_directory_merge(spark: SparkSession, base: str) -> DataFrame:
-    """One current account per (system, user key)."""
-    return directory.user_directory_current(tables.read(spark, base, "user_account"))
+def user_directory_merge(spark: SparkSession, base: str, table_path: str | None = None) -> DataFrame:
+    """Merge directory snapshots into the persistent current-account table keyed by
+    (system, user key); a snapshot already merged is not counted again."""
+    table_path = table_path or work_dir(spark, "user_directory")
+    merged = merge.merge(spark, table_path, directory.directory_entries(tables.read(spark, base, "user_account")),
+                         directory.pick_current_account, batch_col="snapshot_at")
+    return merged.drop("snapshot_at")
 
 
 def near_duplicate_user_keys(spark: SparkSession, base: str) -> DataFrame:
@@ -84,25 +89,36 @@ def check_user_exists(spark: SparkSession, base: str) -> DataFrame:
     return validation.check_user_exists(tables.template(spark, base), keys)
 
 
-def user_import_validation(spark: SparkSession, base: str, user_col: str = "user_name") -> DataFrame:
-    """A verdict for every template row: accepted, or the first failed check."""
+def _verdicts(spark: SparkSession, base: str, user_col: str = "user_name") -> DataFrame:
     _, site_sets, keys = _lookups(spark, base)
     return validation.validate_first_error(tables.template(spark, base), site_sets, keys, user_col)
 
 
+def user_import_validation(spark: SparkSession, base: str, user_col: str = "user_name",
+                           report_dir: str | None = None) -> DataFrame:
+    """A verdict for every template row: accepted, or the first failed check.
+
+    The rejected rows and their messages are also written as a CSV error report
+    (to ``report_dir``, or a new folder below the shared folder).
+    """
+    verdicts = _verdicts(spark, base, user_col)
+    files.write_csv(validation.rejected_rows(verdicts), report_dir or work_dir(spark, "error_report"))
+    return verdicts
+
+
 def rejected_template_rows(spark: SparkSession, base: str) -> DataFrame:
     """The rejected template rows and why: the validator's error report."""
-    return validation.rejected_rows(user_import_validation(spark, base))
+    return validation.rejected_rows(_verdicts(spark, base))
 
 
 def rejection_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per file, rows per verdict and whether the file can be released."""
-    return validation.rejection_summary(user_import_validation(spark, base))
+    return validation.rejection_summary(_verdicts(spark, base))
 
 
 def validate_alternate_key(spark: SparkSession, base: str) -> DataFrame:
     """The validation keyed on the template's last name instead of the user name."""
-    return user_import_validation(spark, base, user_col="last_name")
+    return _verdicts(spark, base, user_col="last_name")
 
 
 def validate_flat_lookups(spark: SparkSession, base: str) -> DataFrame:
@@ -122,11 +138,17 @@ def template_duplicates(spark: SparkSession, base: str) -> DataFrame:
     return validation.template_duplicates(tables.template(spark, base))
 
 
-def released_rows(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    """(rows of files that passed the all-or-nothing gate, withheld files and why)."""
+def released_rows(spark: SparkSession, base: str, withheld_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """(rows of files that passed the all-or-nothing gate, withheld files and why).
+
+    Every row of a file is checked before any of its rows is released; the
+    withheld files are recorded (to ``withheld_dir`` or below the shared folder).
+    """
     template = tables.template(spark, base)
-    verdicts = user_import_validation(spark, base)
-    return payloads.release_gate(template, verdicts)
+    rows, withheld = payloads.release_gate(template, _verdicts(spark, base))
+    withheld = withheld.checkpoint()
+    withheld.write.mode("overwrite").parquet(withheld_dir or work_dir(spark, "withheld_files"))
+    return rows, withheld
 
 
 def user_import_release(spark: SparkSession, base: str, batch_size: int = payloads.DEFAULT_BATCH) -> DataFrame:

@@ -39,13 +39,32 @@ def read_current(spark: SparkSession, path: str) -> DataFrame | None:
     return None if v is None else spark.read.parquet(os.path.join(path, f"v{v:010d}"))
 
 
-def merge(spark: SparkSession, path: str, updates: DataFrame, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Merge ``updates`` into the table at ``path``; returns the new current version."""
+def merge(spark: SparkSession, path: str, updates: DataFrame, pick: Callable[[DataFrame], DataFrame],
+          batch_col: str | None = None) -> DataFrame:
+    """Merge ``updates`` into the table at ``path``; returns the new current version.
+
+    With ``batch_col`` (for example a snapshot time), rows of a batch value that
+    an earlier merge already folded in are skipped, which makes a pick rule
+    that adds up (such as a count) safe to apply to the same rows twice.
+    """
+    before = current_version(spark, path)
     current = read_current(spark, path)
+    v = (before or 0) + 1
+    seen = None
+    if batch_col is not None:
+        # The batch values folded into a version are stored beside it and
+        # committed with it by the same log entry.
+        if before is not None:
+            seen = spark.read.parquet(os.path.join(path, f"b{before:010d}"))
+            updates = updates.join(seen, batch_col, "left_anti")
+        updates = updates.checkpoint()
+        batches = updates.select(batch_col).distinct()
+        seen = batches if seen is None else seen.unionByName(batches).distinct()
     combined = updates if current is None else current.unionByName(updates.select(*current.columns))
     merged = pick(combined)
-    v = (current_version(spark, path) or 0) + 1
     target = os.path.join(path, f"v{v:010d}")
     merged.write.mode("overwrite").parquet(target)
+    if seen is not None:
+        seen.write.mode("overwrite").parquet(os.path.join(path, f"b{v:010d}"))
     spark.createDataFrame([(v,)], _LOG_SCHEMA).write.mode("append").parquet(_log_path(path))
     return spark.read.parquet(target)

@@ -167,7 +167,7 @@ def person_export(spark: SparkSession, base: str, cursor: str | None = None, out
     if mark["n"] > 0:
         files.write_csv(rows, run_dir)
         files.append_cursor(spark, cursor_path, "person_export", None, mark["m"])
-        out = files.read_csv(spark, run_dir)
+        out = files.read_csv(spark, run_dir).fillna("")
         eligible.unpersist()
         return out.toDF(*rules.TEMPLATE_HEADERS)
     eligible.unpersist()

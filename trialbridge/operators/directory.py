@@ -15,7 +15,12 @@ def user_directory_snapshot(user_account: DataFrame) -> DataFrame:
 
 
 def distinct_user_keys(user_account: DataFrame, key_col: str = "user_name__v") -> DataFrame:
-    """Distinct stripped user names per system; '' is a key, case is kept."""
+    """Distinct stripped user names per system; '' is a key, case is kept.
+
+    A directory without the key column holds no keys.
+    """
+    if key_col not in user_account.columns:
+        return user_account.select("system", F.lit("").alias("user_key")).where(F.lit(False))
     return user_account.select("system", clean(key_col).alias("user_key")).distinct()
 
 

@@ -239,3 +239,31 @@ SELECT run_id, row_idx, name AS study_master_name, ext AS external_id,
                       'external_id': ext}})::VARCHAR END AS body,
        CASE WHEN name = '' OR gid = '' THEN 'Missing name or external_id' END AS reason
 FROM log"""
+
+
+def create_studies(spark: SparkSession, run_input: DataFrame, send: delivery.Sender, target_snapshot, out_root: str,
+                   organization: str = rules.DEFAULT_ORGANIZATION, partitions: int | None = None) -> DataFrame:
+    """The whole creation flow for one input table of (run_id, row_idx, name__v,
+    external_id__v, global_id__sys).
+
+    Screens the rows (MISSING_REQUIRED rows go to the ledger at once), delivers
+    the READY requests from the executors with ``send`` (responses stored under
+    ``out_root/responses``, successes never resent), then reconciles every row
+    against ``target_snapshot()`` (a DataFrame of the target's studies, read
+    after delivery) and appends the failures to ``out_root/ledger``.
+    """
+    ledger = os.path.join(out_root, "ledger")
+    requests = C.study_create_requests(run_input, organization)
+    files.append_ledger(requests.where(F.col("status") == rules.MISSING_REQUIRED), ledger)
+    ready = (requests.where(F.col("status") == rules.READY)
+             .withColumn("request_id", delivery.request_id("run_id", "row_idx", "body")))
+    responses = delivery.deliver_once(spark, ready, send, os.path.join(out_root, "responses"), partitions)
+    latest = (responses.groupBy("request_id")
+              .agg(F.max_by(F.struct("http_status", "response_body", "transport_error", "sent_at"), "sent_at")
+                   .alias("r")).select("request_id", "r.*"))
+    logged = (run_input.select("run_id", "row_idx", "name__v", "external_id__v", "global_id__sys")
+              .join(ready.select("run_id", "row_idx", "request_id"), ["run_id", "row_idx"], "left")
+              .join(latest, "request_id", "left").drop("request_id"))
+    outcomes = C.reconcile(logged, target_snapshot()).drop("sent_at").checkpoint()
+    files.append_ledger(C.ledger_rows(outcomes.where(F.col("outcome") != rules.MISSING_REQUIRED)), ledger)
+    return outcomes

@@ -7,11 +7,15 @@ of the folder ``base`` and returns one result DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from trialbridge import rules
 from trialbridge.operators import directory, sites, validation
 from trialbridge.plans import sqltext as sql
-from trialbridge.sinks import payloads
+from trialbridge.sinks import delivery, payloads
 from trialbridge.session import shared_dir, work_dir
 from trialbridge.sinks import files, merge
 from trialbridge.sources import tables
@@ -330,3 +334,20 @@ FROM (SELECT snapshot_id, row_idx, name__v, j,
              CASE WHEN json_valid(j) THEN json_type(j) = 'OBJECT' AND coalesce(json_type(j, '$.data') = 'ARRAY', false)
                   ELSE false END AS readable
       FROM (SELECT *, {sql.literal_json('sites__vr')} AS j FROM cdms_study))"""
+
+
+def import_users(spark: SparkSession, base: str, send, out_root: str, batch_size: int = payloads.DEFAULT_BATCH,
+                 partitions: int | None = None) -> DataFrame:
+    """The whole import flow: validate every template row (error report), hold
+    back files with any rejected row (withheld record), pack the released rows
+    into bounded bulk bodies and deliver them from the executors with ``send``.
+    Returns one stored response per batch."""
+    verdicts = _verdicts(spark, base)
+    files.write_csv(validation.rejected_rows(verdicts), os.path.join(out_root, "error_report"))
+    rows, withheld = payloads.release_gate(tables.template(spark, base), verdicts)
+    withheld.write.mode("overwrite").parquet(os.path.join(out_root, "withheld"))
+    batches = payloads.user_import_batches(rows, batch_size)
+    requests = batches.select(delivery.request_id("source_file", "batch_no").alias("request_id"), "source_file",
+                              "batch_no", "row_count", F.col("payload").alias("body"))
+    responses = delivery.deliver_once(spark, requests, send, os.path.join(out_root, "responses"), partitions)
+    return requests.drop("body").join(responses, "request_id")

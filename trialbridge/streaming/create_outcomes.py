@@ -49,7 +49,8 @@ def start(spark: SparkSession, log_path: str, cdms_study: DataFrame, out_root: s
 def result(spark: SparkSession, out_root: str) -> DataFrame:
     path = os.path.join(out_root, "outcomes")
     if not exists(spark, path):
-        return None
+        return spark.createDataFrame([], "run_id bigint, row_idx bigint, study_master_name string, external_id string, "
+                                         "outcome string, error string, reason string")
     return spark.read.parquet(path).withColumn("run_id", F.col("run_id").cast("long")).select(*OUTCOME_COLUMNS)
 
 

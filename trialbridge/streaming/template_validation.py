@@ -26,9 +26,15 @@ def start(spark: SparkSession, template_path: str, cdms_study: DataFrame, user_a
             .option("checkpointLocation", checkpoint_dir(out_root)).trigger(availableNow=True).start())
 
 
+VERDICT_SCHEMA = ("source_file string, row_idx bigint, row_number bigint, user_name string, study string, "
+                  "error_code string, missing_sites array<string>, message string")
+
+
 def result(spark: SparkSession, out_root: str) -> DataFrame:
     path = os.path.join(out_root, "verdicts")
-    return spark.read.parquet(path).select(*validation.VERDICT_COLUMNS) if exists(spark, path) else None
+    if not exists(spark, path):
+        return spark.createDataFrame([], VERDICT_SCHEMA)
+    return spark.read.parquet(path).select(*validation.VERDICT_COLUMNS)
 
 
 def run(spark: SparkSession, template_path: str, cdms_study: DataFrame, user_account: DataFrame, out_root: str,

@@ -42,6 +42,19 @@ def _dim(df: DataFrame, key: str, value: str) -> DataFrame:
     return F.broadcast(df.select(F.col("id").alias(key), F.col("name__v").alias(value)))
 
 
+def left_lookup(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """``df`` left-joined to ``dim`` on ``key``, with null keys kept out of the shuffle.
+
+    Rows without a key cannot match; joined normally they would all hash to one
+    partition, so they bypass the join and get null lookup columns directly.
+    """
+    extra = [c for c in dim.columns if c != key]
+    missing = df.where(F.col(key).isNull()).select("*", *[F.lit(None).cast(dim.schema[c].dataType).alias(c)
+                                                          for c in extra])
+    matched = df.where(F.col(key).isNotNull()).join(dim, key, "left").select(*df.columns, *extra)
+    return matched.unionByName(missing)
+
+
 def assignment_lookups(persons: DataFrame, person_type: DataFrame, team_role: DataFrame, study_country: DataFrame,
                        study_site: DataFrame, latest_studies: DataFrame) -> DataFrame:
     """Distinct assignment rows with their links resolved to names (null when unmatched).
@@ -55,7 +68,7 @@ def assignment_lookups(persons: DataFrame, person_type: DataFrame, team_role: Da
             .join(_dim(person_type, "person_type_id", "person_type"), "person_type_id", "left")
             .join(_dim(team_role, "team_role_id", "team_role"), "team_role_id", "left")
             .join(_dim(study_country, "study_country_id", "country"), "study_country_id", "left")
-            .join(sites, "site_id", "left")
+            .transform(lambda d: left_lookup(d, sites, "site_id"))
             .join(study, "study_id", "left")
             .select(*LOOKUP_COLUMNS, "site_id"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -46,3 +47,22 @@ def exists(spark: SparkSession, path: str) -> bool:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return False
         raise
+
+
+STAGING_BUCKETS = 256
+
+
+def stage(batch: DataFrame, staging: str, key: str, batch_id: int) -> list[int]:
+    """Write a micro-batch below ``staging``, partitioned by a hash bucket of
+    ``key`` and the batch id; a replayed batch overwrites its own partitions.
+    Returns the buckets the batch touched (at most ``STAGING_BUCKETS`` numbers)."""
+    bucket = F.pmod(F.xxhash64(key), F.lit(STAGING_BUCKETS)).cast("int")
+    keyed = batch.withColumn("bucket", bucket).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    (keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket", "batch_id").parquet(staging))
+    return [r.bucket for r in keyed.select("bucket").distinct().collect()]
+
+
+def staged(spark: SparkSession, staging: str, buckets: list[int], columns: list[str]) -> DataFrame:
+    """Everything staged so far in the given buckets (partition-pruned read)."""
+    return spark.read.parquet(staging).where(F.col("bucket").isin(buckets)).select(*columns)

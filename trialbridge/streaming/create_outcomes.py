@@ -2,7 +2,8 @@
 
 A row's outcome depends on its whole run: an expired session at an earlier
 row halts it, whatever order the rows land in. Each micro-batch is staged
-(one folder per batch, overwritten on replay); the runs it touches are
+(partitioned by a hash bucket of the run and by batch id, overwritten on
+replay); the runs it touches are
 reconciled again over all their staged rows and their outcomes and ledger
 entries replace that run's folders (dynamic partition overwrite). Every row
 therefore ends with exactly one outcome and each ledger entry exists once,
@@ -17,17 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialbridge.operators import creation
-from trialbridge.streaming.common import checkpoint_dir, exists, read_stream, run_until_caught_up
+from trialbridge.streaming.common import checkpoint_dir, exists, read_stream, run_until_caught_up, stage, staged
 
 OUTCOME_COLUMNS = ["run_id", "row_idx", "study_master_name", "external_id", "outcome", "error", "reason"]
 
 
 def _process_batch(spark: SparkSession, out_root: str, schema, cdms_study: DataFrame, batch: DataFrame,
                    batch_id: int) -> None:
+    batch = batch.persist()
     staging = os.path.join(out_root, "staging")
-    batch.write.mode("overwrite").parquet(os.path.join(staging, f"batch={batch_id}"))
-    staged = spark.read.schema(schema).parquet(os.path.join(staging, "batch=*"))
-    rows = staged.join(batch.select("run_id").distinct(), "run_id", "left_semi").dropDuplicates(["run_id", "row_idx"])
+    buckets = stage(batch, staging, "run_id", batch_id)
+    rows = (staged(spark, staging, buckets, schema.fieldNames())
+            .join(batch.select("run_id").distinct(), "run_id", "left_semi").dropDuplicates(["run_id", "row_idx"]))
     outcomes = creation.reconcile(rows, cdms_study).cache()
     (outcomes.select(*OUTCOME_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(os.path.join(out_root, "outcomes")))
@@ -35,6 +37,7 @@ def _process_batch(spark: SparkSession, out_root: str, schema, cdms_study: DataF
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id")
      .parquet(os.path.join(out_root, "ledger")))
     outcomes.unpersist()
+    batch.unpersist()
 
 
 def start(spark: SparkSession, log_path: str, cdms_study: DataFrame, out_root: str,

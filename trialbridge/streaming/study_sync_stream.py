@@ -1,7 +1,8 @@
 """The study sync as a restartable stream over landed result pages.
 
-Each micro-batch of newly landed pages is staged (one folder per batch, so a
-replayed batch overwrites itself). Extracts touched by the batch are judged
+Each micro-batch of newly landed pages is staged, partitioned by a hash bucket
+of the extract and by batch id (a replayed batch overwrites its own folders),
+so a batch re-reads only the buckets of the extracts it touched. Extracts touched by the batch are judged
 over all their staged pages; those that are complete now and were not emitted
 before have their eligible rows written to their own ``extract_id=`` folder
 (overwritten on replay), are recorded as emitted, and only then is the cursor
@@ -22,17 +23,18 @@ from trialbridge.operators.incremental import study_sync_rows
 from trialbridge.session import shared_dir
 from trialbridge.sinks import files
 from trialbridge.sources import pages as page_source
-from trialbridge.streaming.common import checkpoint_dir, exists, read_stream, run_until_caught_up
+from trialbridge.streaming.common import checkpoint_dir, exists, read_stream, run_until_caught_up, stage, staged
 
 _EMITTED_SCHEMA = T.StructType([T.StructField("extract_id", T.LongType()), T.StructField("batch_id", T.LongType())])
 
 
 def _process_batch(spark: SparkSession, out_root: str, cursor: str, batch: DataFrame, batch_id: int) -> None:
+    batch = batch.persist()
     staging = os.path.join(out_root, "staging")
-    batch.write.mode("overwrite").parquet(os.path.join(staging, f"batch={batch_id}"))
-    staged = spark.read.schema(page_source.PAGE_SCHEMA).parquet(os.path.join(staging, "batch=*"))
+    buckets = stage(batch, staging, "extract_id", batch_id)
     touched = batch.select("extract_id").distinct()
-    pages = staged.join(touched, "extract_id", "left_semi")
+    pages = (staged(spark, staging, buckets, [f.name for f in page_source.PAGE_SCHEMA.fields])
+             .join(touched, "extract_id", "left_semi"))
     complete = page_source.complete_extract_ids(pages)
     emitted_path = os.path.join(out_root, "emitted")
     if exists(spark, emitted_path):
@@ -41,6 +43,7 @@ def _process_batch(spark: SparkSession, out_root: str, cursor: str, batch: DataF
     # re-evaluated against the updated log and come out empty.
     complete = complete.checkpoint()
     if complete.isEmpty():
+        batch.unpersist()
         return
     rows = study_sync_rows(page_source.scan_study_pages(pages).join(complete, "extract_id", "left_semi"), cursor)
     rows = rows.checkpoint()
@@ -50,6 +53,7 @@ def _process_batch(spark: SparkSession, out_root: str, cursor: str, batch: DataF
     mark = rows.agg(F.max("modified_date__v").alias("m")).first()["m"]
     if mark is not None:
         files.append_cursor(spark, os.path.join(out_root, "_cursor"), "study_sync", batch_id, mark)
+    batch.unpersist()
 
 
 def start(spark: SparkSession, pages_path: str, out_root: str, cursor: str = rules.DEFAULT_CURSOR,

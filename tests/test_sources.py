@@ -64,3 +64,17 @@ def test_person_export_run(spark, small, scratch):
     assert mark is not None
     again = assignments.person_export(spark, small, out_root=scratch)
     assert again.count() == 0
+
+
+def test_missing_tokens_are_opt_in(spark, scratch):
+    from trialbridge.sources.csv import COMMON_MISSING_TOKENS
+    d = os.path.join(scratch, "t")
+    os.makedirs(d)
+    _write(os.path.join(d, "x.csv"), "A,B\nNA,001\nnull,N/A\n")
+    kept = sorted(tuple(r) for r in read_csv_strings(spark, d).select("A", "B").collect())
+    assert kept == [("NA", "001"), ("null", "N/A")]
+    blanked = sorted(tuple(r) for r in read_csv_strings(spark, d, missing_tokens=COMMON_MISSING_TOKENS)
+                     .select("A", "B").collect())
+    assert blanked == [("", ""), ("", "001")]
+    inferred = read_csv_strings(spark, d, infer=True)
+    assert dict(inferred.dtypes)["B"] == "string"

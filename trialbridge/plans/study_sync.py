@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialbridge import rules
+from trialbridge.functions.text import blank_sentinels
 from trialbridge.operators import incremental as I
 from trialbridge.operators.studies import latest_records
 from trialbridge.plans import sqltext as sql
@@ -34,7 +35,8 @@ def sync_run(spark: SparkSession, pages: DataFrame, out_root: str, cursor: str |
     """One sync run over ``pages``; returns the rows written.
 
     The run's output goes to ``out_root/runs/from=<cursor>``, so a replay of the
-    same run overwrites its own folder; the cursor table under
+    same run overwrites its own folder; in the file, null and whole-cell '[]' or
+    'null' text are written as empty cells; the cursor table under
     ``out_root/_cursor`` is appended only after the write, and not at all when
     nothing was written.
     """
@@ -45,7 +47,9 @@ def sync_run(spark: SparkSession, pages: DataFrame, out_root: str, cursor: str |
     mark = rows.agg(F.max("modified_date__v").alias("m"), F.count("*").alias("n")).first()
     if mark["n"] > 0:
         run_dir = os.path.join(out_root, "runs", "from=" + start_text.replace(":", ""))
-        files.write_csv(rows, run_dir)
+        text_cols = {f.name for f in rows.schema.fields if f.dataType.simpleString() == "string"}
+        files.write_csv(rows.select(*[blank_sentinels(c).alias(c) if c in text_cols else F.col(c)
+                                      for c in rows.columns]), run_dir)
         files.append_cursor(spark, cursor_path, FLOW, None, mark["m"])
     return rows
 

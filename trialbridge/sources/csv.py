@@ -16,19 +16,31 @@ READ_OPTIONS = {
 }
 
 
-def read_csv_strings(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
+# Cell texts some CSV readers treat as missing; only used when asked for.
+COMMON_MISSING_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+                         "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+
+
+def read_csv_strings(spark: SparkSession, path: str, infer: bool = False,
+                     missing_tokens: tuple[str, ...] = ()) -> DataFrame:
     """CSV files with a header, every value as a string and missing cells as ''.
 
     Each row keeps its file (``source_file``) and 0-based data-row position
-    (``row_idx``). Type inference is opt-in: it turns '001' into 1.
+    (``row_idx``). Type inference is opt-in: it turns '001' into 1. So is
+    treating texts such as 'NA' or 'null' as missing (``missing_tokens``, for
+    example ``COMMON_MISSING_TOKENS``); by default every text is kept.
     """
     opts = {k: v for k, v in READ_OPTIONS.items() if v is not None}
     df = spark.read.options(**opts).option("inferSchema", str(infer).lower()).csv(path)
     df = file_row_index(df)
     value_cols = [c for c in df.columns if c not in ("source_file", "row_idx")]
     if not infer:
-        df = df.select("source_file", "row_idx",
-                       *[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in value_cols])
+        def cell(c: str) -> F.Column:
+            v = F.col(f"`{c}`")
+            if missing_tokens:
+                v = F.when(v.isin(*missing_tokens), F.lit(None)).otherwise(v)
+            return F.coalesce(v, F.lit("")).alias(c)
+        df = df.select("source_file", "row_idx", *[cell(c) for c in value_cols])
     return df
 
 

@@ -70,7 +70,8 @@ def user_directory_current(user_account: DataFrame) -> DataFrame:
 def _deletions(col: str) -> F.Column:
     """Every (position, string with that one character removed)."""
     s = F.col(col)
-    return F.transform(F.sequence(F.lit(0), F.length(s) - 1),
+    positions = F.when(F.length(s) > 0, F.sequence(F.lit(0), F.length(s) - 1)).otherwise(F.array().cast("array<int>"))
+    return F.transform(positions,
                        lambda i: F.struct(i.alias("pos"),
                                           F.concat(F.substring(s, F.lit(1), i), F.substring(s, i + 2, F.lit(1 << 30)))
                                           .alias("variant")))

@@ -148,9 +148,9 @@ def released_rows(spark: SparkSession, base: str, withheld_dir: str | None = Non
     Every row of a file is checked before any of its rows is released; the
     withheld files are recorded (to ``withheld_dir`` or below the shared folder).
     """
+    shared_dir(spark)
     template = tables.template(spark, base)
     rows, withheld = payloads.release_gate(template, _verdicts(spark, base))
-    withheld = withheld.checkpoint()
     withheld.write.mode("overwrite").parquet(withheld_dir or work_dir(spark, "withheld_files"))
     return rows, withheld
 
@@ -342,6 +342,7 @@ def import_users(spark: SparkSession, base: str, send, out_root: str, batch_size
     back files with any rejected row (withheld record), pack the released rows
     into bounded bulk bodies and deliver them from the executors with ``send``.
     Returns one stored response per batch."""
+    shared_dir(spark)
     verdicts = _verdicts(spark, base)
     files.write_csv(validation.rejected_rows(verdicts), os.path.join(out_root, "error_report"))
     rows, withheld = payloads.release_gate(tables.template(spark, base), verdicts)

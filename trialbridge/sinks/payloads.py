@@ -20,9 +20,12 @@ def release_gate(template: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, D
     its rows passes the semi-join. Returns (released template rows, withheld files
     with their rejected-row counts).
     """
+    # One small row per file, materialised once: both outputs and the later
+    # payload jobs read it instead of validating every row again.
     per_file = (verdicts.groupBy("source_file")
                 .agg(F.count_if(F.col("error_code").isNotNull()).alias("rejected_rows"),
-                     F.count("*").alias("rows")))
+                     F.count("*").alias("rows"))
+                .checkpoint())
     released_files = per_file.where(F.col("rejected_rows") == 0).select("source_file")
     withheld = per_file.where(F.col("rejected_rows") > 0).withColumn("reason", F.lit("rows rejected by validation"))
     return template.join(released_files, "source_file", "left_semi"), withheld

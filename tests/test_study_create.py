@@ -51,6 +51,7 @@ def test_requests_bodies_and_ledger(spark, scale, scratch):
 
 
 def test_requests_stop_without_required_column(spark, scratch):
+    # A made-up input row lacking the external id column.
     df = spark.createDataFrame([(1, 0, "A", "G")], "run_id long, row_idx long, name__v string, global_id__sys string")
     from trialbridge.operators import creation
     with pytest.raises(ValueError, match="external_id__v"):
@@ -87,3 +88,25 @@ def test_retry_rounds(spark, small):
             assert r.rounds == 0
         else:
             assert 1 <= r.rounds <= 2
+
+
+def test_retry_stops_once_target_holds_the_study(spark):
+    # Made-up requests and a target that gains study B after the first round.
+    requests = spark.createDataFrame([("A", "r1", "{}"), ("B", "r2", "{}"), ("C", "r3", "{}")],
+                                     "study_master_name string, request_id string, body string")
+    calls = {"n": 0}
+
+    def target_names():
+        calls["n"] += 1
+        names = ["A"] if calls["n"] == 1 else ["A", "B"]
+        return spark.createDataFrame([(n,) for n in names], "name string")
+
+    def fail_all(batch):
+        return pd.DataFrame({"request_id": batch["request_id"], "http_status": 500, "response_body": None,
+                             "transport_error": None, "sent_at": pd.Timestamp("2025-01-01")}).astype(
+            {"http_status": "int32"})
+
+    out = {r.study_master_name: r for r in P.retry_until_verified(spark, requests, fail_all, target_names, 3).collect()}
+    assert (out["A"].rounds, out["A"].outcome) == (0, "VERIFIED")
+    assert (out["B"].rounds, out["B"].outcome) == (1, "VERIFIED")
+    assert (out["C"].rounds, out["C"].outcome, out["C"].last_result) == (3, "NOT_VERIFIED", "HTTP 500")

@@ -42,17 +42,22 @@ def _dim(df: DataFrame, key: str, value: str) -> DataFrame:
     return F.broadcast(df.select(F.col("id").alias(key), F.col("name__v").alias(value)))
 
 
+NULL_KEY_SPREAD = 1024
+
+
 def left_lookup(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """``df`` left-joined to ``dim`` on ``key``, with null keys kept out of the shuffle.
+    """``df`` left-joined to ``dim`` on ``key``, with rows lacking a key spread out.
 
-    Rows without a key cannot match; joined normally they would all hash to one
-    partition, so they bypass the join and get null lookup columns directly.
+    Rows with a null key cannot match, but hashed on the key alone they would
+    all land in one shuffle partition. The join key gets a second part: 0 for
+    real keys and a hash-derived spread value for null keys, so those rows
+    scatter over partitions and still match nothing; the input is read once.
     """
-    extra = [c for c in dim.columns if c != key]
-    missing = df.where(F.col(key).isNull()).select("*", *[F.lit(None).cast(dim.schema[c].dataType).alias(c)
-                                                          for c in extra])
-    matched = df.where(F.col(key).isNotNull()).join(dim, key, "left").select(*df.columns, *extra)
-    return matched.unionByName(missing)
+    spread = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*df.columns), F.lit(NULL_KEY_SPREAD)) + 1)
+    left = df.withColumn("_spread", F.coalesce(spread, F.lit(0).cast("long")))
+    right = dim.withColumn("_spread", F.lit(0).cast("long"))
+    return left.join(right, [key, "_spread"], "left").drop("_spread").select(
+        *df.columns, *[c for c in dim.columns if c != key])
 
 
 def assignment_lookups(persons: DataFrame, person_type: DataFrame, team_role: DataFrame, study_country: DataFrame,

@@ -1,6 +1,6 @@
-"""Building blocks for the reference SQL that states what some jobs return.
+"""Building blocks for the DuckDB statements that state what some jobs return.
 
-The reference statements are written for DuckDB over the landed tables
+These statements are written for DuckDB over the landed tables
 (registered as views under their table names) and serve as independent
 checks of the Spark plans.
 """

@@ -18,7 +18,7 @@ from trialbridge import rules
 from trialbridge.functions.responses import response_result
 from trialbridge.operators import creation as C
 from trialbridge.plans import sqltext as sql
-from trialbridge.session import work_dir
+from trialbridge.session import shared_dir, work_dir
 from trialbridge.sinks import delivery, files
 from trialbridge.sources import tables
 
@@ -120,24 +120,28 @@ def study_create_delivery(spark: SparkSession, base: str, send: delivery.Sender
                     (result == rules.SUCCESS).alias("submitted")))
 
 
-def retry_until_verified(spark: SparkSession, requests: DataFrame, send: delivery.Sender, verified: DataFrame,
+def retry_until_verified(spark: SparkSession, requests: DataFrame, send: delivery.Sender, target_names,
                          max_rounds: int = 3, partitions: int | None = None) -> DataFrame:
     """Resend creation requests for studies not yet verified, round by round.
 
-    ``requests`` holds one row per study (study_master_name, body, ...);
-    ``verified`` the names the target holds. Studies already verified are never
+    ``requests`` holds one row per study (study_master_name, request_id, body,
+    ...); ``target_names()`` returns the names the target holds at the time of
+    the call (column ``name``). Studies the target already holds are never
     sent. Each round sends the pending studies from the executors, records the
-    result, and keeps pending those that are still unverified; it stops when
-    none is pending or after ``max_rounds``. Each round's state is checkpointed
-    in the shared folder to keep the plan short.
+    result, then checks the target again; it stops when none is pending or
+    after ``max_rounds``. Each round's state is checkpointed in the shared
+    folder, which keeps the plan short and survives executor loss.
     """
-    work_dir(spark, "retry")
-    names = verified.select(F.col("name").alias("study_master_name")).distinct().withColumn("_v", F.lit(True))
-    state = (requests.join(names, "study_master_name", "left")
-             .withColumn("verified", F.coalesce("_v", F.lit(False))).drop("_v")
-             .withColumn("rounds", F.lit(0)).withColumn("last_result", F.lit(None).cast("string"))
-             .withColumn("round", F.lit(0))
-             .checkpoint())
+    shared_dir(spark)
+
+    def check(state: DataFrame) -> DataFrame:
+        names = (target_names().select(F.col("name").alias("study_master_name")).distinct()
+                 .withColumn("_found", F.lit(True)))
+        return (state.join(names, "study_master_name", "left")
+                .withColumn("verified", F.col("verified") | F.coalesce("_found", F.lit(False))).drop("_found"))
+
+    state = check(requests.withColumn("verified", F.lit(False)).withColumn("rounds", F.lit(0))
+                  .withColumn("last_result", F.lit(None).cast("string")).withColumn("round", F.lit(0))).checkpoint()
     for r in range(1, max_rounds + 1):
         pending = state.where(~F.col("verified")).withColumn("round", F.lit(r))
         if pending.isEmpty():
@@ -148,7 +152,7 @@ def retry_until_verified(spark: SparkSession, requests: DataFrame, send: deliver
         updated = (pending.drop("last_result").join(results, "request_id", "left")
                    .withColumn("rounds", F.col("rounds") + 1)
                    .withColumn("last_result", F.coalesce("result", F.lit("NO_RESPONSE"))).drop("result"))
-        state = state.where(F.col("verified")).unionByName(updated).checkpoint()
+        state = check(state.where(F.col("verified")).unionByName(updated)).checkpoint()
     return state.select("study_master_name", "rounds", "verified", "last_result",
                         F.when(F.col("verified"), F.lit(rules.VERIFIED)).otherwise(F.lit("NOT_VERIFIED"))
                         .alias("outcome"))
@@ -184,7 +188,8 @@ def create_retry_until_verified(spark: SparkSession, base: str, max_rounds: int
         return pd.DataFrame(rows, columns=["request_id", "http_status", "response_body", "transport_error",
                                            "sent_at"]).astype({"http_status": "Int32"})
 
-    return retry_until_verified(spark, requests, replay_attempt, C.target_names(_target(spark, base)), max_rounds)
+    target = _target(spark, base)
+    return retry_until_verified(spark, requests, replay_attempt, lambda: C.target_names(target), max_rounds)
 
 
 # Reference SQL (DuckDB).

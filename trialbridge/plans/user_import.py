@@ -167,10 +167,11 @@ def user_import_csv_chunks(spark: SparkSession, base: str, chunk_size: int = pay
     return payloads.csv_chunks(rows, chunk_size)
 
 
-def withheld_files(spark: SparkSession, base: str) -> DataFrame:
-    """Files the gate withheld, with their rejected-row counts per verdict."""
+def withheld_template_files(spark: SparkSession, base: str) -> DataFrame:
+    """The gate's audit record: each template file it withheld, its row count,
+    how many rows were rejected and why."""
     _, withheld = released_rows(spark, base)
-    return withheld
+    return withheld.select("source_file", "rows", "rejected_rows", "reason")
 
 
 # Reference SQL (DuckDB) stating what the validation returns.
@@ -352,3 +353,8 @@ def import_users(spark: SparkSession, base: str, send, out_root: str, batch_size
                               "batch_no", "row_count", F.col("payload").alias("body"))
     responses = delivery.deliver_once(spark, requests, send, os.path.join(out_root, "responses"), partitions)
     return requests.drop("body").join(responses, "request_id")
+
+WITHHELD_TEMPLATE_FILES_SQL = (f"WITH {_SITE_SETS_SQL}, {_VERDICTS_SQL.replace('{user}', 'user_name')} "
+                               "SELECT source_file, count(*) AS rows, count(error_code) AS rejected_rows, "
+                               "'rows rejected by validation' AS reason FROM verdicts GROUP BY source_file "
+                               "HAVING count(error_code) > 0")

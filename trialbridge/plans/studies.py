@@ -7,8 +7,6 @@ folder ``base`` and returns one result DataFrame.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

@@ -51,3 +51,14 @@ def test_identity_components_match_union_find(spark, scale):
     want = {k: (min(m), len(m)) for m in members.values() for k in m}
     got = {r.key: (r.component, r.size) for r in user_import.person_identity_components(spark, base).collect()}
     assert got == want
+
+
+def test_components_of_a_long_chain(spark):
+    from trialbridge.operators.directory import connected_components
+    # A made-up chain of 200 keys plus a separate pair and a lone node.
+    chain = [(f"k{i:03d}", f"k{i + 1:03d}") for i in range(199)] + [("x1", "x2")]
+    edges = spark.createDataFrame(chain, "a string, b string")
+    nodes = spark.createDataFrame([(n,) for e in chain for n in e] + [("solo",)], "node string")
+    got = {r.node: r.label for r in connected_components(spark, nodes, edges, max_iterations=20).collect()}
+    assert all(got[f"k{i:03d}"] == "k000" for i in range(200))
+    assert got["x2"] == "x1" and got["solo"] == "solo"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialbridge.functions.text import clean, email_key
-from trialbridge.session import work_dir
+from trialbridge.session import shared_dir
 
 
 def user_directory_snapshot(user_account: DataFrame) -> DataFrame:
@@ -123,20 +123,24 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
                          max_iterations: int = 100) -> DataFrame:
     """Label every node with the smallest node of its component.
 
-    Iterative min-label propagation over both edge directions; each round is a
-    join and a grouped min, and lineage is cut with ``checkpoint()`` in the
-    shared checkpoint folder every round. Stops when no label changes.
+    Each round is two joins and a grouped min: every node takes the smallest
+    label among itself and its neighbours, then jumps to its label's label
+    (pointer jumping), so long chains collapse in a logarithmic number of
+    rounds. No component is ever gathered in one task. Lineage is cut with
+    ``checkpoint()`` in the shared checkpoint folder every round; the loop
+    stops when no label changes.
     """
-    work_dir(spark, "components")  # makes sure a checkpoint folder is set
-    und = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) \
-        .where(F.col("a") != F.col("b")).distinct()
-    und = und.checkpoint()
+    shared_dir(spark)
+    und = (edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+           .where(F.col("a") != F.col("b")).distinct().checkpoint())
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().checkpoint()
     for _ in range(max_iterations):
         proposals = (und.join(labels.withColumnRenamed("node", "a"), "a")
                      .select(F.col("b").alias("node"), "label"))
-        new = (labels.unionByName(proposals).groupBy("node").agg(F.min("label").alias("label")))
-        new = new.checkpoint()
+        hop = labels.unionByName(proposals).groupBy("node").agg(F.min("label").alias("label"))
+        jumped = (hop.join(hop.select(F.col("node").alias("label"), F.col("label").alias("_up")), "label", "left")
+                  .select("node", F.least("label", F.coalesce("_up", "label")).alias("label")))
+        new = jumped.checkpoint()
         changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
         labels = new
         if changed.isEmpty():

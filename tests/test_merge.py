@@ -43,3 +43,19 @@ def test_merge_keeps_previous_version_readable(spark, small, scratch):
     assert merge.current_version(spark, path) == 1
     merge.merge(spark, path, persons, latest_assignment_versions)
     assert merge.current_version(spark, path) == 2
+
+
+def test_study_table_merged_extract_by_extract_in_any_order(spark, small, scratch):
+    from trialbridge.operators.studies import latest_records
+    from trialbridge.sources import pages as page_source
+    from trialbridge.sources import tables
+
+    records = page_source.complete_records(tables.pages(spark, small)).select(
+        *page_source.LOCATOR, *page_source.RECORD_COLUMNS)
+    ids = sorted(r.extract_id for r in records.select("extract_id").distinct().collect())
+    path = os.path.join(scratch, "studies")
+    for e in reversed(ids):
+        merged = merge.merge(spark, path, records.where(records.extract_id == e), latest_records)
+    again = merge.merge(spark, path, records.where(records.extract_id == ids[0]), latest_records)
+    want = latest_records(records)
+    assert _rows(merged) == _rows(want) == _rows(again)

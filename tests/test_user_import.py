@@ -36,3 +36,14 @@ CASES = [
 def test_matches_reference_sql(spark, name, sql, scale):
     base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same(getattr(U, name)(spark, base), base, sql)
+
+
+def test_missing_template_columns_read_as_blank(spark):
+    from trialbridge.operators.validation import validate_first_error
+    # Made-up template rows without a study or site column, and made-up lookups.
+    tpl = spark.createDataFrame([("f.csv", 0, "new@x.org"), ("f.csv", 1, "old@x.org")],
+                                "source_file string, row_idx long, user_name string")
+    sets = spark.createDataFrame([("S1", True, ["001"])], "study string, readable boolean, sites array<string>")
+    keys = spark.createDataFrame([("CDMS", "old@x.org")], "system string, user_key string")
+    got = {r.row_idx: (r.study, r.error_code) for r in validate_first_error(tpl, sets, keys).collect()}
+    assert got == {0: ("", "UNKNOWN_STUDY"), 1: ("", "UNKNOWN_STUDY")}

@@ -82,3 +82,13 @@ def test_response_classes(spark):
 def test_decode_name_list_schema(spark):
     df = spark.createDataFrame([("{'data': [{'name__v': 'x'}]}",)], "c string")
     assert df.select(decode_name_list(F.col("c")).alias("d")).first().d.data[0].name__v == "x"
+
+
+def test_expiry_needs_a_json_object(spark):
+    from trialbridge.functions.responses import session_expired
+    # Made-up bodies: only a real JSON object reports an expired session.
+    bodies = ['{"errors": [{"type": "INVALID_SESSION_ID"}]}', "{'errors': [{'type': 'INVALID_SESSION_ID'}]}",
+              '[{"type": "INVALID_SESSION_ID"}]', '{"errors": "INVALID_SESSION_ID"}', "INVALID_SESSION_ID", None]
+    got = [r[0] for r in spark.createDataFrame([(b,) for b in bodies], "b string")
+           .select(session_expired(F.col("b"))).collect()]
+    assert got == [True, False, False, False, False, False]

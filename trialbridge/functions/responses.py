@@ -15,7 +15,7 @@ def session_expired(body: Column) -> Column:
 
     Checked at any HTTP status: the source also reports expiry inside a 200 body.
     """
-    parsed = F.from_json(body, _ERRORS_SCHEMA)
+    parsed = F.from_json(body, _ERRORS_SCHEMA, {"allowSingleQuotes": "false"})
     hit = F.exists(parsed.getField("errors"), lambda e: e.getField("type") == F.lit(rules.INVALID_SESSION_ERROR))
     return F.coalesce(hit, F.lit(False))
 

@@ -142,7 +142,7 @@ def template_duplicates(spark: SparkSession, base: str) -> DataFrame:
     return validation.template_duplicates(tables.template(spark, base))
 
 
-def released_rows(spark: SparkSession, base: str, withheld_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+def _released_rows(spark: SparkSession, base: str, withheld_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(rows of files that passed the all-or-nothing gate, withheld files and why).
 
     Every row of a file is checked before any of its rows is released; the
@@ -157,20 +157,20 @@ def released_rows(spark: SparkSession, base: str, withheld_dir: str | None = Non
 
 def user_import_release(spark: SparkSession, base: str, batch_size: int = payloads.DEFAULT_BATCH) -> DataFrame:
     """Bulk user-import request bodies of the released files, ``batch_size`` rows each."""
-    rows, _ = released_rows(spark, base)
+    rows, _ = _released_rows(spark, base)
     return payloads.user_import_batches(rows, batch_size)
 
 
 def user_import_csv_chunks(spark: SparkSession, base: str, chunk_size: int = payloads.DEFAULT_CHUNK) -> DataFrame:
     """Released files cut into CSV upload bodies of ``chunk_size`` rows, each with the header."""
-    rows, _ = released_rows(spark, base)
+    rows, _ = _released_rows(spark, base)
     return payloads.csv_chunks(rows, chunk_size)
 
 
 def withheld_template_files(spark: SparkSession, base: str) -> DataFrame:
     """The gate's audit record: each template file it withheld, its row count,
     how many rows were rejected and why."""
-    _, withheld = released_rows(spark, base)
+    _, withheld = _released_rows(spark, base)
     return withheld.select("source_file", "rows", "rejected_rows", "reason")
 
 

@@ -13,15 +13,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from trialbridge.operators import directory, sites, validation
+from trialbridge.session import shared_dir
 from trialbridge.streaming.common import checkpoint_dir, exists, read_stream, run_until_caught_up
 
 
 def start(spark: SparkSession, template_path: str, cdms_study: DataFrame, user_account: DataFrame, out_root: str,
           max_files_per_trigger: int | None = None):
+    """Start the stream. The lookups are derived once, when the stream starts,
+    and checkpointed, so a micro-batch joins small ready tables instead of
+    decoding the snapshot and de-duplicating the directories again."""
+    shared_dir(spark)
     schema = spark.read.parquet(template_path).schema
     stream = read_stream(spark, template_path, schema, max_files_per_trigger)
-    verdicts = validation.validate_first_error(stream, sites.study_site_sets(cdms_study),
-                                               directory.distinct_user_keys(user_account))
+    site_sets = sites.study_site_sets(cdms_study).checkpoint()
+    user_keys = directory.distinct_user_keys(user_account).checkpoint()
+    verdicts = validation.validate_first_error(stream, site_sets, user_keys)
     return (verdicts.writeStream.format("parquet").option("path", os.path.join(out_root, "verdicts"))
             .option("checkpointLocation", checkpoint_dir(out_root)).trigger(availableNow=True).start())
 

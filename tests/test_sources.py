@@ -78,3 +78,15 @@ def test_missing_tokens_are_opt_in(spark, scratch):
     assert blanked == [("", ""), ("", "001")]
     inferred = read_csv_strings(spark, d, infer=True)
     assert dict(inferred.dtypes)["B"] == "string"
+
+
+def test_pages_landed_as_json_read_alike(spark, small, scratch):
+    from tests.oracle import rows_of_spark
+    from trialbridge.sources import pages, tables
+
+    landed = tables.pages(spark, small)
+    out = os.path.join(scratch, "pages_json")
+    landed.write.json(out)
+    back = pages.read_pages(spark, out, fmt="json")
+    assert rows_of_spark(pages.scan_study_pages(back)) == rows_of_spark(pages.scan_study_pages(landed))
+    assert rows_of_spark(pages.extract_completeness(back)) == rows_of_spark(pages.extract_completeness(landed))

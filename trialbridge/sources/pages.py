@@ -57,9 +57,18 @@ RECORD_COLUMNS = ["id", "name__v", "protocol_title__clin", "global_id__sys", "st
 LOCATOR = ["extract_id", "page_no", "record_no"]
 
 
-def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Landed pages read with the declared schema (never inferred)."""
-    return spark.read.schema(PAGE_SCHEMA).parquet(path)
+def read_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Landed pages read with the declared schema (never inferred).
+
+    ``fmt`` is "parquet" for landed tables or "json" for pages landed as JSON
+    lines (one response per line, with the landing fields extract_id, page_no,
+    http_status and fetched_at beside the response's data, errors and
+    next_page); fields absent from a page read as null.
+    """
+    reader = spark.read.schema(PAGE_SCHEMA)
+    if fmt == "json":
+        return reader.option("mode", "PERMISSIVE").json(path)
+    return reader.parquet(path)
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:

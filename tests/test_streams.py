@@ -87,3 +87,15 @@ def test_hourly_changes(spark, scale, scratch):
 def test_registered_streams_run_on_tables(spark, small):
     assert_same(streams.page_health_stream(spark, small), small, studies.EXTRACT_COMPLETENESS_SQL)
     assert_same(streams.assignment_changes_hourly(spark, small), small, streams.ASSIGNMENT_CHANGES_HOURLY_SQL)
+
+
+def test_create_outcome_stream_rows_in_reverse_order(spark, small, scratch):
+    """Rows landing after later rows of their run (halt found late) still end HALTED."""
+    log = spark.read.parquet(os.path.join(small, "create_run_log.parquet"))
+    src = os.path.join(scratch, "log_rev")
+    # Re-land the log in four files, highest row positions first.
+    for i, part in enumerate([log.where(f"row_idx % 4 = {3 - k}") for k in range(4)]):
+        part.write.mode("append").parquet(src) if i else part.write.parquet(src)
+    got = create_outcomes.run(spark, src, spark.read.parquet(os.path.join(small, "cdms_study.parquet")),
+                              os.path.join(scratch, "co"), max_files_per_trigger=1)
+    assert_same(got, small, study_create.STUDY_CREATE_RECONCILE_SQL)

@@ -1,13 +1,14 @@
 """Creation outcomes reconciled as the run log lands.
 
 A row's outcome depends on its whole run: an expired session at an earlier
-row halts it, whatever order the rows land in. Each micro-batch is staged
-(partitioned by a hash bucket of the run and by batch id, overwritten on
-replay); the runs it touches are
-reconciled again over all their staged rows and their outcomes and ledger
-entries replace that run's folders (dynamic partition overwrite). Every row
-therefore ends with exactly one outcome and each ledger entry exists once,
-also after a restart.
+row halts it, whatever order the rows land in. The stream keeps a small
+table of halt points (one entry per run and batch that saw an expiry).
+Each micro-batch is staged, bucketed by run; its new rows are judged against
+the halt known so far, and only when a batch moves a run's halt earlier are
+that run's earlier rows judged again. Outcomes and ledger entries are written
+per (run, batch) with dynamic partition overwrite, so a replayed batch
+rewrites its own partitions and each row ends with exactly one outcome and at
+most one ledger entry, also after a restart.
 """
 
 from __future__ import annotations
@@ -21,6 +22,12 @@ from trialbridge.operators import creation
 from trialbridge.streaming.common import checkpoint_dir, exists, read_stream, run_until_caught_up, stage, staged
 
 OUTCOME_COLUMNS = ["run_id", "row_idx", "study_master_name", "external_id", "outcome", "error", "reason"]
+HALT_SCHEMA = "run_id long, halt_row_idx long, batch_id long"
+
+
+def _write(df: DataFrame, path: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_id", "batch_id").parquet(path))
 
 
 def _process_batch(spark: SparkSession, out_root: str, schema, cdms_study: DataFrame, batch: DataFrame,
@@ -28,15 +35,34 @@ def _process_batch(spark: SparkSession, out_root: str, schema, cdms_study: DataF
     batch = batch.persist()
     staging = os.path.join(out_root, "staging")
     buckets = stage(batch, staging, "run_id", batch_id)
-    rows = (staged(spark, staging, buckets, schema.fieldNames())
-            .join(batch.select("run_id").distinct(), "run_id", "left_semi").dropDuplicates(["run_id", "row_idx"]))
-    outcomes = creation.reconcile(rows, cdms_study).cache()
-    (outcomes.select(*OUTCOME_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(os.path.join(out_root, "outcomes")))
-    (outcomes.where(F.col("reason").isNotNull()).select("run_id", "study_master_name", "external_id", "reason")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id")
-     .parquet(os.path.join(out_root, "ledger")))
-    outcomes.unpersist()
+    halts_path = os.path.join(out_root, "halts")
+    earlier = (spark.read.schema(HALT_SCHEMA).parquet(halts_path).where(F.col("batch_id") < batch_id)
+               if exists(spark, halts_path) else spark.createDataFrame([], HALT_SCHEMA))
+    old = earlier.groupBy("run_id").agg(F.min("halt_row_idx").alias("old_halt"))
+    found = creation.halt_rows(creation.cleaned_inputs(batch)).where(F.col("halt_row_idx").isNotNull())
+    (found.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+     .parquet(os.path.join(halts_path, f"batch_id={batch_id}")))
+    touched = (batch.select("run_id").distinct().join(old, "run_id", "left")
+               .join(found.withColumnRenamed("halt_row_idx", "new_halt"), "run_id", "left")
+               .withColumn("halt_row_idx", F.least("old_halt", "new_halt"))
+               .withColumn("moved", F.col("new_halt").isNotNull()
+                           & (F.col("old_halt").isNull() | (F.col("new_halt") < F.col("old_halt"))))
+               .checkpoint())
+    halts = touched.select("run_id", "halt_row_idx")
+    # Runs whose halt moved earlier: every staged row of the run is judged again.
+    moved = touched.where("moved").select("run_id")
+    rows = (staged(spark, staging, buckets, [*schema.fieldNames(), "batch_id"])
+            .join(moved, "run_id", "left_semi")
+            .unionByName(batch.join(touched.where(~F.col("moved")).select("run_id"), "run_id", "left_semi")
+                         .withColumn("batch_id", F.lit(batch_id).cast("long"))))
+    rows = rows.dropDuplicates(["run_id", "row_idx", "batch_id"])
+    outcomes = (creation.reconcile(rows, cdms_study, halts)
+                .join(rows.select("run_id", "row_idx", "batch_id"), ["run_id", "row_idx"])
+                .dropDuplicates(["run_id", "row_idx", "batch_id"]).checkpoint())
+    _write(outcomes.select(*OUTCOME_COLUMNS, "batch_id"), os.path.join(out_root, "outcomes"))
+    _write(outcomes.where(F.col("reason").isNotNull())
+           .select("run_id", "row_idx", "batch_id", "study_master_name", "external_id", "reason"),
+           os.path.join(out_root, "ledger"))
     batch.unpersist()
 
 
@@ -50,15 +76,19 @@ def start(spark: SparkSession, log_path: str, cdms_study: DataFrame, out_root: s
 
 
 def result(spark: SparkSession, out_root: str) -> DataFrame:
+    """One outcome per (run_id, row_idx); a row landed twice counts once."""
     path = os.path.join(out_root, "outcomes")
     if not exists(spark, path):
         return spark.createDataFrame([], "run_id bigint, row_idx bigint, study_master_name string, external_id string, "
                                          "outcome string, error string, reason string")
-    return spark.read.parquet(path).withColumn("run_id", F.col("run_id").cast("long")).select(*OUTCOME_COLUMNS)
+    return (spark.read.parquet(path).withColumn("run_id", F.col("run_id").cast("long"))
+            .dropDuplicates(["run_id", "row_idx"]).select(*OUTCOME_COLUMNS))
 
 
 def ledger(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_root, "ledger")).select("study_master_name", "external_id", "reason")
+    """The failure ledger the stream maintains: one entry per failed row."""
+    return (spark.read.parquet(os.path.join(out_root, "ledger")).dropDuplicates(["run_id", "row_idx"])
+            .select("study_master_name", "external_id", "reason"))
 
 
 def run(spark: SparkSession, log_path: str, cdms_study: DataFrame, out_root: str,

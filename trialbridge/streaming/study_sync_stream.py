@@ -2,9 +2,10 @@
 
 Each micro-batch of newly landed pages is staged, partitioned by a hash bucket
 of the extract and by batch id (a replayed batch overwrites its own folders),
-so a batch re-reads only the buckets of the extracts it touched. Extracts touched by the batch are judged
-over all their staged pages; those that are complete now and were not emitted
-before have their eligible rows written to their own ``extract_id=`` folder
+together with one small summary row per page. Extracts touched by the batch
+are judged on the staged summaries of their buckets; those that are complete
+now and were not emitted before have their eligible rows (read from the staged
+pages of their buckets) written to their own ``extract_id=`` folder
 (overwritten on replay), are recorded as emitted, and only then is the cursor
 appended. Progress lives in the stream's checkpoint, so a restart resumes at
 the first unfinished batch: no row is written twice and none is lost.
@@ -23,19 +24,36 @@ from trialbridge.operators.incremental import study_sync_rows
 from trialbridge.session import shared_dir
 from trialbridge.sinks import files
 from trialbridge.sources import pages as page_source
-from trialbridge.streaming.common import checkpoint_dir, exists, read_stream, run_until_caught_up, stage, staged
+from trialbridge.streaming.common import (
+    STAGING_BUCKETS,
+    checkpoint_dir,
+    exists,
+    read_stream,
+    run_until_caught_up,
+    stage,
+    staged,
+)
 
 _EMITTED_SCHEMA = T.StructType([T.StructField("extract_id", T.LongType()), T.StructField("batch_id", T.LongType())])
 
 
 def _process_batch(spark: SparkSession, out_root: str, cursor: str, batch: DataFrame, batch_id: int) -> None:
     batch = batch.persist()
+    page_columns = [f.name for f in page_source.PAGE_SCHEMA.fields]
     staging = os.path.join(out_root, "staging")
-    buckets = stage(batch, staging, "extract_id", batch_id)
+    summaries_path = os.path.join(out_root, "page_summaries")
+    stage(batch, staging, "extract_id", batch_id)
+    # Completeness is judged on per-page summaries (no record data), which are
+    # small; full pages are read back only for extracts that just completed.
+    buckets = stage(page_source.page_summary(batch), summaries_path, "extract_id", batch_id)
     touched = batch.select("extract_id").distinct()
-    pages = (staged(spark, staging, buckets, [f.name for f in page_source.PAGE_SCHEMA.fields])
-             .join(touched, "extract_id", "left_semi"))
-    complete = page_source.complete_extract_ids(pages)
+    summary_columns = ["extract_id", "page_no", "bad", "all_next_null", "all_next_set", "records", "bad_401"]
+    summaries = (staged(spark, summaries_path, buckets, summary_columns).join(touched, "extract_id", "left_semi")
+                 .groupBy("extract_id", "page_no")
+                 .agg(F.bool_or("bad").alias("bad"), F.bool_and("all_next_null").alias("all_next_null"),
+                      F.bool_and("all_next_set").alias("all_next_set"), F.max("records").alias("records"),
+                      F.bool_or("bad_401").alias("bad_401")))
+    complete = page_source.summarize_extracts(summaries).where("complete").select("extract_id")
     emitted_path = os.path.join(out_root, "emitted")
     if exists(spark, emitted_path):
         complete = complete.join(spark.read.schema(_EMITTED_SCHEMA).parquet(emitted_path), "extract_id", "left_anti")
@@ -45,8 +63,10 @@ def _process_batch(spark: SparkSession, out_root: str, cursor: str, batch: DataF
     if complete.isEmpty():
         batch.unpersist()
         return
-    rows = study_sync_rows(page_source.scan_study_pages(pages).join(complete, "extract_id", "left_semi"), cursor)
-    rows = rows.checkpoint()
+    done_buckets = [r.b for r in complete.select(
+        F.pmod(F.xxhash64("extract_id"), F.lit(STAGING_BUCKETS)).cast("int").alias("b")).distinct().collect()]
+    pages = staged(spark, staging, done_buckets, page_columns).join(complete, "extract_id", "left_semi")
+    rows = study_sync_rows(page_source.scan_study_pages(pages), cursor).checkpoint()
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("extract_id").parquet(os.path.join(out_root, "output")))
     complete.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(emitted_path)

@@ -23,6 +23,7 @@ CASES = [
     ("person_email_conflicts", P.PERSON_EMAIL_CONFLICTS_SQL),
     ("changed_assignments_since", P.CHANGED_ASSIGNMENTS_SINCE_SQL),
     ("assignment_current_upsert", P.ASSIGNMENT_CURRENT_UPSERT_SQL),
+    ("assignment_change_history", P.ASSIGNMENT_CHANGE_HISTORY_SQL),
 ]
 
 

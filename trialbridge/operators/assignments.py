@@ -223,3 +223,13 @@ def latest_assignment_versions(persons: DataFrame) -> DataFrame:
     whole = F.struct(*PERSON_COLUMNS)
     order = F.struct("modified_date__v", "landed_at", whole)
     return persons.groupBy("id").agg(F.max_by(whole, order).alias("r")).select("r.*")
+
+
+def assignment_change_history(persons: DataFrame) -> DataFrame:
+    """Per assignment id: how many distinct landed rows and change times it has,
+    the span of its changes and landings, and the states it passed through."""
+    return (distinct_rows(persons).groupBy("id")
+            .agg(F.count("*").alias("rows"), F.count_distinct("modified_date__v").alias("versions"),
+                 F.min("modified_date__v").alias("first_modified"), F.max("modified_date__v").alias("last_modified"),
+                 F.min("landed_at").alias("first_landed"), F.max("landed_at").alias("last_landed"),
+                 F.array_sort(F.collect_set("state__v")).alias("states")))

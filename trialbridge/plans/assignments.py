@@ -111,6 +111,11 @@ def person_email_conflicts(spark: SparkSession, base: str) -> DataFrame:
     return A.person_email_conflicts(_persons(spark, base))
 
 
+def assignment_change_history(spark: SparkSession, base: str) -> DataFrame:
+    """Per assignment id: versions, change and landing spans, and states seen."""
+    return A.assignment_change_history(_persons(spark, base))
+
+
 def changed_assignments_since(spark: SparkSession, base: str, cursor: str = DEFAULT_CHANGE_CURSOR) -> DataFrame:
     """Assignment rows changed strictly after ``cursor``: a person-export run's slice."""
     return A.changed_since(_persons(spark, base), cursor).select("id", "study_id", "modified_date__v", "landed_at")
@@ -251,3 +256,8 @@ ASSIGNMENT_CURRENT_UPSERT_SQL = f"""
 SELECT {_PERSON_COLS} FROM (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY modified_date__v DESC NULLS LAST, landed_at DESC,
         {', '.join(c + ' DESC NULLS LAST' for c in A.PERSON_COLUMNS)}) AS rn FROM study_person) WHERE rn = 1"""
+ASSIGNMENT_CHANGE_HISTORY_SQL = f"""WITH {DISTINCT_PERSONS_SQL}
+SELECT id, count(*) AS rows, count(DISTINCT modified_date__v) AS versions, min(modified_date__v) AS first_modified,
+       max(modified_date__v) AS last_modified, min(landed_at) AS first_landed, max(landed_at) AS last_landed,
+       coalesce(list_sort(list_distinct(list(state__v) FILTER (WHERE state__v IS NOT NULL))), []) AS states
+FROM persons GROUP BY id"""

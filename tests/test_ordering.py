@@ -48,3 +48,14 @@ def test_kth_smallest(spark, rows, shift):
     for g in {g for g, _ in rows}:
         vals = sorted(v for gg, v in rows if gg == g)
         assert got[g] == vals[(len(vals) + 1) // 2 - 1]
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 50)), min_size=1, max_size=30, unique=True),
+       st.integers(1, 4))
+def test_first_k_per_group(spark, rows, k):
+    from trialbridge.operators.ordering import first_k_per_group
+    df = spark.createDataFrame(rows, "g string, o long")
+    got = {r.g: [x.o for x in r.first] for r in first_k_per_group(df, ["g"], ["o"], k).collect()}
+    for g in {g for g, _ in rows}:
+        assert got[g] == sorted(o for gg, o in rows if gg == g)[:k]

@@ -94,3 +94,24 @@ def kth_smallest(histogram: DataFrame, group_cols: Sequence[str], value_col: str
     fine = fine.withColumn("_cum", F.sum("_n").over(w2))
     return (fine.where((F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_n") < F.col("_k")))
             .select(*g, F.col("_v").alias(out)))
+
+
+def first_k_per_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], k: int,
+                      out: str = "first") -> DataFrame:
+    """Per group, an array of its first ``k`` rows by ``order_cols`` (unique per
+    row), in order. Built from ``k`` rounds of ``min_by`` that each skip the rows
+    already taken, so memory per group stays bounded by ``k`` however large the
+    group is (a window or collect_list would hold the whole group)."""
+    g, order = list(group_cols), list(order_cols)
+    row = F.struct(*df.columns)
+    taken = None
+    remaining = df
+    for i in range(k):
+        pick = (remaining.groupBy(*g).agg(F.min_by(row, F.struct(*order)).alias("_r"))
+                .select(*g, F.lit(i).alias("_i"), "_r"))
+        taken = pick if taken is None else taken.unionByName(pick)
+        if i + 1 < k:
+            chosen = pick.select(*[F.col(f"_r.{c}").alias(c) for c in order])
+            remaining = remaining.join(chosen, order, "left_anti")
+    return (taken.groupBy(*g).agg(F.sort_array(F.collect_list(F.struct("_i", "_r"))).alias("_all"))
+            .select(*g, F.transform("_all", lambda x: x["_r"]).alias(out)))

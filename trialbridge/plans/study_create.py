@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from trialbridge import rules
 from trialbridge.functions.responses import response_result
 from trialbridge.operators import creation as C
+from trialbridge.operators.ordering import first_k_per_group
 from trialbridge.plans import sqltext as sql
 from trialbridge.session import shared_dir, work_dir
 from trialbridge.sinks import delivery, files
@@ -168,12 +169,11 @@ def create_retry_until_verified(spark: SparkSession, base: str, max_rounds: int
              .agg(F.min_by(F.struct("request_id", "body", "run_id", "row_idx"), F.struct("run_id", "row_idx"))
                   .alias("r"))
              .select("study_master_name", "r.*"))
-    attempts = (ready.select("study_master_name", "run_id", "row_idx")
-                .join(log.select("run_id", "row_idx", "http_status", "response_body", "transport_error", "sent_at"),
-                      ["run_id", "row_idx"])
-                .groupBy("study_master_name")
-                .agg(F.sort_array(F.collect_list(F.struct("run_id", "row_idx", "http_status", "response_body",
-                                                          "transport_error", "sent_at"))).alias("attempts")))
+    logged = (ready.select("study_master_name", "run_id", "row_idx")
+              .join(log.select("run_id", "row_idx", "http_status", "response_body", "transport_error", "sent_at"),
+                    ["run_id", "row_idx"]))
+    # Only the first max_rounds logged attempts of a study can be replayed.
+    attempts = first_k_per_group(logged, ["study_master_name"], ["run_id", "row_idx"], max_rounds, "attempts")
     requests = first.join(attempts, "study_master_name", "left")
 
     def replay_attempt(batch: pd.DataFrame) -> pd.DataFrame:

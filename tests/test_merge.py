@@ -27,7 +27,7 @@ def test_assignment_merge_in_any_order(spark, small, scratch):
     assert _rows(again) == _rows(once)
 
 
-def test_directory_merge_counts_each_snapshot_once(spark, small, scratch):
+def test_directory_merge_counts_each_account_once(spark, small, scratch):
     table = os.path.join(scratch, "dir")
     first = user_import.user_directory_merge(spark, small, table)
     second = user_import.user_directory_merge(spark, small, table)
@@ -36,6 +36,15 @@ def test_directory_merge_counts_each_snapshot_once(spark, small, scratch):
     assert _rows(second) == _rows(want)
 
 
+def test_directory_merge_in_two_parts(spark, small, scratch):
+    accounts = spark.read.parquet(os.path.join(small, "user_account.parquet"))
+    table = os.path.join(scratch, "dir2")
+    entries = directory.directory_entries(accounts)
+    merge.merge(spark, table, entries.where("id % 2 = 0"), directory.pick_current_account, batch_col="id")
+    got = merge.merge(spark, table, entries, directory.pick_current_account, batch_col="id").drop("snapshot_at")
+    assert _rows(got) == _rows(directory.user_directory_current(accounts))
+
+
 def test_merge_keeps_previous_version_readable(spark, small, scratch):
     persons = spark.read.parquet(os.path.join(small, "study_person.parquet")).select(*PERSON_COLUMNS)
     path = os.path.join(scratch, "v")

@@ -58,11 +58,12 @@ def directory_overlap(spark: SparkSession, base: str) -> DataFrame:
 
 
 def user_directory_merge(spark: SparkSession, base: str, table_path: str | None = None) -> DataFrame:
-    """Merge directory snapshots into the persistent current-account table keyed by
-    (system, user key); a snapshot already merged is not counted again."""
+    """Merge directory rows into the persistent current-account table keyed by
+    (system, user key); an account row already merged (by its id) is not
+    counted again, so merging the same snapshot twice changes nothing."""
     table_path = table_path or work_dir(spark, "user_directory")
     merged = merge.merge(spark, table_path, directory.directory_entries(tables.read(spark, base, "user_account")),
-                         directory.pick_current_account, batch_col="snapshot_at")
+                         directory.pick_current_account, batch_col="id")
     return merged.drop("snapshot_at")
 
 

@@ -43,8 +43,8 @@ def merge(spark: SparkSession, path: str, updates: DataFrame, pick: Callable[[Da
           batch_col: str | None = None) -> DataFrame:
     """Merge ``updates`` into the table at ``path``; returns the new current version.
 
-    With ``batch_col`` (for example a snapshot time), rows of a batch value that
-    an earlier merge already folded in are skipped, which makes a pick rule
+    With ``batch_col`` (a snapshot id, or a row id), rows whose value an
+    earlier merge already folded in are skipped, which makes a pick rule
     that adds up (such as a count) safe to apply to the same rows twice.
     """
     before = current_version(spark, path)

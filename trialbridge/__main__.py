@@ -35,6 +35,7 @@ def jobs() -> dict[str, Callable]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Command-line entry: list the jobs, or run one and write its result."""
     parser = argparse.ArgumentParser(prog="python -m trialbridge", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("tables_dir", nargs="?")

@@ -21,6 +21,7 @@ def session_expired(body: Column) -> Column:
 
 
 def http_error(status: Column) -> Column:
+    """'HTTP <status>'."""
     return F.concat(F.lit("HTTP "), status.cast("string"))
 
 

@@ -96,6 +96,7 @@ def map_roles(persons: DataFrame, team_role: DataFrame, role_map: Mapping[str, s
 
 
 def study_staff_counts(eligible: DataFrame) -> DataFrame:
+    """Per study and target role: eligible assignments, people and sites."""
     return (eligible.groupBy("study_id", "study_role")
             .agg(F.count("*").alias("assignments"),
                  F.count_distinct(email_key("email__clin")).alias("people"),
@@ -103,6 +104,7 @@ def study_staff_counts(eligible: DataFrame) -> DataFrame:
 
 
 def studies_without_investigator(eligible_studies: DataFrame, eligible: DataFrame) -> DataFrame:
+    """Eligible studies with no eligible principal investigator, with their coordinators."""
     per_study = (eligible.groupBy("study_id")
                  .agg(F.count_if(F.col("study_role") == rules.PRINCIPAL_INVESTIGATOR_ROLE).alias("pi"),
                       F.count_if(F.col("study_role") == rules.COORDINATOR_ROLE).alias("coordinators"))
@@ -124,6 +126,7 @@ def users_to_provision(eligible: DataFrame, user_keys: DataFrame) -> DataFrame:
 
 
 def site_staffing(eligible: DataFrame, study_site: DataFrame) -> DataFrame:
+    """Per site: eligible investigators, coordinators and distinct people."""
     per_site = (eligible.where(F.col("site_id").isNotNull())
                 .groupBy("site_id")
                 .agg(F.count_if(F.col("study_role") == rules.PRINCIPAL_INVESTIGATOR_ROLE).alias("investigators"),
@@ -194,6 +197,7 @@ def top_emails(persons: DataFrame, k: int = 20) -> DataFrame:
 
 
 def duplicate_assignments(persons: DataFrame) -> DataFrame:
+    """People assigned more than once to one study and site under different ids."""
     rows = distinct_rows(persons).withColumn("email_key", email_key("email__clin")).where("email_key IS NOT NULL")
     return (rows.groupBy("email_key", "study_id", "site_id")
             .agg(F.array_sort(F.collect_set("id")).alias("ids"), F.count("*").alias("rows"))
@@ -201,6 +205,7 @@ def duplicate_assignments(persons: DataFrame) -> DataFrame:
 
 
 def person_email_conflicts(persons: DataFrame) -> DataFrame:
+    """E-mail keys used under more than one (first, last) name pair."""
     rows = distinct_rows(persons).withColumn("email_key", email_key("email__clin")).where("email_key IS NOT NULL")
     return (rows.groupBy("email_key")
             .agg(F.collect_set(F.struct("first_name__v", "last_name__v")).alias("_pairs"),

@@ -34,6 +34,7 @@ def cleaned_inputs(run_log: DataFrame) -> DataFrame:
 
 
 def missing_required() -> Column:
+    """True when the cleaned name or global id is blank."""
     return (F.col("name") == "") | (F.col("global_id") == "")
 
 
@@ -104,6 +105,7 @@ def ledger_rows(outcomes: DataFrame) -> DataFrame:
 
 
 def halt_on_expiry(run_log: DataFrame) -> DataFrame:
+    """Per run: the halt row, its row count and how many rows the halt cut off."""
     rows = cleaned_inputs(run_log)
     halts = halt_rows(rows)
     counts = (rows.join(halts, "run_id", "left")
@@ -115,12 +117,14 @@ def halt_on_expiry(run_log: DataFrame) -> DataFrame:
 
 
 def ledger_summary(outcomes: DataFrame) -> DataFrame:
+    """Per run and outcome: rows and the span of their send times."""
     return (outcomes.groupBy("run_id", "outcome")
             .agg(F.count("*").alias("rows"), F.min("sent_at").alias("first_sent_at"),
                  F.max("sent_at").alias("last_sent_at")))
 
 
 def required_value_split(run_log: DataFrame) -> DataFrame:
+    """Per run: rows with and without the required values."""
     rows = cleaned_inputs(run_log)
     no_name, no_gid = F.col("name") == "", F.col("global_id") == ""
     return (rows.groupBy("run_id")

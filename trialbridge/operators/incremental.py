@@ -28,6 +28,7 @@ from trialbridge.sources.pages import (
 
 
 def cursor_literal(cursor: str) -> F.Column:
+    """An ISO-8601 cursor text as a timestamp literal."""
     return F.to_timestamp(F.lit(cursor))
 
 

@@ -11,9 +11,10 @@ from trialbridge import rules
 from trialbridge.functions.nested import organization_names, partner_label
 from trialbridge.sources.pages import LOCATOR, RECORD_COLUMNS
 
-# Newest record first: largest change time (null lowest), then the latest
-# landing position. Struct comparison orders null fields lowest.
+
 def recency() -> Column:
+    """Ordering of a study's records: largest change time (null lowest, as struct
+    comparison orders null fields lowest), then the latest landing position."""
     return F.struct("modified_date__v", "extract_id", "page_no", "record_no")
 
 

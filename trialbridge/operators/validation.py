@@ -48,6 +48,7 @@ def _missing_sites(tokens: Column, sites: Column) -> Column:
 
 
 def check_study_exists(template: DataFrame, site_sets: DataFrame) -> DataFrame:
+    """For each template row, whether its stripped study is a known target study."""
     return _with_study_sites(template_keys(template), site_sets).select(
         "source_file", "row_idx", "study", "study_exists")
 
@@ -67,11 +68,13 @@ def _with_user_flags(keys: DataFrame, user_keys: DataFrame) -> DataFrame:
 
 
 def user_status(in_cdms: Column, in_ctms: Column) -> Column:
+    """'BOTH', 'CDMS', 'CTMS' or 'NONE' from the two membership flags."""
     return (F.when(in_cdms & in_ctms, F.lit("BOTH")).when(in_cdms, F.lit("CDMS"))
             .when(in_ctms, F.lit("CTMS")).otherwise(F.lit("NONE")))
 
 
 def check_user_exists(template: DataFrame, user_keys: DataFrame) -> DataFrame:
+    """For each template row, which directories already hold its user key."""
     return (_with_user_flags(template_keys(template), user_keys)
             .select("source_file", "row_idx", F.col("user").alias("user_key"), "in_cdms", "in_ctms",
                     user_status(F.col("in_cdms"), F.col("in_ctms")).alias("status")))

@@ -80,16 +80,19 @@ def person_identity_components(spark: SparkSession, base: str) -> DataFrame:
 
 
 def check_study_exists(spark: SparkSession, base: str) -> DataFrame:
+    """For each template row, whether its study exists in the target."""
     _, site_sets, _ = _lookups(spark, base)
     return validation.check_study_exists(tables.template(spark, base), site_sets)
 
 
 def check_sites_in_study(spark: SparkSession, base: str) -> DataFrame:
+    """For rows of a known study, the requested sites that study lacks."""
     _, site_sets, _ = _lookups(spark, base)
     return validation.check_sites_in_study(tables.template(spark, base), site_sets)
 
 
 def check_user_exists(spark: SparkSession, base: str) -> DataFrame:
+    """For each template row, which directories already hold its user."""
     _, _, keys = _lookups(spark, base)
     return validation.check_user_exists(tables.template(spark, base), keys)
 

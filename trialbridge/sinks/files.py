@@ -29,6 +29,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: l
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files written by ``write_csv``, every value as text."""
     return spark.read.options(**CSV_READ_OPTIONS).csv(path)
 
 
@@ -48,6 +49,7 @@ def append_ledger(rows: DataFrame, ledger_path: str) -> None:
 
 
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
+    """The failure ledger (empty when nothing was appended yet)."""
     if not os.path.exists(ledger_path.removeprefix("file:")):
         return spark.createDataFrame([], LEDGER_SCHEMA)
     return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)

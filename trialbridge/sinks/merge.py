@@ -25,6 +25,7 @@ def _log_path(path: str) -> str:
 
 
 def current_version(spark: SparkSession, path: str) -> int | None:
+    """The newest committed version of the table, or None for a new table."""
     try:
         row = spark.read.schema(_LOG_SCHEMA).parquet(_log_path(path)).agg(F.max("version").alias("v")).first()
     except Exception as err:  # an empty table has no log yet
@@ -35,6 +36,7 @@ def current_version(spark: SparkSession, path: str) -> int | None:
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table's newest committed version, or None for a new table."""
     v = current_version(spark, path)
     return None if v is None else spark.read.parquet(os.path.join(path, f"v{v:010d}"))
 

@@ -68,6 +68,7 @@ CSV_HEADER_LINE = ",".join(rules.TEMPLATE_HEADERS)
 
 
 def csv_line(columns=rules.TEMPLATE_COLUMNS) -> Column:
+    """One template row as a CSV line (no line break)."""
     return F.concat_ws(",", *[csv_field(c) for c in columns])
 
 

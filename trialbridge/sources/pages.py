@@ -133,6 +133,7 @@ def extract_completeness(pages: DataFrame) -> DataFrame:
 
 
 def complete_extract_ids(pages: DataFrame) -> DataFrame:
+    """Ids of the extracts that pass the strict page policy."""
     return extract_completeness(pages).where("complete").select("extract_id")
 
 

@@ -12,14 +12,17 @@ from trialbridge.sources.pages import read_pages, scan_study_pages
 
 
 def path_of(base: str, name: str) -> str:
+    """The path of table ``name`` in the folder ``base``."""
     return os.path.join(base, f"{name}.parquet")
 
 
 def read(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Table ``name`` of the folder ``base``."""
     return spark.read.parquet(path_of(base, name))
 
 
 def pages(spark: SparkSession, base: str) -> DataFrame:
+    """The landed result pages of the folder, with the declared schema."""
     return read_pages(spark, path_of(base, "study_page"))
 
 
@@ -29,6 +32,7 @@ def records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def template(spark: SparkSession, base: str) -> DataFrame:
+    """The landed user-import template rows of the folder."""
     return read(spark, base, "import_template")
 
 

@@ -21,6 +21,7 @@ def stream_path(path: str) -> str:
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A file stream over a landed table, read with ``schema``."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -35,6 +36,7 @@ def run_until_caught_up(query: StreamingQuery) -> None:
 
 
 def checkpoint_dir(out_root: str) -> str:
+    """Where a stream below ``out_root`` keeps its progress."""
     return os.path.join(out_root, "_checkpoint")
 
 

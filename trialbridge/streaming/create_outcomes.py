@@ -68,6 +68,7 @@ def _process_batch(spark: SparkSession, out_root: str, schema, cdms_study: DataF
 
 def start(spark: SparkSession, log_path: str, cdms_study: DataFrame, out_root: str,
           max_files_per_trigger: int | None = None):
+    """Start the stream over the run log; it processes what has landed, then stops."""
     schema = spark.read.parquet(log_path).schema
     stream = read_stream(spark, log_path, schema, max_files_per_trigger)
     return (stream.writeStream
@@ -93,5 +94,6 @@ def ledger(spark: SparkSession, out_root: str) -> DataFrame:
 
 def run(spark: SparkSession, log_path: str, cdms_study: DataFrame, out_root: str,
         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the stream until it has caught up, then return the outcomes."""
     run_until_caught_up(start(spark, log_path, cdms_study, out_root, max_files_per_trigger))
     return result(spark, out_root)

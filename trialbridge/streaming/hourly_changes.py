@@ -37,6 +37,7 @@ def _partials(rows: DataFrame, late_seconds: int) -> DataFrame:
 
 def start(spark: SparkSession, persons_path: str, out_root: str, late_seconds: int = rules.LATE_LANDING_SECONDS,
           max_files_per_trigger: int | None = None):
+    """Start the stream over assignment rows; it processes what has landed, then stops."""
     schema = spark.read.parquet(persons_path).schema
     stream = read_stream(spark, persons_path, schema, max_files_per_trigger)
 
@@ -49,6 +50,7 @@ def start(spark: SparkSession, persons_path: str, out_root: str, late_seconds: i
 
 
 def result(spark: SparkSession, out_root: str) -> DataFrame:
+    """Hourly counts folded from the stored partial counts."""
     path = os.path.join(out_root, "partials")
     if not exists(spark, path):
         return spark.createDataFrame([], "window_start timestamp, changes long, distinct_ids long, late_dropped long")
@@ -61,5 +63,6 @@ def result(spark: SparkSession, out_root: str) -> DataFrame:
 
 def run(spark: SparkSession, persons_path: str, out_root: str, late_seconds: int = rules.LATE_LANDING_SECONDS,
         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the stream until it has caught up, then return the hourly counts."""
     run_until_caught_up(start(spark, persons_path, out_root, late_seconds, max_files_per_trigger))
     return result(spark, out_root)

@@ -69,6 +69,7 @@ def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
 
 
 def start(spark: SparkSession, pages_path: str, out_root: str, max_files_per_trigger: int | None = None):
+    """Start the stream over landed pages; it processes what has landed, then stops."""
     stream = _page_rows(read_stream(spark, pages_path, page_source.PAGE_SCHEMA, max_files_per_trigger))
     updates = stream.groupBy("extract_id").applyInPandasWithState(
         _update, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
@@ -91,5 +92,6 @@ def result(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def run(spark: SparkSession, pages_path: str, out_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the stream until it has caught up, then return each extract's summary."""
     run_until_caught_up(start(spark, pages_path, out_root, max_files_per_trigger))
     return result(spark, out_root)

@@ -100,10 +100,12 @@ def result(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def stored_cursor(spark: SparkSession, out_root: str):
+    """The cursor the stream has stored so far (null before any write)."""
     return files.current_cursor(spark, os.path.join(out_root, "_cursor"), "study_sync", None)
 
 
 def run(spark: SparkSession, pages_path: str, out_root: str, cursor: str = rules.DEFAULT_CURSOR,
         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the stream until it has caught up, then return what it wrote."""
     run_until_caught_up(start(spark, pages_path, out_root, cursor, max_files_per_trigger))
     return result(spark, out_root)

@@ -37,6 +37,7 @@ VERDICT_SCHEMA = ("source_file string, row_idx bigint, row_number bigint, user_n
 
 
 def result(spark: SparkSession, out_root: str) -> DataFrame:
+    """Every verdict the stream has written."""
     path = os.path.join(out_root, "verdicts")
     if not exists(spark, path):
         return spark.createDataFrame([], VERDICT_SCHEMA)
@@ -45,5 +46,6 @@ def result(spark: SparkSession, out_root: str) -> DataFrame:
 
 def run(spark: SparkSession, template_path: str, cdms_study: DataFrame, user_account: DataFrame, out_root: str,
         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the stream until it has caught up, then return the verdicts."""
     run_until_caught_up(start(spark, template_path, cdms_study, user_account, out_root, max_files_per_trigger))
     return result(spark, out_root)

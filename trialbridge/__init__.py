@@ -18,4 +18,13 @@ and return DataFrames, and the ``trialbridge.plans`` modules wire them to the
 landed tables of a folder.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Python steps (delivery, per-extract stream state, replay senders) run in
+# Spark's Python workers. Shipping this package's functions by value means the
+# workers need no installed copy of it, whatever the driver's working folder.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "operators", "plans", "sinks", "sources", "streaming"]

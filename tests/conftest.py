@@ -6,11 +6,17 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+# Senders and other functions defined in test modules run in Spark's Python
+# workers; ship them by value so the tests pass from any working folder.
+cloudpickle.register_pickle_by_value(sys.modules[__name__.rpartition(".")[0] or __name__])
+
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]

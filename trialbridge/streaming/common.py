@@ -54,15 +54,22 @@ def exists(spark: SparkSession, path: str) -> bool:
 STAGING_BUCKETS = 256
 
 
-def stage(batch: DataFrame, staging: str, key: str, batch_id: int) -> list[int]:
+def bucket_of(key: str) -> F.Column:
+    """The staging bucket of a key column."""
+    return F.pmod(F.xxhash64(key), F.lit(STAGING_BUCKETS)).cast("int")
+
+
+def buckets_of(batch: DataFrame, key: str) -> list[int]:
+    """The staging buckets a micro-batch touches (at most ``STAGING_BUCKETS`` numbers)."""
+    return [r.b for r in batch.select(bucket_of(key).alias("b")).distinct().collect()]
+
+
+def stage(batch: DataFrame, staging: str, key: str, batch_id: int) -> None:
     """Write a micro-batch below ``staging``, partitioned by a hash bucket of
-    ``key`` and the batch id; a replayed batch overwrites its own partitions.
-    Returns the buckets the batch touched (at most ``STAGING_BUCKETS`` numbers)."""
-    bucket = F.pmod(F.xxhash64(key), F.lit(STAGING_BUCKETS)).cast("int")
-    keyed = batch.withColumn("bucket", bucket).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    ``key`` and the batch id; a replayed batch overwrites its own partitions."""
+    keyed = batch.withColumn("bucket", bucket_of(key)).withColumn("batch_id", F.lit(batch_id).cast("long"))
     (keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket", "batch_id").parquet(staging))
-    return [r.bucket for r in keyed.select("bucket").distinct().collect()]
 
 
 def staged(spark: SparkSession, staging: str, buckets: list[int], columns: list[str]) -> DataFrame:

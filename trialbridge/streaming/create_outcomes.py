@@ -19,7 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialbridge.operators import creation
-from trialbridge.streaming.common import checkpoint_dir, exists, read_stream, run_until_caught_up, stage, staged
+from trialbridge.streaming.common import (
+    buckets_of,
+    checkpoint_dir,
+    exists,
+    read_stream,
+    run_until_caught_up,
+    stage,
+    staged,
+)
 
 OUTCOME_COLUMNS = ["run_id", "row_idx", "study_master_name", "external_id", "outcome", "error", "reason"]
 HALT_SCHEMA = "run_id long, halt_row_idx long, batch_id long"
@@ -34,7 +42,8 @@ def _process_batch(spark: SparkSession, out_root: str, schema, cdms_study: DataF
                    batch_id: int) -> None:
     batch = batch.persist()
     staging = os.path.join(out_root, "staging")
-    buckets = stage(batch, staging, "run_id", batch_id)
+    buckets = buckets_of(batch, "run_id")
+    stage(batch, staging, "run_id", batch_id)
     halts_path = os.path.join(out_root, "halts")
     earlier = (spark.read.schema(HALT_SCHEMA).parquet(halts_path).where(F.col("batch_id") < batch_id)
                if exists(spark, halts_path) else spark.createDataFrame([], HALT_SCHEMA))

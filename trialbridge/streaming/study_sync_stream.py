@@ -25,7 +25,7 @@ from trialbridge.session import shared_dir
 from trialbridge.sinks import files
 from trialbridge.sources import pages as page_source
 from trialbridge.streaming.common import (
-    STAGING_BUCKETS,
+    buckets_of,
     checkpoint_dir,
     exists,
     read_stream,
@@ -42,10 +42,11 @@ def _process_batch(spark: SparkSession, out_root: str, cursor: str, batch: DataF
     page_columns = [f.name for f in page_source.PAGE_SCHEMA.fields]
     staging = os.path.join(out_root, "staging")
     summaries_path = os.path.join(out_root, "page_summaries")
+    buckets = buckets_of(batch, "extract_id")
     stage(batch, staging, "extract_id", batch_id)
     # Completeness is judged on per-page summaries (no record data), which are
     # small; full pages are read back only for extracts that just completed.
-    buckets = stage(page_source.page_summary(batch), summaries_path, "extract_id", batch_id)
+    stage(page_source.page_summary(batch), summaries_path, "extract_id", batch_id)
     touched = batch.select("extract_id").distinct()
     summary_columns = ["extract_id", "page_no", "bad", "all_next_null", "all_next_set", "records", "bad_401"]
     summaries = (staged(spark, summaries_path, buckets, summary_columns).join(touched, "extract_id", "left_semi")
@@ -63,8 +64,7 @@ def _process_batch(spark: SparkSession, out_root: str, cursor: str, batch: DataF
     if complete.isEmpty():
         batch.unpersist()
         return
-    done_buckets = [r.b for r in complete.select(
-        F.pmod(F.xxhash64("extract_id"), F.lit(STAGING_BUCKETS)).cast("int").alias("b")).distinct().collect()]
+    done_buckets = buckets_of(complete, "extract_id")
     pages = staged(spark, staging, done_buckets, page_columns).join(complete, "extract_id", "left_semi")
     rows = study_sync_rows(page_source.scan_study_pages(pages), cursor).checkpoint()
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

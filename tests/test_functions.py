@@ -92,3 +92,16 @@ def test_expiry_needs_a_json_object(spark):
     got = [r[0] for r in spark.createDataFrame([(b,) for b in bodies], "b string")
            .select(session_expired(F.col("b"))).collect()]
     assert got == [True, False, False, False, False, False]
+
+
+def test_invert_site_first_rows(spark):
+    from trialbridge.operators.sites import invert_site_first_rows
+    # Made-up site-first snapshot rows: nested study lists, a repeat, a bad cell and blanks.
+    rows = [("001", "{'data': [{'name__v': 'S1'}, {'name__v': ' S2 '}]}"),
+            (" 002", "{'data': [{'name__v': 'S1'}]}"),
+            ("003", "{'data': [{'name__v': 'S1'}, {'nam"),
+            ("", "{'data': [{'name__v': 'S2'}]}"),
+            ("004", '{"data": [{"name__v": null}, {"name__v": "S3"}]}')]
+    df = spark.createDataFrame(rows, "name__v string, study__vr string")
+    got = {r.study: list(r.sites) for r in invert_site_first_rows(df).collect()}
+    assert got == {"S1": ["001", "002"], "S2": ["001"], "S3": ["004"]}

@@ -78,6 +78,24 @@ def invert_site_studies(latest: DataFrame, study_site: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_set(F.when(F.col("site") != "", F.col("site")))).alias("sites")))
 
 
+def invert_site_first_rows(site_rows: DataFrame, site_col: str = "name__v",
+                           studies_col: str = "study__vr") -> DataFrame:
+    """Study -> sites from a site-first snapshot, whose rows name a site and hold
+    its studies in a nested list cell ({'data': [{'name__v': study}, ...]}).
+
+    Unreadable cells are skipped; repeated studies are merged (all their sites
+    kept), not overwritten; names are stripped and blanks dropped.
+    """
+    studies = decode_name_list(F.col(studies_col)).getField("data")
+    pairs = (site_rows.select(strip_ws(site_col).alias("site"),
+                              F.explode(F.coalesce(studies, F.array().cast("array<struct<name__v:string>>")))
+                              .alias("s"))
+             .select(strip_ws(F.col("s.name__v")).alias("study"), "site")
+             .where(F.col("study").isNotNull() & (F.col("study") != "")))
+    return (pairs.groupBy("study")
+            .agg(F.array_sort(F.collect_set(F.when(F.col("site") != "", F.col("site")))).alias("sites")))
+
+
 def site_target_gap(latest: DataFrame, study_site: DataFrame, site_sets: DataFrame) -> DataFrame:
     """For studies known to both systems: active source sites the target lacks,
     and target sites the source does not list."""

@@ -48,3 +48,14 @@ def test_upsert_is_idempotent(spark, small, scratch):
     once = P.study_current_upsert(spark, small, table)
     twice = P.study_current_upsert(spark, small, table)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_replayed_runs_write_before_cursor(spark, small, scratch):
+    from trialbridge.sources import tables
+    log = P.replay_runs(spark, tables.pages(spark, small), scratch)
+    replay = {r.extract_id: r for r in P.study_cursor_replay(spark, small).collect()}
+    written = spark.read.parquet(os.path.join(scratch, "runs"))
+    per_run = {r.extract_id: r["count"] for r in written.groupBy("extract_id").count().collect()}
+    assert per_run == {e: r.rows_written for e, r in replay.items() if r.rows_written > 0}
+    assert {(r.extract_id, r.cursor) for r in log.collect()} == {
+        (e, r.cursor_after) for e, r in replay.items() if r.rows_written > 0}

@@ -77,6 +77,19 @@ def cursor_replay(pages: DataFrame, cursor: str = rules.DEFAULT_CURSOR,
                     F.greatest("cursor_before", "_m").alias("cursor_after")))
 
 
+def replay_rows(pages: DataFrame, replay: DataFrame, milestone_sets: Iterable[str] = rules.MILESTONE_SETS,
+                keywords: Iterable[str] = rules.PARTNER_KEYWORDS) -> DataFrame:
+    """The rows each replayed run writes: eligible records of its complete extract
+    changed after that run's starting cursor, labelled like the study sync."""
+    _, records = extracts_with_records(pages)
+    runs = replay.where("complete").select("extract_id", "cursor_before")
+    label = partner_label(organization_names(F.col("organization_names")), keywords, blank_when_whitespace=False)
+    return (records.where(eligible_condition(milestone_sets)).join(runs, "extract_id")
+            .where(F.col("modified_date__v") > F.col("cursor_before"))
+            .withColumn("organization_names", label)
+            .select(*LOCATOR, *RECORD_COLUMNS))
+
+
 def cursor_commit_log(replay: DataFrame, flow: str = "study_sync") -> DataFrame:
     """The cursor entries run-by-run syncs append: one per run that wrote rows."""
     return replay.where(F.col("rows_written") > 0).select(

@@ -67,10 +67,27 @@ def study_cursor_replay(spark: SparkSession, base: str, cursor: str = rules.DEFA
     return I.cursor_replay(tables.pages(spark, base), cursor)
 
 
-def cursor_commit_log(spark: SparkSession, base: str) -> DataFrame:
-    """The cursor entries run-by-run syncs leave behind."""
+def replay_runs(spark: SparkSession, pages: DataFrame, out_root: str, cursor: str = rules.DEFAULT_CURSOR) -> DataFrame:
+    """Run the sync run by run, one run per extract in ascending extract_id, in bulk.
+
+    One job writes every run's rows into its own ``extract_id=`` folder below
+    ``out_root/runs``; only after that write are the runs' cursor entries (one
+    per run that wrote rows) appended to ``out_root/_cursor``. Returns the
+    cursor table as stored.
+    """
+    replay = I.cursor_replay(pages, cursor)
+    rows = I.replay_rows(pages, replay)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("extract_id").parquet(os.path.join(out_root, "runs")))
+    cursor_path = os.path.join(out_root, "_cursor")
+    I.cursor_commit_log(replay, FLOW).write.mode("append").parquet(cursor_path)
+    return spark.read.schema(files.CURSOR_SCHEMA).parquet(cursor_path)
+
+
+def cursor_commit_log(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """The append-only cursor table that run-by-run syncs leave behind."""
     shared_dir(spark)
-    return I.cursor_commit_log(study_cursor_replay(spark, base))
+    return replay_runs(spark, tables.pages(spark, base), out_root or work_dir(spark, "study_sync_runs"))
 
 
 def missed_late_records(spark: SparkSession, base: str) -> DataFrame:

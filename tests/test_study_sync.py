@@ -59,3 +59,18 @@ def test_replayed_runs_write_before_cursor(spark, small, scratch):
     assert per_run == {e: r.rows_written for e, r in replay.items() if r.rows_written > 0}
     assert {(r.extract_id, r.cursor) for r in log.collect()} == {
         (e, r.cursor_after) for e, r in replay.items() if r.rows_written > 0}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_tolerant_run_moves_cursor_over_complete_extracts_only(spark, scale, scratch):
+    from trialbridge.sources import pages as page_source
+    from trialbridge.sources import tables
+    base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    pages = tables.pages(spark, base)
+    rows = P.sync_run(spark, pages, scratch, policy="tolerant").collect()
+    complete = {r.extract_id for r in page_source.extract_completeness(pages).collect() if r.complete}
+    strict = P.study_sync(spark, base, out_root=os.path.join(scratch, "strict")).collect()
+    assert {tuple(r) for r in strict} <= {tuple(r) for r in rows}
+    marks = [r.modified_date__v for r in rows if r.extract_id in complete and r.modified_date__v is not None]
+    stored = files.current_cursor(spark, os.path.join(scratch, "_cursor"), "study_sync", None)
+    assert stored == (max(marks) if marks else None)

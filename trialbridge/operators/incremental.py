@@ -34,13 +34,14 @@ def cursor_literal(cursor: str) -> F.Column:
 
 def study_sync_rows(complete_records: DataFrame, cursor: str = rules.DEFAULT_CURSOR,
                     milestone_sets: Iterable[str] = rules.MILESTONE_SETS,
-                    keywords: Iterable[str] = rules.PARTNER_KEYWORDS) -> DataFrame:
-    """Eligible records changed strictly after ``cursor``, organisations replaced by a label."""
+                    keywords: Iterable[str] = rules.PARTNER_KEYWORDS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Eligible records changed strictly after ``cursor``, organisations replaced
+    by a label (``keep`` names extra input columns to carry along)."""
     label = partner_label(organization_names(F.col("organization_names")), keywords, blank_when_whitespace=False)
     return (complete_records
             .where(eligible_condition(milestone_sets) & (F.col("modified_date__v") > cursor_literal(cursor)))
             .withColumn("organization_names", label)
-            .select(*LOCATOR, *RECORD_COLUMNS))
+            .select(*LOCATOR, *RECORD_COLUMNS, *keep))
 
 
 def extracts_with_records(pages: DataFrame) -> tuple[DataFrame, DataFrame]:

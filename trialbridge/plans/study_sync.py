@@ -31,7 +31,8 @@ from trialbridge.sources import tables
 FLOW = "study_sync"
 
 
-def sync_run(spark: SparkSession, pages: DataFrame, out_root: str, cursor: str | None = None) -> DataFrame:
+def sync_run(spark: SparkSession, pages: DataFrame, out_root: str, cursor: str | None = None,
+             policy: str = "strict") -> DataFrame:
     """One sync run over ``pages``; returns the rows written.
 
     The run's output goes to ``out_root/runs/from=<cursor>``, so a replay of the
@@ -39,18 +40,34 @@ def sync_run(spark: SparkSession, pages: DataFrame, out_root: str, cursor: str |
     'null' text are written as empty cells; the cursor table under
     ``out_root/_cursor`` is appended only after the write, and not at all when
     nothing was written.
+
+    ``policy`` "strict" keeps complete extracts only. "tolerant" also keeps the
+    pages before an extract's first failed page (nothing after a session
+    expiry), but the cursor moves only over rows of complete extracts, so an
+    incomplete extract is fetched again by the next run.
     """
     cursor_path = os.path.join(out_root, "_cursor")
     start = cursor or files.current_cursor(spark, cursor_path, FLOW, None)
     start_text = rules.DEFAULT_CURSOR if start is None else start if isinstance(start, str) else start.isoformat()
-    rows = I.study_sync_rows(page_source.complete_records(pages), start_text).cache()
-    mark = rows.agg(F.max("modified_date__v").alias("m"), F.count("*").alias("n")).first()
+    if policy == "strict":
+        records = page_source.complete_records(pages).withColumn("_complete", F.lit(True))
+    elif policy == "tolerant":
+        kept = (page_source.scan_tolerant_extract(pages)
+                .select(*page_source.LOCATOR, F.col("complete").alias("_complete")))
+        records = page_source.scan_study_pages(pages).join(kept, page_source.LOCATOR)
+    else:
+        raise ValueError(f"unknown page policy: {policy}")
+    rows = I.study_sync_rows(records, start_text, keep=("_complete",)).cache()
+    mark = rows.agg(F.max(F.when(F.col("_complete"), F.col("modified_date__v"))).alias("m"),
+                    F.count("*").alias("n")).first()
+    rows = rows.drop("_complete")
     if mark["n"] > 0:
         run_dir = os.path.join(out_root, "runs", "from=" + start_text.replace(":", ""))
         text_cols = {f.name for f in rows.schema.fields if f.dataType.simpleString() == "string"}
         files.write_csv(rows.select(*[blank_sentinels(c).alias(c) if c in text_cols else F.col(c)
                                       for c in rows.columns]), run_dir)
-        files.append_cursor(spark, cursor_path, FLOW, None, mark["m"])
+        if mark["m"] is not None:
+            files.append_cursor(spark, cursor_path, FLOW, None, mark["m"])
     return rows
 
 

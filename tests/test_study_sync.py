@@ -74,3 +74,16 @@ def test_tolerant_run_moves_cursor_over_complete_extracts_only(spark, scale, scr
     marks = [r.modified_date__v for r in rows if r.extract_id in complete and r.modified_date__v is not None]
     stored = files.current_cursor(spark, os.path.join(scratch, "_cursor"), "study_sync", None)
     assert stored == (max(marks) if marks else None)
+
+
+def test_cursor_round_trip_in_another_time_zone(spark, small, scratch):
+    from trialbridge.sources import tables
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        pages = tables.pages(spark, small)
+        assert P.sync_run(spark, pages, scratch).count() > 0
+        # The stored cursor is read back and compared without a shift: nothing is written again.
+        assert P.sync_run(spark, pages, scratch).count() == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

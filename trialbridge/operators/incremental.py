@@ -27,12 +27,13 @@ from trialbridge.sources.pages import (
 )
 
 
-def cursor_literal(cursor: str) -> F.Column:
-    """An ISO-8601 cursor text as a timestamp literal."""
-    return F.to_timestamp(F.lit(cursor))
+def cursor_literal(cursor) -> F.Column:
+    """A cursor as a timestamp literal: ISO-8601 text (with its zone, e.g. 'Z'),
+    or a timestamp value as read back from a cursor table."""
+    return F.to_timestamp(F.lit(cursor)) if isinstance(cursor, str) else F.lit(cursor).cast("timestamp")
 
 
-def study_sync_rows(complete_records: DataFrame, cursor: str = rules.DEFAULT_CURSOR,
+def study_sync_rows(complete_records: DataFrame, cursor=rules.DEFAULT_CURSOR,
                     milestone_sets: Iterable[str] = rules.MILESTONE_SETS,
                     keywords: Iterable[str] = rules.PARTNER_KEYWORDS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Eligible records changed strictly after ``cursor``, organisations replaced

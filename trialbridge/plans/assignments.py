@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from trialbridge import rules
 from trialbridge.operators import assignments as A
 from trialbridge.operators import directory, studies
+from trialbridge.operators.incremental import cursor_literal
 from trialbridge.plans import sqltext as sql
 from trialbridge.plans.studies import ELIGIBLE_WHERE, LATEST_SQL, RECORDS_SQL
 from trialbridge.sinks import files, merge
@@ -163,8 +164,8 @@ def person_export(spark: SparkSession, base: str, cursor: str | None = None, out
     start = cursor or files.current_cursor(spark, cursor_path, "person_export", None)
     start_text = start if isinstance(start, str) or start is None else start.isoformat()
     persons = _persons(spark, base)
-    if start_text is not None:
-        persons = persons.where(F.col("modified_date__v") > F.to_timestamp(F.lit(start_text)))
+    if start is not None:
+        persons = persons.where(F.col("modified_date__v") > cursor_literal(start))
     eligible = A.eligible_assignments(_lookups(spark, base, persons)).cache()
     mark = eligible.agg(F.max("modified_date__v").alias("m"), F.count("*").alias("n")).first()
     run_dir = os.path.join(out_root, "runs", f"from={(start_text or rules.DEFAULT_CURSOR).replace(':', '')}")

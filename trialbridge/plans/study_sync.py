@@ -48,7 +48,8 @@ def sync_run(spark: SparkSession, pages: DataFrame, out_root: str, cursor: str |
     """
     cursor_path = os.path.join(out_root, "_cursor")
     start = cursor or files.current_cursor(spark, cursor_path, FLOW, None)
-    start_text = rules.DEFAULT_CURSOR if start is None else start if isinstance(start, str) else start.isoformat()
+    start = rules.DEFAULT_CURSOR if start is None else start
+    start_text = start if isinstance(start, str) else start.isoformat()
     if policy == "strict":
         records = page_source.complete_records(pages).withColumn("_complete", F.lit(True))
     elif policy == "tolerant":
@@ -57,7 +58,7 @@ def sync_run(spark: SparkSession, pages: DataFrame, out_root: str, cursor: str |
         records = page_source.scan_study_pages(pages).join(kept, page_source.LOCATOR)
     else:
         raise ValueError(f"unknown page policy: {policy}")
-    rows = I.study_sync_rows(records, start_text, keep=("_complete",)).cache()
+    rows = I.study_sync_rows(records, start, keep=("_complete",)).cache()
     mark = rows.agg(F.max(F.when(F.col("_complete"), F.col("modified_date__v"))).alias("m"),
                     F.count("*").alias("n")).first()
     rows = rows.drop("_complete")

@@ -72,3 +72,15 @@ def test_top_emails_are_the_heaviest(spark, medium):
     for r in got:
         assert counts[r.email_key] >= twentieth - 0.01 * total
         assert abs(r.count_estimate - counts[r.email_key]) <= 0.01 * total
+
+
+def test_landing_months_do_not_depend_on_session_time_zone(spark, small):
+    from tests.oracle import rows_of_spark
+    utc = rows_of_spark(P.landing_lag_stats(spark, small))
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        other = rows_of_spark(P.landing_lag_stats(spark, small))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert other == utc

@@ -45,12 +45,6 @@ def study_site_sets(cdms_study: DataFrame) -> DataFrame:
         F.coalesce(F.array_sort(F.array_distinct(names)), F.array().cast("array<string>")).alias("sites"))
 
 
-def latest_study_names(latest: DataFrame) -> DataFrame:
-    """(study_id, study_name, status) from the newest record of each study."""
-    return latest.select(F.col("id").alias("study_id"), F.col("name__v").alias("study_name"),
-                         F.col("status__v").alias("study_status"))
-
-
 def active_sites_nested(latest: DataFrame, study_site: DataFrame) -> DataFrame:
     """Each active study with its active sites nested, sorted by site id.
 

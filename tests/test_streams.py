@@ -99,3 +99,33 @@ def test_create_outcome_stream_rows_in_reverse_order(spark, small, scratch):
     got = create_outcomes.run(spark, src, spark.read.parquet(os.path.join(small, "cdms_study.parquet")),
                               os.path.join(scratch, "co"), max_files_per_trigger=1)
     assert_same(got, small, study_create.STUDY_CREATE_RECONCILE_SQL)
+
+
+def _forget_last_commit(root):
+    """Drop the newest committed batch so the next start replays it."""
+    commits = os.path.join(root, "_checkpoint", "commits")
+    last = sorted((c for c in os.listdir(commits) if not c.startswith(".")), key=int)[-1]
+    os.remove(os.path.join(commits, last))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+
+
+def test_restarts_replay_without_duplicates(spark, small, scratch):
+    cdms = spark.read.parquet(os.path.join(small, "cdms_study.parquet"))
+    users = spark.read.parquet(os.path.join(small, "user_account.parquet"))
+    jobs = [
+        ("import_template", lambda src, root: template_validation.run(spark, src, cdms, users, root, 1),
+         user_import.USER_IMPORT_VALIDATION_SQL),
+        ("study_page", lambda src, root: page_health.run(spark, src, root, 1), studies.EXTRACT_COMPLETENESS_SQL),
+        ("create_run_log", lambda src, root: create_outcomes.run(spark, src, cdms, root, 1),
+         study_create.STUDY_CREATE_RECONCILE_SQL),
+        ("study_person", lambda src, root: hourly_changes.run(spark, src, root, max_files_per_trigger=1),
+         streams.ASSIGNMENT_CHANGES_HOURLY_SQL),
+    ]
+    for table, run, sql in jobs:
+        src = _split(spark, small, table, scratch)
+        root = os.path.join(scratch, f"restart-{table}")
+        run(src, root)
+        _forget_last_commit(root)
+        assert_same(run(src, root), small, sql)

@@ -37,9 +37,22 @@ def study_role(team_role: Column, role_map: Mapping[str, str] = rules.ROLE_MAP)
     return F.coalesce(F.when(team_role.isNotNull(), F.try_element_at(F.create_map(*pairs), team_role)), F.lit(""))
 
 
+MAX_BROADCAST_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows; a larger table is joined the
+    ordinary way (shuffled, or broadcast by adaptive execution if it measures
+    small), so a code list that grows never floods the executors.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def _dim(df: DataFrame, key: str, value: str) -> DataFrame:
-    """A fixed-size code list (person types, team roles, countries): broadcast."""
-    return F.broadcast(df.select(F.col("id").alias(key), F.col("name__v").alias(value)))
+    """A code list (person types, team roles, countries; fixed, small lists) as a join side."""
+    return bounded_broadcast(df.select(F.col("id").alias(key), F.col("name__v").alias(value)))
 
 
 NULL_KEY_SPREAD = 1024

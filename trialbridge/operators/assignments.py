@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from trialbridge import rules
 from trialbridge.functions.text import email_key, strip_ws
 from trialbridge.operators.ordering import kth_smallest
+from trialbridge.session import shared_dir
 
 PERSON_COLUMNS = ["id", "email__clin", "name__v", "last_name__v", "first_name__v", "person_type_id", "team_role_id",
                   "site_connect_user__v", "study_id", "study_country_id", "site_id", "start_date__clin",
@@ -170,6 +171,7 @@ def landing_lag_stats(persons: DataFrame, session_tz: str,
     assignment table is read and de-duplicated once; the median comes from
     cumulative counts over the histogram (see ``kth_smallest``).
     """
+    shared_dir(persons.sparkSession)
     hist = (with_landing_lag(persons, session_tz).groupBy("month", "lag").agg(F.count("*").alias("n"))
             .checkpoint())
     stats = (hist.groupBy("month")

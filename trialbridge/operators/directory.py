@@ -87,6 +87,7 @@ def near_duplicate_user_keys(keys: DataFrame) -> DataFrame:
     """
     base = keys.where(F.col("user_key") != "").select("system", "user_key")
     # Distinct keys and their deletions feed several joins: write each once.
+    shared_dir(keys.sparkSession)
     per_key = (base.groupBy("user_key").agg(F.collect_set("system").alias("systems"))
                .withColumn("lk", F.lower("user_key")).checkpoint())
     dels = per_key.select("user_key", "lk", F.explode(_deletions("lk")).alias("d")).select(

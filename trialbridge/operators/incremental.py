@@ -17,6 +17,7 @@ from trialbridge import rules
 from trialbridge.functions.nested import organization_names, partner_label
 from trialbridge.operators.ordering import running_max_before
 from trialbridge.operators.studies import eligible_condition
+from trialbridge.session import shared_dir
 from trialbridge.sources.pages import (
     LOCATOR,
     RECORD_COLUMNS,
@@ -61,6 +62,7 @@ def cursor_replay(pages: DataFrame, cursor: str = rules.DEFAULT_CURSOR,
     cursor is a running maximum over earlier extracts (computed blockwise, see
     ``running_max_before``) instead of a sequential loop.
     """
+    shared_dir(pages.sparkSession)
     extracts, records = extracts_with_records(pages)
     # Two narrow tables, each used twice below, written once to the shared
     # checkpoint folder instead of re-reading the pages for every use.

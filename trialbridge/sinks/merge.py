@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trialbridge.session import shared_dir
+
 _LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
 
 
@@ -49,6 +51,7 @@ def merge(spark: SparkSession, path: str, updates: DataFrame, pick: Callable[[Da
     earlier merge already folded in are skipped, which makes a pick rule
     that adds up (such as a count) safe to apply to the same rows twice.
     """
+    shared_dir(spark)
     before = current_version(spark, path)
     current = read_current(spark, path)
     v = (before or 0) + 1

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trialbridge import rules
 from trialbridge.functions.text import csv_field
 from trialbridge.operators.ordering import dense_position
+from trialbridge.session import shared_dir
 
 DEFAULT_BATCH = 500
 DEFAULT_CHUNK = 1000
@@ -20,6 +21,7 @@ def release_gate(template: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, D
     its rows passes the semi-join. Returns (released template rows, withheld files
     with their rejected-row counts).
     """
+    shared_dir(verdicts.sparkSession)
     # One small row per file, materialised once: both outputs and the later
     # payload jobs read it instead of validating every row again.
     per_file = (verdicts.groupBy("source_file")

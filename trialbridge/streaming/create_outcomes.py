@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialbridge.operators import creation
+from trialbridge.session import shared_dir
 from trialbridge.streaming.common import (
     buckets_of,
     checkpoint_dir,
@@ -78,6 +79,7 @@ def _process_batch(spark: SparkSession, out_root: str, schema, cdms_study: DataF
 def start(spark: SparkSession, log_path: str, cdms_study: DataFrame, out_root: str,
           max_files_per_trigger: int | None = None):
     """Start the stream over the run log; it processes what has landed, then stops."""
+    shared_dir(spark)
     schema = spark.read.parquet(log_path).schema
     stream = read_stream(spark, log_path, schema, max_files_per_trigger)
     return (stream.writeStream

@@ -47,3 +47,16 @@ def test_missing_template_columns_read_as_blank(spark):
     keys = spark.createDataFrame([("CDMS", "old@x.org")], "system string, user_key string")
     got = {r.row_idx: (r.study, r.error_code) for r in validate_first_error(tpl, sets, keys).collect()}
     assert got == {0: ("", "UNKNOWN_STUDY"), 1: ("", "UNKNOWN_STUDY")}
+
+
+def test_validation_writes_error_report(spark, small, scratch):
+    from tests.oracle import rows_of_spark
+    from trialbridge.sinks import files
+
+    report = os.path.join(scratch, "report")
+    verdicts = U.user_import_validation(spark, small, report_dir=report)
+    written = files.read_csv(spark, report).fillna("")
+    rejected = U.rejected_template_rows(spark, small)
+    expected = rejected.select(*[rejected[c].cast("string").alias(c) for c in rejected.columns]).fillna("")
+    assert rows_of_spark(written) == rows_of_spark(expected)
+    assert verdicts.where("error_code IS NOT NULL").count() == written.count()

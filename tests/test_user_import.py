@@ -60,3 +60,13 @@ def test_validation_writes_error_report(spark, small, scratch):
     expected = rejected.select(*[rejected[c].cast("string").alias(c) for c in rejected.columns]).fillna("")
     assert rows_of_spark(written) == rows_of_spark(expected)
     assert verdicts.where("error_code IS NOT NULL").count() == written.count()
+
+
+def test_directory_without_user_names_holds_no_keys(spark):
+    from trialbridge.operators.directory import distinct_user_keys
+    from trialbridge.operators.validation import check_user_exists
+    # A made-up directory extract that lacks the user-name column.
+    directory = spark.createDataFrame([("CDMS", "a@x.org")], "system string, user_email__v string")
+    tpl = spark.createDataFrame([("f.csv", 0, "a@x.org")], "source_file string, row_idx long, user_name string")
+    assert distinct_user_keys(directory).count() == 0
+    assert [r.status for r in check_user_exists(tpl, distinct_user_keys(directory)).collect()] == ["NONE"]

@@ -90,3 +90,23 @@ def test_pages_landed_as_json_read_alike(spark, small, scratch):
     back = pages.read_pages(spark, out, fmt="json")
     assert rows_of_spark(pages.scan_study_pages(back)) == rows_of_spark(pages.scan_study_pages(landed))
     assert rows_of_spark(pages.extract_completeness(back)) == rows_of_spark(pages.extract_completeness(landed))
+
+
+def test_row_positions_across_file_splits(spark, scratch):
+    from trialbridge.operators.ordering import file_row_index
+    d = os.path.join(scratch, "split")
+    os.makedirs(d)
+    # Made-up single-line CSV files, large enough to be read in several splits.
+    for name, n in (("a.csv", 3000), ("b.csv", 1200)):
+        _write(os.path.join(d, name), "v\n" + "".join(f"{name}-{i:05d}\n" for i in range(n)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+        df = spark.read.option("header", "true").csv(d)
+        assert df.rdd.getNumPartitions() > 2
+        rows = file_row_index(df).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    for r in rows:
+        assert r.v == f"{os.path.basename(r.source_file)}-{r.row_idx:05d}"
+    assert len(rows) == 4200

@@ -52,3 +52,61 @@ def test_first_error_matches_python(spark, rows):
            for r in validate_first_error(tpl, sets, keys).collect()}
     for i, (u, s, c) in enumerate(rows):
         assert got[i] == expected(i, u, s, c), (u, s, c)
+
+
+EXPIRED = '{"errors": [{"type": "INVALID_SESSION_ID"}]}'
+# Made-up creation rows: names, global ids, statuses, bodies and transport errors.
+names = st.sampled_from(["A", " B ", "", None, "C", "Z"])
+gids = st.sampled_from(["G1", "", None, " G2"])
+statuses = st.sampled_from([200, 401, 500, None])
+bodies = st.sampled_from(['{"responseStatus": "SUCCESS"}', EXPIRED, "<html>x</html>", None])
+errors = st.sampled_from([None, None, "Connection reset by peer"])
+TARGET = {"A", "B"}
+
+
+def expected_outcomes(rows):
+    out = {}
+    for run in {r[0] for r in rows}:
+        mine = [r for r in rows if r[0] == run]
+        clean = [(r, (r[2] or "").strip(), (r[3] or "").strip()) for r in mine]
+        halts = [r[1] for r, n, g in clean if n and g and r[5] == EXPIRED]
+        halt = min(halts) if halts else None
+        for r, n, g in clean:
+            status, err = r[4], r[6]
+            if halt is not None and r[1] >= halt:
+                outcome = "HALTED"
+            elif not n or not g:
+                outcome = "MISSING_REQUIRED"
+            elif n in TARGET:
+                outcome = "VERIFIED"
+            elif status == 200 and err is None:
+                outcome = "CREATED_NOT_FOUND"
+            else:
+                outcome = "CREATE_FAILED"
+            if outcome in ("HALTED", "MISSING_REQUIRED") or status == 200:
+                error = None
+            elif err is not None:
+                error = err
+            else:
+                error = None if status is None else f"HTTP {status}"
+            reason = {"MISSING_REQUIRED": "Missing name or external_id", "CREATED_NOT_FOUND": "Created but not found",
+                      "CREATE_FAILED": "Creation request failed"}.get(outcome)
+            out[(run, r[1])] = (n, outcome, error, reason)
+    return out
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([1, 2]), names, gids, statuses, bodies, errors), min_size=1, max_size=20))
+def test_reconcile_matches_python(spark, raw):
+    import datetime as dt
+
+    from trialbridge.operators.creation import reconcile
+    rows = [(run, i, n, g, s, b, e) for i, (run, n, g, s, b, e) in enumerate(raw)]
+    log = spark.createDataFrame(
+        [(run, i, n, "", g, "Org", s, b, e, dt.datetime(2025, 1, 1)) for run, i, n, g, s, b, e in rows],
+        "run_id long, row_idx long, name__v string, external_id__v string, global_id__sys string, "
+        "organization_name string, http_status int, response_body string, transport_error string, sent_at timestamp")
+    target = spark.createDataFrame([(t,) for t in TARGET], "name__v string")
+    got = {(r.run_id, r.row_idx): (r.study_master_name, r.outcome, r.error, r.reason)
+           for r in reconcile(log, target).collect()}
+    assert got == expected_outcomes(rows)

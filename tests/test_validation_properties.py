@@ -1,4 +1,5 @@
-"""The first-error validator against a plain Python version on generated rows."""
+"""Validation, creation reconciliation and page completeness against plain Python
+versions of the same rules, on generated rows."""
 
 from __future__ import annotations
 
@@ -110,3 +111,42 @@ def test_reconcile_matches_python(spark, raw):
     got = {(r.run_id, r.row_idx): (r.study_master_name, r.outcome, r.error, r.reason)
            for r in reconcile(log, target).collect()}
     assert got == expected_outcomes(rows)
+
+
+# Made-up landed pages: (extract, page, status, has_errors, has_next, records).
+pages_st = st.lists(st.tuples(st.sampled_from([1, 2, 3]), st.integers(1, 4), st.sampled_from([200, 200, 200, 401, 500]),
+                              st.booleans(), st.booleans(), st.integers(0, 3)), min_size=1, max_size=15)
+
+
+def expected_completeness(pages):
+    out = {}
+    for e in {p[0] for p in pages}:
+        mine = [p for p in pages if p[0] == e]
+        nos = sorted({p[1] for p in mine})
+        bad = sorted({p[1] for p in mine if p[2] != 200 or p[3]})
+        last = max(nos)
+        next_ok = all((not p[4]) if p[1] == last else p[4] for p in mine)
+        complete = not bad and nos == list(range(1, last + 1)) and next_ok
+        records = sum(max(p[5] for p in mine if p[1] == n) for n in nos)
+        out[e] = (len(nos), records, bad[0] if bad else None, complete)
+    return out
+
+
+@settings(max_examples=8, deadline=None)
+@given(pages_st)
+def test_completeness_matches_python(spark, pages):
+    import datetime as dt
+
+    from trialbridge.sources.pages import PAGE_SCHEMA, extract_completeness
+    # Copies of one page must be equal in their data, so each (extract, page) gets one record count.
+    counts = {}
+    for e, n, *_, k in pages:
+        counts.setdefault((e, n), k)
+    pages = [(e, n, s, err, nxt, counts[(e, n)]) for e, n, s, err, nxt, _ in pages]
+    record = (None,) * 13 + (1,) + (None,) * 5
+    rows = [(e, n, s, "next" if nxt else None, [("X", "m")] if err else [], [record] * k, dt.datetime(2025, 1, 1))
+            for e, n, s, err, nxt, k in pages]
+    df = spark.createDataFrame(rows, PAGE_SCHEMA)
+    got = {r.extract_id: (r.page_count, r.record_count, r.first_bad_page, r.complete)
+           for r in extract_completeness(df).collect()}
+    assert got == expected_completeness(pages)

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from trialbridge.llm.text import GOLDEN, byte_values, documents_of, mix, powers, utf8
+from trialbridge.llm.text import GOLDEN, byte_values, documents_of, utf8
 
 #: Bytes that decide on a cut, and one cut in so many places.
 WINDOW, CHUNK = 16, 1024
@@ -79,12 +79,11 @@ class ChunkEncoder:
 
     def cuts(self, data: np.ndarray) -> np.ndarray:
         """Places where chunks end: decided by the ``WINDOW`` bytes before, never inside a character."""
-        if len(data) <= WINDOW:
+        if len(data) <= WINDOW + 1:
             return np.zeros(0, np.int64)
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(self.values[data] * powers(GOLDEN, len(data)), out=sums[1:])
-        rolled = mix((sums[WINDOW:-1] - sums[:-WINDOW - 1]) * powers(pow(GOLDEN, -1, 1 << 64), len(data) - WINDOW))
-        return np.flatnonzero((rolled % np.uint64(CHUNK) == 0) & (data[WINDOW:] & 0xC0 != 0x80)) + WINDOW
+        sums = np.cumsum(self.values[data], dtype=np.uint64)
+        rolled = (sums[WINDOW:] - sums[:-WINDOW]) * np.uint64(GOLDEN) >> np.uint64(32)
+        return np.flatnonzero((rolled < (1 << 32) // CHUNK)[:-1] & (data[WINDOW + 1:] & 0xC0 != 0x80)) + WINDOW + 1
 
     def encode(self, texts: list[bytes], data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         """Token ids of each text, equal to encoding it whole."""

@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialbridge.llm.text import documents_of
-from trialbridge.session import shared_dir
+from trialbridge.llm.text import documents_of, saved
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Most test words that are sent to every task; a larger vocabulary is joined by a shuffle.
 BROADCAST_WORDS = 500_000
@@ -24,7 +23,7 @@ def words(text: F.Column) -> F.Column:
     """Words of digits, letters and characters beyond ASCII; A-Z count as a-z."""
     text = F.coalesce(text, F.lit(""))
     low = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
-    return F.regexp_extract_all(low, F.lit(WORD), F.lit(0))
+    return F.array_remove(F.split(low, BETWEEN_WORDS), "")
 
 
 def around(words: F.Column, at: F.Column, reach: int) -> tuple[F.Column, F.Column]:
@@ -48,7 +47,7 @@ def anchors(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     """Word places of the items such that every window holds one: ``term``, ``item_id``, ``length`` of the window,
     ``before`` and ``after``. Of each window it is the word that is rarest in the corpus."""
     placed = items.select("item_id", F.posexplode("words").alias("at", "term"))
-    terms = placed.select("term").distinct().checkpoint()
+    terms = saved(placed.select("term").distinct())
     counts = (docs.select(F.explode(words(F.col("text"))).alias("term")).join(_small(terms, terms.count()), "term")
               .groupBy("term").agg(F.count("*").alias("n")))
     rated = (placed.join(counts, "term").groupBy("item_id")
@@ -77,9 +76,8 @@ def postings(docs: DataFrame, terms: DataFrame, reach: int) -> DataFrame:
 def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """Every place where a document repeats ``window`` or more words of an item: ``doc_id``, ``item_id``,
     ``start`` and ``end`` (exclusive) in words. Longer matches may come in overlapping parts."""
-    shared_dir(docs.sparkSession)
     keyed = items.select("item_id", words(F.col("text")).alias("words")).where(F.size("words") > 0)
-    places = anchors(docs, keyed, window).checkpoint()
+    places = saved(anchors(docs, keyed, window))
     terms = places.select("term").distinct()
     index = postings(docs, _small(terms, terms.count()), window - 1)
     found = index.join(places, "term").select(

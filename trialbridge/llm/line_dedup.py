@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialbridge.llm.text import documents_of
-from trialbridge.session import shared_dir
+from trialbridge.llm.text import documents_of, saved
 
 WHITE = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -28,8 +27,9 @@ def line_keys(docs: DataFrame, min_chars: int) -> DataFrame:
             .where(F.length("key") >= min_chars))
     ascii_only = F.octet_length("key") == F.length("key")
     key = F.when(ascii_only, F.lower("key")).otherwise(F.translate("key", UPPER, LOWER))
-    hashed = long.select("doc_id", "pos", key.alias("key")).select(
-        F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"), "doc_id", "pos")
+    # Written first: range partitioning reads its input twice.
+    hashed = saved(long.select("doc_id", "pos", key.alias("key")).select(
+        F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"), "doc_id", "pos"))
     return (hashed.repartitionByRange("h1", "h2", "doc_id").sortWithinPartitions("h1", "h2", "doc_id", "pos")
             .groupBy("h1", "h2", "doc_id").agg(F.collect_list("pos").alias("positions")))
 
@@ -37,8 +37,7 @@ def line_keys(docs: DataFrame, min_chars: int) -> DataFrame:
 def keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
     """For documents that lose lines: ``keep``, a map from block number to the 64 keep bits of that block of
     lines (a block without an entry is kept whole), and ``n_dropped``."""
-    shared_dir(docs.sparkSession)
-    keys = line_keys(docs, min_chars).checkpoint()
+    keys = saved(line_keys(docs, min_chars))
     common = (keys.groupBy("h1", "h2").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
               .where(F.col("n_docs") >= min_docs).drop("n_docs"))
     dropped = (keys.join(common, ["h1", "h2"]).where(F.col("doc_id") != F.col("keeper"))

@@ -9,6 +9,7 @@ from trialbridge.llm.bpe_codec import decode_documents, encode_documents, tokeni
 from trialbridge.llm.decontamination import find_contamination
 from trialbridge.llm.language_id import identify_languages, learn_languages
 from trialbridge.llm.line_dedup import remove_common_lines
+from trialbridge.llm.near_dedup import near_duplicate_groups
 from trialbridge.llm.phrase_fingerprint import compare_with_edits
 from trialbridge.llm.quality_model import learn_quality, score_quality
 from trialbridge.llm.secret_scan import count_of, find_secrets, spans_text
@@ -79,3 +80,9 @@ def contamination_found(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                       F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                       (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def near_duplicates_grouped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its group of near copies (80 % of four-word shingles in common) and whether it stays."""
+    return near_duplicate_groups(table(spark, tables_dir, "documents"), shingle=4, percent=80).select(
+        "doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))

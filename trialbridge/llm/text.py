@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trialbridge.session import work_dir
+
 GOLDEN = 0x9E3779B97F4A7C15
 WORD_BLOCK = 1 << 20
 
@@ -26,6 +28,13 @@ def documents_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return rows.groupBy("doc_id").agg(F.min("text").alias("text"))
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """The rows written once to the cluster's shared folder and read back, for results that are used again."""
+    path = work_dir(df.sparkSession, "corpus")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spreads every bit of 64-bit values over the whole word (one to one)."""
     x = x.astype(np.uint64)

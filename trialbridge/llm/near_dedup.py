@@ -25,9 +25,9 @@ from trialbridge.operators.directory import connected_components
 #: A pair with similarity 0.8 shares no band with a probability of (1 - 0.8 ** 5) ** 40, about one in ten million.
 BANDS, BAND_ROWS = 40, 5
 #: One-permutation MinHash samples per sketch, and bits of a sketch.
-SAMPLES, SKETCH_BITS = 1024, 2048
+SAMPLES, SKETCH_BITS = 4096, 4096
 #: Sketch estimates this far below the threshold are still confirmed on the texts.
-MARGIN = 0.06
+MARGIN = 0.04
 #: Members of a bucket that one task compares at once.
 BLOCK = 2048
 GROUP_BYTES = 2 << 20
@@ -59,7 +59,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, shingle: int) -> tuple[n
 def odd_sketches(hashes: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     """One row of ``SKETCH_BITS`` bits per set: the parity of its samples (the least hash of each range)."""
     row = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
-    place = row * SAMPLES + (hashes >> np.uint64(54)).astype(np.int64)
+    place = row * SAMPLES + (hashes >> np.uint64(52)).astype(np.int64)
     least = np.concatenate([np.ones(min(1, len(place)), bool), place[1:] != place[:-1]])
     bit = (mix(hashes[least]) % np.uint64(SKETCH_BITS)).astype(np.int64)
     odd = np.bincount(row[least] * SKETCH_BITS + bit, minlength=(len(cuts) - 1) * SKETCH_BITS) & 1
@@ -147,12 +147,15 @@ def confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) ->
 
 
 def _best_across_groups(least: float, most: int):
-    """Within one block of a bucket: for each query row the ``most`` best targets in each other group."""
+    """Within one block of a bucket: for each query row the ``most`` best targets in each other group, and
+    whether there are more."""
     def run(table: pa.Table) -> pa.Table:
         ids, group, size = (table.column(c).to_numpy() for c in ("doc_id", "label", "n_shingles"))
         sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(ids), -1)
         query, target = (np.flatnonzero(table.column(c).to_numpy(zero_copy_only=False)) for c in ("query", "target"))
-        failed = table.column("failed").to_pylist()
+        failed, more = table.column("failed").to_pylist(), False
+        bucket = table.column("bucket")[0].as_py()
+        shared = [frozenset(s) for s in table.column("buckets").to_pylist()]
         found: list[tuple[int, int]] = []
         for q in query:
             other = target[(group[target] != group[q]) & (np.minimum(size[target], size[q]) >= 0.79 * np.maximum(
@@ -163,10 +166,15 @@ def _best_across_groups(least: float, most: int):
             other, near = other[near >= least], near[near >= least]
             taken: dict[int, int] = {}
             for t in other[np.argsort(-near, kind="stable")]:
+                if min(shared[q] & shared[t]) != bucket:
+                    continue  # another bucket of both judges this pair
                 if taken.setdefault(group[t], 0) < most:
                     taken[group[t]] += 1
                     found.append((min(ids[q], ids[t]), max(ids[q], ids[t])))
-        return pa.table([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+                else:
+                    more = True
+        return pa.table([pa.array([bucket] * len(found), pa.int64()), *(pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)),
+                         pa.array([more] * len(found), pa.bool_())], ["bucket", "a", "b", "more"])
     return run
 
 
@@ -186,8 +194,12 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     sets = saved(same_set.select("first.*", "n_shingles", "set1", "set2"))
     members = sets.select("doc_id", F.explode("bands").alias("bucket"))
     buckets = (members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("doc_id").alias("least"),
+                                             F.bit_xor(F.xxhash64("doc_id")).alias("who"),
                                              F.min_by("doc_id", F.xxhash64("doc_id", "bucket")).alias("any"))
                .where("n > 1"))
+    # Buckets of other bands often have the same members; one of them is enough.
+    buckets = buckets.groupBy("n", "who", "least").agg(F.min(F.struct("bucket", "any")).alias("one")).select(
+        "one.*", "least")
     # Everything below needs only members of shared buckets.
     members = saved(members.join(buckets, "bucket"))
     texts = saved(rows.join(members.select("doc_id").distinct(), "doc_id"))
@@ -199,19 +211,23 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     # One link joins a document to a group, so two candidates each are enough here; the rounds below do the rest.
     best = likely.groupBy("b").agg(F.max_by("a", "estimate").alias("a"))
     best = best.unionByName(likely.groupBy("a").agg(F.max_by("b", "estimate").alias("b"))).select("a", "b").distinct()
-    judged = saved(confirmed(best, texts, shingle, percent))
-    most = 2
+    judged = new = saved(confirmed(best, texts, shingle, percent))
+    open_buckets, most, labels = members, 2, None
     while True:
-        links = judged.where("linked").select("a", "b")
-        nodes = links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node"))).distinct()
-        labels = connected_components(spark, nodes, links)
-        grouped = members.select("doc_id", "bucket").join(labels, F.col("doc_id") == F.col("node"), "left").select(
+        if labels is None or not new.where("linked").isEmpty():
+            links = judged.where("linked").select("a", "b")
+            nodes = links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node"))).distinct()
+            labels = connected_components(spark, nodes, links)
+        if open_buckets is None:
+            break
+        grouped = open_buckets.select("doc_id", "bucket").join(labels, F.col("doc_id") == F.col("node"), "left").select(
             "doc_id", "bucket", F.coalesce("label", "doc_id").alias("label"))
         candidates = saved(_across_groups(grouped, sets, judged, least, most))
-        if candidates.isEmpty():
-            break
-        judged = saved(judged.unionByName(confirmed(candidates, texts, shingle, percent)))
-        most *= 4
+        new = saved(confirmed(candidates.select("a", "b").distinct(), texts, shingle, percent))
+        judged, most = judged.unionByName(new), most * 8
+        # A bucket is done once all its candidates between different groups have been judged.
+        left = candidates.where("more").select("bucket").distinct()
+        open_buckets = None if left.isEmpty() else members.join(left, "bucket")
     groups = sets.join(labels, F.col("doc_id") == F.col("node"), "left").select(
         "set1", "set2", "n_shingles", F.coalesce("label", "doc_id").alias("component_id"))
     return features.join(groups, ["set1", "set2", "n_shingles"], "left").select(
@@ -232,7 +248,9 @@ def _across_groups(grouped: DataFrame, sets: DataFrame, judged: DataFrame, least
     failed = judged.where("not linked")
     failed = (failed.unionByName(failed.select(F.col("b").alias("a"), F.col("a").alias("b"), "linked"))
               .groupBy("a").agg(F.collect_set("b").alias("failed")))
-    rows = (grouped.join(mixed, "bucket").join(sets.select("doc_id", "n_shingles", "sketch"), "doc_id")
+    rows = grouped.join(mixed, "bucket")
+    shared = rows.groupBy("doc_id").agg(F.collect_list("bucket").alias("buckets"))
+    rows = (rows.join(shared, "doc_id").join(sets.select("doc_id", "n_shingles", "sketch"), "doc_id")
             .join(failed, F.col("doc_id") == F.col("a"), "left"))
     place = F.xxhash64("doc_id")
     own_target, own_query = F.pmod(place, "targets").cast("int"), F.pmod(place, "queries").cast("int")
@@ -242,9 +260,10 @@ def _across_groups(grouped: DataFrame, sets: DataFrame, judged: DataFrame, least
         own_query.alias("q"), t.alias("t")))
     is_query = F.col("label") != F.col("main")
     cells = F.when(is_query, F.array_union(as_target, as_query)).otherwise(as_target)
-    dealt = rows.select("bucket", "doc_id", "label", "n_shingles", "sketch", "failed", is_query.alias("outside"),
+    dealt = rows.select("bucket", "doc_id", "label", "n_shingles", "sketch", "failed", "buckets", is_query.alias("outside"),
                         own_target.alias("own_t"), own_query.alias("own_q"), F.explode(cells).alias("cell"))
-    dealt = dealt.select("bucket", "cell.q", "cell.t", "doc_id", "label", "n_shingles", "sketch", "failed",
+    dealt = dealt.select("bucket", "cell.q", "cell.t", "doc_id", "label", "n_shingles", "sketch", "failed", "buckets",
                          (F.col("outside") & (F.col("cell.q") == F.col("own_q"))).alias("query"),
                          (F.col("cell.t") == F.col("own_t")).alias("target"))
-    return dealt.groupBy("bucket", "q", "t").applyInArrow(_best_across_groups(least, most), "a long, b long").distinct()
+    return dealt.groupBy("bucket", "q", "t").applyInArrow(_best_across_groups(least, most),
+                                                             "bucket long, a long, b long, more boolean")

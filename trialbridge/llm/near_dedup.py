@@ -37,7 +37,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, shingle: int) -> tuple[n
     """Sorted distinct shingle hashes of every row, and the rows' cuts among them."""
     words, cuts = word_hashes(data, offsets, byte_values(True), separators())
     rolled = np.zeros(len(words), np.uint64)
-    for k in range(shingle):
+    for k in range(min(shingle, len(words))):
         rolled[:len(words) - k] = rolled[:len(words) - k] * np.uint64(GOLDEN) + words[k:]
     rolled = mix(rolled)
     sets = []

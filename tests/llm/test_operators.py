@@ -92,7 +92,7 @@ def test_sketches_estimate_similarity():
     hashes, other = np.sort(hashes[:1000]), np.sort(hashes[100:])
     s = near_dedup.odd_sketches(np.concatenate([hashes, other]), np.array([0, 1000, 2000]))
     size = np.array([1000])
-    assert abs(near_dedup.estimated_similarity(s[:1], s[1:], size, size)[0] - 900 / 1100) < near_dedup.MARGIN
+    assert abs(near_dedup.estimated_similarity(s[:1], s[1:], size, size)[0] - 900 / 1100) < near_dedup.margin(size, size)[0]
 
 
 def test_contamination(spark):

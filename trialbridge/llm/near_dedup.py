@@ -26,8 +26,8 @@ from trialbridge.operators.directory import connected_components
 BANDS, BAND_ROWS = 40, 5
 #: One-permutation MinHash samples per sketch, and bits of a sketch.
 SAMPLES, SKETCH_BITS = 4096, 4096
-#: Sketch estimates this far below the threshold are still confirmed on the texts.
-MARGIN = 0.04
+#: Sketch estimates so many standard errors below the threshold are still confirmed on the texts.
+ERRORS = 5
 #: Members of a bucket that one task compares at once.
 BLOCK = 2048
 GROUP_BYTES = 2 << 20
@@ -66,14 +66,25 @@ def odd_sketches(hashes: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8).reshape(-1, SKETCH_BITS), axis=1)
 
 
+def samples(size: np.ndarray) -> np.ndarray:
+    """Expected number of samples of a set."""
+    return SAMPLES * -np.expm1(-size / SAMPLES)
+
+
+def margin(size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+    """``ERRORS`` standard errors of an estimate near 0.8: from the shingles that are
+    no samples, and from samples that meet in one bit of a sketch."""
+    union = np.maximum((size_a + size_b) / 1.8, 1)
+    taken = samples(union)
+    return ERRORS * np.sqrt(0.16 * (1 - taken / union) / taken + 0.08 / SKETCH_BITS * (1 + taken / SAMPLES)
+                            + 1 / taken ** 2)
+
+
 def estimated_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
     """Jaccard similarity of sets from the XOR of their sketches and their sizes."""
     differing = np.bitwise_count(a.view(np.uint64) ^ b.view(np.uint64)).sum(axis=-1, dtype=np.float64)
     differing = -SKETCH_BITS / 2 * np.log1p(-np.minimum(2 * differing / SKETCH_BITS, 0.999))
 
-    def samples(size: np.ndarray) -> np.ndarray:
-        return SAMPLES * -np.expm1(-size / SAMPLES)
-
     common = (samples(size_a) + samples(size_b) - differing) / 2
     return common / samples((size_a + size_b) / 1.8)
 
@@ -109,14 +120,15 @@ FEATURES = "doc_id long, n_shingles long, set1 long, set2 long, sketch binary, b
 
 
 def sketch_estimate(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``a``, ``b`` and ``estimate`` for pairs of ids."""
+    """``a``, ``b`` and ``estimate``, the highest likely similarity, for pairs of ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sketch = [np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(len(batch), -1)
                       for c in ("sketch_a", "sketch_b")]
             size = [batch.column(c).to_numpy() for c in ("n_a", "n_b")]
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"),
-                                              pa.array(estimated_similarity(*sketch, *size))], ["a", "b", "estimate"])
+                                              pa.array(estimated_similarity(*sketch, *size) + margin(*size))],
+                                             ["a", "b", "estimate"])
 
     for c in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("doc_id").alias(c), F.col("sketch").alias(f"sketch_{c}"),
@@ -163,6 +175,7 @@ def _best_across_groups(least: float, most: int):
             if failed[q]:
                 other = other[~np.isin(ids[other], failed[q])]
             near = estimated_similarity(sketch[other], sketch[q][None, :], size[other], size[q])
+            near += margin(size[other], size[q])
             other, near = other[near >= least], near[near >= least]
             taken: dict[int, int] = {}
             for t in other[np.argsort(-near, kind="stable")]:
@@ -206,7 +219,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     pairs = (members.select("doc_id", F.explode(F.array_distinct(F.array("least", "any"))).alias("other"))
              .where("doc_id != other").select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
              .distinct())
-    least = percent / 100 - MARGIN
+    least = percent / 100
     likely = sketch_estimate(pairs, sets).where(F.col("estimate") >= least)
     # One link joins a document to a group, so two candidates each are enough here; the rounds below do the rest.
     best = likely.groupBy("b").agg(F.max_by("a", "estimate").alias("a"))

@@ -59,6 +59,6 @@ def test_components_of_a_long_chain(spark):
     chain = [(f"k{i:03d}", f"k{i + 1:03d}") for i in range(199)] + [("x1", "x2")]
     edges = spark.createDataFrame(chain, "a string, b string")
     nodes = spark.createDataFrame([(n,) for e in chain for n in e] + [("solo",)], "node string")
-    got = {r.node: r.label for r in connected_components(spark, nodes, edges, max_iterations=20).collect()}
+    got = {r.node: r.label for r in connected_components(spark, nodes, edges).collect()}
     assert all(got[f"k{i:03d}"] == "k000" for i in range(200))
     assert got["x2"] == "x1" and got["solo"] == "solo"

@@ -46,15 +46,3 @@ def test_every_template_row_gets_one_verdict(spark, scale):
     verdicts = user_import.user_import_validation(spark, base)
     keys = [(r.source_file, r.row_idx) for r in verdicts.select("source_file", "row_idx").collect()]
     assert len(keys) == len(set(keys)) == spark.read.parquet(os.path.join(base, "import_template.parquet")).count()
-
-
-def test_broadcast_only_below_the_bound(spark):
-    from trialbridge.operators.assignments import bounded_broadcast
-    small = spark.range(10)
-    big = spark.range(50)
-
-    def hinted(df):
-        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
-
-    assert hinted(bounded_broadcast(small, max_rows=20))
-    assert not hinted(bounded_broadcast(big, max_rows=20))

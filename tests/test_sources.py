@@ -51,7 +51,7 @@ def test_csv_writer_round_trip(spark, scratch):
 def test_person_export_run(spark, small, scratch):
     rows = assignments.person_export(spark, small, out_root=scratch, security_policy="POLICY-X")
     got = rows.collect()
-    eligible = assignments.eligible_assignments(spark, small).count()
+    eligible = assignments.eligible_assignments(spark, small).where("modified_date__v is not null").count()
     assert len(got) == eligible
     assert rows.columns == list(rules.TEMPLATE_HEADERS)
     for r in got:

@@ -79,17 +79,6 @@ def test_delivery_replays_and_skips_recorded_successes(spark, small, scratch):
     assert spark.read.parquet(store).count() == len(second)
 
 
-def test_retry_rounds(spark, small):
-    out = P.create_retry_until_verified(spark, small, max_rounds=2).collect()
-    assert out
-    for r in out:
-        assert r.verified == (r.outcome == "VERIFIED")
-        if r.verified:
-            assert r.rounds == 0
-        else:
-            assert 1 <= r.rounds <= 2
-
-
 def test_retry_stops_once_target_holds_the_study(spark):
     # Made-up requests and a target that gains study B after the first round.
     requests = spark.createDataFrame([("A", "r1", "{}"), ("B", "r2", "{}"), ("C", "r3", "{}")],

@@ -17,8 +17,9 @@ NAME_LIST_SCHEMA = "struct<data: array<struct<name__v: string>>>"
 
 # A bare Python literal outside any quoted string. \G anchors each match at the
 # end of the previous one, so quoted strings are consumed whole and a word
-# inside a string is never touched.
-_BARE_WORD = r"""\G((?:'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|[^'"])*?)\b%s\b"""
+# inside a string is never touched. The possessive loops never backtrack, so a
+# cell may be of any length.
+_BARE_WORD = r"""\G((?:'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|[^'"{0}]++|{0}(?!{1}\b))*+)\b{0}{1}\b"""
 _PY_TO_JSON = (("None", "null"), ("True", "true"), ("False", "false"))
 
 JSON_READ_OPTIONS = {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true"}
@@ -30,13 +31,19 @@ def literal_to_json(c: Column) -> Column:
     JSON input passes through unchanged; the JSON reader accepts either quote style.
     """
     for word, json_word in _PY_TO_JSON:
-        c = F.regexp_replace(c, _BARE_WORD % word, "$1" + json_word)
+        c = F.regexp_replace(c, _BARE_WORD.format(word[0], word[1:]), "$1" + json_word)
     return F.regexp_replace(c, r"\\x([0-9a-fA-F]{2})", r"\\u00$1")
 
 
 def decode_name_list(c: Column, schema: str = NAME_LIST_SCHEMA) -> Column:
-    """Decode a {'data': [...]} cell into a struct; ``.data`` is null when unreadable."""
-    return F.from_json(literal_to_json(c), schema, JSON_READ_OPTIONS)
+    """Decode a {'data': [...]} cell into a struct; ``.data`` is null when unreadable.
+
+    Text after the object and null entries in the list make a cell unreadable.
+    """
+    # Read as the only element of a list, because the reader ignores what follows a single object.
+    cells = F.from_json(F.concat(F.lit("["), literal_to_json(c), F.lit("]")), f"array<{schema}>", JSON_READ_OPTIONS)
+    cell = F.get(cells, 0)
+    return F.when((F.size(cells) == 1) & ~F.exists(cell["data"], lambda x: x.isNull()), cell)
 
 
 def organization_names(org_cell: Column) -> Column:

@@ -38,22 +38,9 @@ def study_role(team_role: Column, role_map: Mapping[str, str] = rules.ROLE_MAP)
     return F.coalesce(F.when(team_role.isNotNull(), F.try_element_at(F.create_map(*pairs), team_role)), F.lit(""))
 
 
-MAX_BROADCAST_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows; a larger table is joined the
-    ordinary way (shuffled, or broadcast by adaptive execution if it measures
-    small), so a code list that grows never floods the executors.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def _dim(df: DataFrame, key: str, value: str) -> DataFrame:
     """A code list (person types, team roles, countries; fixed, small lists) as a join side."""
-    return bounded_broadcast(df.select(F.col("id").alias(key), F.col("name__v").alias(value)))
+    return df.select(F.col("id").alias(key), F.col("name__v").alias(value))
 
 
 NULL_KEY_SPREAD = 1024
@@ -63,15 +50,13 @@ def left_lookup(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """``df`` left-joined to ``dim`` on ``key``, with rows lacking a key spread out.
 
     Rows with a null key cannot match, but hashed on the key alone they would
-    all land in one shuffle partition. The join key gets a second part: 0 for
-    real keys and a hash-derived spread value for null keys, so those rows
-    scatter over partitions and still match nothing; the input is read once.
+    all land in one shuffle partition. They get a made-up key instead, one of
+    many, that no real key equals.
     """
-    spread = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*df.columns), F.lit(NULL_KEY_SPREAD)) + 1)
-    left = df.withColumn("_spread", F.coalesce(spread, F.lit(0).cast("long")))
-    right = dim.withColumn("_spread", F.lit(0).cast("long"))
-    return left.join(right, [key, "_spread"], "left").drop("_spread").select(
-        *df.columns, *[c for c in dim.columns if c != key])
+    spread = F.concat(F.lit("none-"), F.pmod(F.xxhash64(*df.columns), F.lit(NULL_KEY_SPREAD)))
+    left = df.withColumn("_key", F.coalesce(F.col(key).cast("string"), spread))
+    right = dim.withColumn("_key", F.col(key).cast("string")).drop(key)
+    return left.join(right, "_key", "left").select(*df.columns, *[c for c in dim.columns if c != key])
 
 
 def assignment_lookups(persons: DataFrame, person_type: DataFrame, team_role: DataFrame, study_country: DataFrame,
@@ -192,11 +177,13 @@ def approx_landing_lag_quantiles(persons: DataFrame, session_tz: str, accuracy:
                     F.col("q")[2].alias("p99")))
 
 
-def approx_distinct_staff_per_study(persons: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per study: exact row count and a HyperLogLog++ estimate of distinct people."""
+def approx_distinct_staff_per_study(persons: DataFrame, log_size: int = 14) -> DataFrame:
+    """Per study: exact row count and an estimate of distinct people from a sketch
+    that counts small studies exactly and has a standard error of 0.8 % beyond."""
     return (persons.groupBy("study_id")
             .agg(F.count("*").alias("rows"),
-                 F.approx_count_distinct(email_key("email__clin"), rsd).cast("double").alias("people_estimate")))
+                 F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(email_key("email__clin"), log_size)), F.lit(0))
+                 .cast("double").alias("people_estimate")))
 
 
 def top_emails(persons: DataFrame, k: int = 20) -> DataFrame:

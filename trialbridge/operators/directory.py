@@ -53,6 +53,12 @@ def directory_entries(user_account: DataFrame) -> DataFrame:
                                "status__v", "snapshot_at", F.lit(1).cast("bigint").alias("accounts"))
 
 
+def latest_account_snapshots(entries: DataFrame) -> DataFrame:
+    """Per account id: its entry in the latest snapshot."""
+    row = F.struct(*entries.columns)
+    return entries.groupBy("id").agg(F.max_by(row, F.struct("snapshot_at", row)).alias("r")).select("r.*")
+
+
 def pick_current_account(entries: DataFrame) -> DataFrame:
     """Per (system, user key): the entry of the latest snapshot, then largest id;
     ``accounts`` adds up the entries folded in."""
@@ -120,8 +126,7 @@ def identity_edges(user_account: DataFrame) -> DataFrame:
     return user_account.select(email_key("user_name__v").alias("a"), email_key("user_email__v").alias("b"))
 
 
-def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
-                         max_iterations: int = 100) -> DataFrame:
+def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     Each round is two joins and a grouped min: every node takes the smallest
@@ -135,7 +140,7 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     und = (edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
            .where(F.col("a") != F.col("b")).distinct().checkpoint())
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_iterations):
+    while True:
         proposals = (und.join(labels.withColumnRenamed("node", "a"), "a")
                      .select(F.col("b").alias("node"), "label"))
         hop = labels.unionByName(proposals).groupBy("node").agg(F.min("label").alias("label"))

@@ -161,14 +161,12 @@ def person_export(spark: SparkSession, base: str, cursor: str | None = None, out
     """
     out_root = out_root or work_dir(spark, "person_export")
     cursor_path = os.path.join(out_root, "_cursor")
-    start = cursor or files.current_cursor(spark, cursor_path, "person_export", None)
-    start_text = start if isinstance(start, str) or start is None else start.isoformat()
-    persons = _persons(spark, base)
-    if start is not None:
-        persons = persons.where(F.col("modified_date__v") > cursor_literal(start))
+    start = cursor or files.current_cursor(spark, cursor_path, "person_export", rules.DEFAULT_CURSOR)
+    start_text = start if isinstance(start, str) else start.isoformat()
+    persons = _persons(spark, base).where(F.col("modified_date__v") > cursor_literal(start))
     eligible = A.eligible_assignments(_lookups(spark, base, persons)).cache()
     mark = eligible.agg(F.max("modified_date__v").alias("m"), F.count("*").alias("n")).first()
-    run_dir = os.path.join(out_root, "runs", f"from={(start_text or rules.DEFAULT_CURSOR).replace(':', '')}")
+    run_dir = os.path.join(out_root, "runs", f"from={start_text.replace(':', '')}")
     rows = template_rows(eligible, security_policy)
     if mark["n"] > 0:
         files.write_csv(rows, run_dir)

@@ -159,39 +159,6 @@ def retry_until_verified(spark: SparkSession, requests: DataFrame, send: deliver
                         .alias("outcome"))
 
 
-def create_retry_until_verified(spark: SparkSession, base: str, max_rounds: int = 3) -> DataFrame:
-    """Retry rounds over the logged creation runs, replaying for each round the
-    study's next logged attempt as the target's answer, verified against the
-    target snapshot. One row per distinct requested study name."""
-    log = _log(spark, base)
-    ready = ready_requests(log)
-    first = (ready.groupBy("study_master_name")
-             .agg(F.min_by(F.struct("request_id", "body", "run_id", "row_idx"), F.struct("run_id", "row_idx"))
-                  .alias("r"))
-             .select("study_master_name", "r.*"))
-    logged = (ready.select("study_master_name", "run_id", "row_idx")
-              .join(log.select("run_id", "row_idx", "http_status", "response_body", "transport_error", "sent_at"),
-                    ["run_id", "row_idx"]))
-    # Only the first max_rounds logged attempts of a study can be replayed.
-    attempts = first_k_per_group(logged, ["study_master_name"], ["run_id", "row_idx"], max_rounds, "attempts")
-    requests = first.join(attempts, "study_master_name", "left")
-
-    def replay_attempt(batch: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        for rid, rnd, atts in zip(batch["request_id"], batch["round"], batch["attempts"]):
-            a = atts[rnd - 1] if atts is not None and len(atts) >= rnd else None
-            rows.append({"request_id": rid,
-                         "http_status": None if a is None else a["http_status"],
-                         "response_body": None if a is None else a["response_body"],
-                         "transport_error": "no logged attempt" if a is None else a["transport_error"],
-                         "sent_at": None if a is None else a["sent_at"]})
-        return pd.DataFrame(rows, columns=["request_id", "http_status", "response_body", "transport_error",
-                                           "sent_at"]).astype({"http_status": "Int32"})
-
-    target = _target(spark, base)
-    return retry_until_verified(spark, requests, replay_attempt, lambda: C.target_names(target), max_rounds)
-
-
 # Reference SQL (DuckDB).
 _CLEAN_LOG = (f"log AS (SELECT *, {sql.clean('name__v')} AS name, {sql.clean('external_id__v')} AS ext, "
               f"{sql.clean('global_id__sys')} AS gid FROM create_run_log)")
@@ -251,15 +218,15 @@ def create_studies(spark: SparkSession, run_input: DataFrame, send: delivery.Sen
     """The whole creation flow for one input table of (run_id, row_idx, name__v,
     external_id__v, global_id__sys).
 
-    Screens the rows (MISSING_REQUIRED rows go to the ledger at once), delivers
+    Screens the rows, delivers
     the READY requests from the executors with ``send`` (responses stored under
     ``out_root/responses``, successes never resent), then reconciles every row
     against ``target_snapshot()`` (a DataFrame of the target's studies, read
-    after delivery) and appends the failures to ``out_root/ledger``.
+    after delivery) and appends the failures to ``out_root/ledger``. Rows that a
+    session expiry cut off are no failures, whether or not they lack a value.
     """
     ledger = os.path.join(out_root, "ledger")
     requests = C.study_create_requests(run_input, organization)
-    files.append_ledger(requests.where(F.col("status") == rules.MISSING_REQUIRED), ledger)
     ready = (requests.where(F.col("status") == rules.READY)
              .withColumn("request_id", delivery.request_id("run_id", "row_idx", "body")))
     responses = delivery.deliver_once(spark, ready, send, os.path.join(out_root, "responses"), partitions)
@@ -270,5 +237,5 @@ def create_studies(spark: SparkSession, run_input: DataFrame, send: delivery.Sen
               .join(ready.select("run_id", "row_idx", "request_id"), ["run_id", "row_idx"], "left")
               .join(latest, "request_id", "left").drop("request_id"))
     outcomes = C.reconcile(logged, target_snapshot()).drop("sent_at").checkpoint()
-    files.append_ledger(C.ledger_rows(outcomes.where(F.col("outcome") != rules.MISSING_REQUIRED)), ledger)
+    files.append_ledger(C.ledger_rows(outcomes), ledger)
     return outcomes

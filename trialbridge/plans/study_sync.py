@@ -72,9 +72,12 @@ def sync_run(spark: SparkSession, pages: DataFrame, out_root: str, cursor: str |
     return rows
 
 
-def study_sync(spark: SparkSession, base: str, cursor: str = rules.DEFAULT_CURSOR,
+def study_sync(spark: SparkSession, base: str, cursor: str | None = None,
                out_root: str | None = None) -> DataFrame:
-    """Eligible studies changed after ``cursor`` from complete extracts, labelled by partner."""
+    """Eligible studies changed after ``cursor`` from complete extracts, labelled by partner.
+
+    Without ``cursor`` the run goes on from the one stored in ``out_root``.
+    """
     out_root = out_root or work_dir(spark, "study_sync")
     return sync_run(spark, tables.pages(spark, base), out_root, cursor)
 

@@ -58,13 +58,13 @@ def directory_overlap(spark: SparkSession, base: str) -> DataFrame:
 
 
 def user_directory_merge(spark: SparkSession, base: str, table_path: str | None = None) -> DataFrame:
-    """Merge directory rows into the persistent current-account table keyed by
-    (system, user key); an account row already merged (by its id) is not
-    counted again, so merging the same snapshot twice changes nothing."""
+    """Merge directory rows into a persistent table of accounts, the latest
+    snapshot of each counting, and return the current account per system and
+    user key. Merging the same snapshot twice changes nothing."""
     table_path = table_path or work_dir(spark, "user_directory")
     merged = merge.merge(spark, table_path, directory.directory_entries(tables.read(spark, base, "user_account")),
-                         directory.pick_current_account, batch_col="id")
-    return merged.drop("snapshot_at")
+                         directory.latest_account_snapshots)
+    return directory.pick_current_account(merged).drop("snapshot_at")
 
 
 def near_duplicate_user_keys(spark: SparkSession, base: str) -> DataFrame:
@@ -353,12 +353,13 @@ def import_users(spark: SparkSession, base: str, send, out_root: str, batch_size
     rows, withheld = payloads.release_gate(tables.template(spark, base), verdicts)
     withheld.write.mode("overwrite").parquet(os.path.join(out_root, "withheld"))
     batches = payloads.user_import_batches(rows, batch_size)
-    requests = batches.select(delivery.request_id("source_file", "batch_no").alias("request_id"), "source_file",
+    requests = batches.select(delivery.request_id("source_file", "batch_no", "payload").alias("request_id"), "source_file",
                               "batch_no", "row_count", F.col("payload").alias("body"))
     responses = delivery.deliver_once(spark, requests, send, os.path.join(out_root, "responses"), partitions)
     return requests.drop("body").join(responses, "request_id")
 
 WITHHELD_TEMPLATE_FILES_SQL = (f"WITH {_SITE_SETS_SQL}, {_VERDICTS_SQL.replace('{user}', 'user_name')} "
-                               "SELECT source_file, count(*) AS rows, count(error_code) AS rejected_rows, "
-                               "'rows rejected by validation' AS reason FROM verdicts GROUP BY source_file "
+                               "SELECT source_file, sum(n)::bigint AS rows, sum(n) FILTER (error_code IS NOT NULL)::bigint AS rejected_rows, "
+                               "string_agg(error_code || ': ' || n, ', ' ORDER BY error_code) AS reason FROM "
+                               "(SELECT source_file, error_code, count(*) AS n FROM verdicts GROUP BY ALL) GROUP BY source_file "
                                "HAVING count(error_code) > 0")

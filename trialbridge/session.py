@@ -53,6 +53,17 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().removeprefix("file:")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet folder exists and holds data, on any file system that Spark reads."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return False
+        raise
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")

@@ -10,7 +10,6 @@ whose success is already recorded.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -20,6 +19,7 @@ from pyspark.sql import types as T
 
 from trialbridge import rules
 from trialbridge.functions.responses import response_result
+from trialbridge.session import exists
 
 RESPONSE_SCHEMA = T.StructType([
     T.StructField("request_id", T.StringType()),
@@ -63,7 +63,7 @@ def deliver_once(spark: SparkSession, requests: DataFrame, send: Sender, store:
     """Deliver the requests that have no recorded success in ``store`` and append
     their responses there; returns every stored response of these requests."""
     pending = requests
-    if os.path.exists(store.removeprefix("file:")):
+    if exists(spark, store):
         done = spark.read.schema(RESPONSE_SCHEMA).parquet(store)
         ok = done.where(response_result(F.col("http_status"), F.col("response_body"), F.col("transport_error"))
                         == rules.SUCCESS).select("request_id")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trialbridge.session import exists
+
 # Writes text exactly: no trimming, '' for empty strings and for null, quotes
 # doubled inside quoted cells, cells quoted only when they need it.
 CSV_WRITE_OPTIONS = {
@@ -50,7 +50,7 @@ def append_ledger(rows: DataFrame, ledger_path: str) -> None:
 
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
     """The failure ledger (empty when nothing was appended yet)."""
-    if not os.path.exists(ledger_path.removeprefix("file:")):
+    if not exists(spark, ledger_path):
         return spark.createDataFrame([], LEDGER_SCHEMA)
     return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
 
@@ -69,7 +69,7 @@ def append_cursor(spark: SparkSession, cursor_path: str, flow: str, run_key: int
 
 def current_cursor(spark: SparkSession, cursor_path: str, flow: str, default):
     """The largest cursor stored for ``flow``, or ``default`` when it has none."""
-    if not os.path.exists(cursor_path.removeprefix("file:")):
+    if not exists(spark, cursor_path):
         return default
     row = (spark.read.schema(CURSOR_SCHEMA).parquet(cursor_path).where(F.col("flow") == flow)
            .agg(F.max("cursor").alias("c")).first())

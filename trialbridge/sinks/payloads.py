@@ -19,17 +19,20 @@ def release_gate(template: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, D
 
     Two passes by construction: every verdict of a file is counted before any of
     its rows passes the semi-join. Returns (released template rows, withheld files
-    with their rejected-row counts).
+    with their rejected-row counts and the number of rows per failed check).
     """
     shared_dir(verdicts.sparkSession)
     # One small row per file, materialised once: both outputs and the later
     # payload jobs read it instead of validating every row again.
-    per_file = (verdicts.groupBy("source_file")
-                .agg(F.count_if(F.col("error_code").isNotNull()).alias("rejected_rows"),
-                     F.count("*").alias("rows"))
+    failed = F.when(F.col("error_code").isNotNull(), F.struct("error_code", "n"))
+    per_file = (verdicts.groupBy("source_file", "error_code").agg(F.count("*").alias("n"))
+                .groupBy("source_file")
+                .agg(F.coalesce(F.sum(failed["n"]), F.lit(0)).alias("rejected_rows"), F.sum("n").alias("rows"),
+                     F.array_join(F.transform(F.array_sort(F.collect_list(failed)),
+                                              lambda e: F.concat_ws(": ", e["error_code"], e["n"])), ", ").alias("reason"))
                 .checkpoint())
     released_files = per_file.where(F.col("rejected_rows") == 0).select("source_file")
-    withheld = per_file.where(F.col("rejected_rows") > 0).withColumn("reason", F.lit("rows rejected by validation"))
+    withheld = per_file.where(F.col("rejected_rows") > 0)
     return template.join(released_files, "source_file", "left_semi"), withheld
 
 

@@ -40,17 +40,6 @@ def checkpoint_dir(out_root: str) -> str:
     return os.path.join(out_root, "_checkpoint")
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet folder written by these jobs exists (and holds data)."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return False
-        raise
-
-
 STAGING_BUCKETS = 256
 
 

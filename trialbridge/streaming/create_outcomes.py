@@ -19,16 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialbridge.operators import creation
-from trialbridge.session import shared_dir
-from trialbridge.streaming.common import (
-    buckets_of,
-    checkpoint_dir,
-    exists,
-    read_stream,
-    run_until_caught_up,
-    stage,
-    staged,
-)
+from trialbridge.session import exists, shared_dir
+from trialbridge.streaming.common import buckets_of, checkpoint_dir, read_stream, run_until_caught_up, stage, staged
 
 OUTCOME_COLUMNS = ["run_id", "row_idx", "study_master_name", "external_id", "outcome", "error", "reason"]
 HALT_SCHEMA = "run_id long, halt_row_idx long, batch_id long"
@@ -70,9 +62,6 @@ def _process_batch(spark: SparkSession, out_root: str, schema, cdms_study: DataF
                 .join(rows.select("run_id", "row_idx", "batch_id"), ["run_id", "row_idx"])
                 .dropDuplicates(["run_id", "row_idx", "batch_id"]).checkpoint())
     _write(outcomes.select(*OUTCOME_COLUMNS, "batch_id"), os.path.join(out_root, "outcomes"))
-    _write(outcomes.where(F.col("reason").isNotNull())
-           .select("run_id", "row_idx", "batch_id", "study_master_name", "external_id", "reason"),
-           os.path.join(out_root, "ledger"))
     batch.unpersist()
 
 
@@ -98,8 +87,8 @@ def result(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def ledger(spark: SparkSession, out_root: str) -> DataFrame:
-    """The failure ledger the stream maintains: one entry per failed row."""
-    return (spark.read.parquet(os.path.join(out_root, "ledger")).dropDuplicates(["run_id", "row_idx"])
+    """The failure ledger: one entry per row whose outcome, as it stands now, is a failure."""
+    return (result(spark, out_root).where(F.col("reason").isNotNull())
             .select("study_master_name", "external_id", "reason"))
 
 

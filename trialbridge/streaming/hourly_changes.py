@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialbridge import rules
-from trialbridge.streaming.common import checkpoint_dir, exists, read_stream, run_until_caught_up
+from trialbridge.session import exists
+from trialbridge.streaming.common import checkpoint_dir, read_stream, run_until_caught_up
 
 PARTIAL_SCHEMA = "window_start timestamp, id long, changes long, late long"
 

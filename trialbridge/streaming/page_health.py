@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trialbridge.sources import pages as page_source
-from trialbridge.streaming.common import checkpoint_dir, exists, read_stream, run_until_caught_up
+from trialbridge.session import exists
+from trialbridge.streaming.common import checkpoint_dir, read_stream, run_until_caught_up
 
 OUTPUT_SCHEMA = ("extract_id long, page_count int, record_count long, first_bad_page int, complete boolean, "
                  "version long")

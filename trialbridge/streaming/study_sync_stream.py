@@ -21,18 +21,10 @@ from pyspark.sql import types as T
 
 from trialbridge import rules
 from trialbridge.operators.incremental import study_sync_rows
-from trialbridge.session import shared_dir
+from trialbridge.session import exists, shared_dir
 from trialbridge.sinks import files
 from trialbridge.sources import pages as page_source
-from trialbridge.streaming.common import (
-    buckets_of,
-    checkpoint_dir,
-    exists,
-    read_stream,
-    run_until_caught_up,
-    stage,
-    staged,
-)
+from trialbridge.streaming.common import buckets_of, checkpoint_dir, read_stream, run_until_caught_up, stage, staged
 
 _EMITTED_SCHEMA = T.StructType([T.StructField("extract_id", T.LongType()), T.StructField("batch_id", T.LongType())])
 
@@ -57,7 +49,9 @@ def _process_batch(spark: SparkSession, out_root: str, cursor: str, batch: DataF
     complete = page_source.summarize_extracts(summaries).where("complete").select("extract_id")
     emitted_path = os.path.join(out_root, "emitted")
     if exists(spark, emitted_path):
-        complete = complete.join(spark.read.schema(_EMITTED_SCHEMA).parquet(emitted_path), "extract_id", "left_anti")
+        # A replay of this batch redoes its own extracts: it may have died before the cursor was stored.
+        others = spark.read.schema(_EMITTED_SCHEMA).parquet(emitted_path).where(F.col("batch_id") != batch_id)
+        complete = complete.join(others, "extract_id", "left_anti")
     # Materialised before the emitted log changes: a lazy plan would be
     # re-evaluated against the updated log and come out empty.
     complete = complete.checkpoint()

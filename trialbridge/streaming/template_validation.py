@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from trialbridge.operators import directory, sites, validation
-from trialbridge.session import shared_dir
-from trialbridge.streaming.common import checkpoint_dir, exists, read_stream, run_until_caught_up
+from trialbridge.session import exists, shared_dir
+from trialbridge.streaming.common import checkpoint_dir, read_stream, run_until_caught_up
 
 
 def start(spark: SparkSession, template_path: str, cdms_study: DataFrame, user_account: DataFrame, out_root: str,

@@ -63,11 +63,11 @@ def test_create_outcome_stream(spark, scale, scratch):
     base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     src = _split(spark, base, "create_run_log", scratch)
     root = os.path.join(scratch, "co")
-    got = create_outcomes.run(spark, src, spark.read.parquet(os.path.join(base, "cdms_study.parquet")), root,
-                              max_files_per_trigger=1)
+    cdms = os.path.join(base, "cdms_study.parquet")
+    got = create_outcomes.run(spark, src, cdms, root, max_files_per_trigger=1)
     assert_same(got, base, study_create.STUDY_CREATE_RECONCILE_SQL)
     want_ledger = sum(1 for r in got.collect() if r.reason is not None)
-    assert create_outcomes.ledger(spark, root).count() == want_ledger
+    assert create_outcomes.ledger(spark, root, spark.read.parquet(cdms)).count() == want_ledger
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -90,7 +90,7 @@ def test_create_outcome_stream_rows_in_reverse_order(spark, small, scratch):
     # Re-land the log in four files, highest row positions first.
     for i, part in enumerate([log.where(f"row_idx % 4 = {3 - k}") for k in range(4)]):
         part.write.mode("append").parquet(src) if i else part.write.parquet(src)
-    got = create_outcomes.run(spark, src, spark.read.parquet(os.path.join(small, "cdms_study.parquet")),
+    got = create_outcomes.run(spark, src, os.path.join(small, "cdms_study.parquet"),
                               os.path.join(scratch, "co"), max_files_per_trigger=1)
     assert_same(got, small, study_create.STUDY_CREATE_RECONCILE_SQL)
 
@@ -112,7 +112,7 @@ def test_restarts_replay_without_duplicates(spark, small, scratch):
         ("import_template", lambda src, root: template_validation.run(spark, src, cdms, users, root, 1),
          user_import.USER_IMPORT_VALIDATION_SQL),
         ("study_page", lambda src, root: page_health.run(spark, src, root, 1), studies.EXTRACT_COMPLETENESS_SQL),
-        ("create_run_log", lambda src, root: create_outcomes.run(spark, src, cdms, root, 1),
+        ("create_run_log", lambda src, root: create_outcomes.run(spark, src, os.path.join(small, "cdms_study.parquet"), root, 1),
          study_create.STUDY_CREATE_RECONCILE_SQL),
         ("study_person", lambda src, root: hourly_changes.run(spark, src, root, max_files_per_trigger=1),
          streams.ASSIGNMENT_CHANGES_HOURLY_SQL),

@@ -69,16 +69,11 @@ def target_names(cdms_study: DataFrame) -> DataFrame:
     return cdms_study.select(clean("name__v").alias("name")).distinct()
 
 
-def reconcile(run_log: DataFrame, cdms_study: DataFrame, halts: DataFrame | None = None) -> DataFrame:
-    """Final outcome of every input row, with its error and failure-ledger reason.
-
-    ``halts`` (run_id, halt_row_idx) defaults to the halt rows found in
-    ``run_log`` itself; an incremental caller passes the halts known so far.
-    """
+def reconcile(run_log: DataFrame, cdms_study: DataFrame) -> DataFrame:
+    """Final outcome of every input row, with its error and failure-ledger reason."""
     rows = cleaned_inputs(run_log)
-    halts = halt_rows(rows) if halts is None else halts
     found = target_names(cdms_study).withColumn("_found", F.lit(True))
-    joined = (rows.join(halts, "run_id", "left")
+    joined = (rows.join(halt_rows(rows), "run_id", "left")
               .join(found, "name", "left"))
     halted = F.col("halt_row_idx").isNotNull() & (F.col("row_idx") >= F.col("halt_row_idx"))
     ok = (F.col("http_status") == 200) & F.col("transport_error").isNull()

@@ -35,7 +35,7 @@ def template_validation_stream(spark: SparkSession, base: str) -> DataFrame:
 
 def create_outcome_stream(spark: SparkSession, base: str) -> DataFrame:
     """Creation-run outcomes reconciled as responses are logged."""
-    return create_outcomes.run(spark, tables.path_of(base, "create_run_log"), tables.read(spark, base, "cdms_study"),
+    return create_outcomes.run(spark, tables.path_of(base, "create_run_log"), tables.path_of(base, "cdms_study"),
                                work_dir(spark, "create_outcomes"))
 
 

@@ -1,14 +1,10 @@
 """Creation outcomes reconciled as the run log lands.
 
-A row's outcome depends on its whole run: an expired session at an earlier
-row halts it, whatever order the rows land in. The stream keeps a small
-table of halt points (one entry per run and batch that saw an expiry).
-Each micro-batch is staged, bucketed by run; its new rows are judged against
-the halt known so far, and only when a batch moves a run's halt earlier are
-that run's earlier rows judged again. Outcomes and ledger entries are written
-per (run, batch) with dynamic partition overwrite, so a replayed batch
-rewrites its own partitions and each row ends with exactly one outcome and at
-most one ledger entry, also after a restart.
+A row's outcome depends on its whole run (an expired session at an earlier row
+halts it, whatever order the rows land in) and on the target as it is in the
+end. The stream therefore only gathers the log, one folder per micro-batch that
+a replay overwrites; the outcomes are judged over all that has landed. Each row
+has exactly one outcome and at most one ledger entry, also after a restart.
 """
 
 from __future__ import annotations
@@ -16,84 +12,44 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trialbridge.operators import creation
 from trialbridge.session import exists, shared_dir
-from trialbridge.streaming.common import buckets_of, checkpoint_dir, read_stream, run_until_caught_up, stage, staged
+from trialbridge.streaming.common import checkpoint_dir, read_stream, run_until_caught_up
 
 OUTCOME_COLUMNS = ["run_id", "row_idx", "study_master_name", "external_id", "outcome", "error", "reason"]
-HALT_SCHEMA = "run_id long, halt_row_idx long, batch_id long"
-
-
-def _write(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id", "batch_id").parquet(path))
-
-
-def _process_batch(spark: SparkSession, out_root: str, schema, cdms_study: DataFrame, batch: DataFrame,
-                   batch_id: int) -> None:
-    batch = batch.persist()
-    staging = os.path.join(out_root, "staging")
-    buckets = buckets_of(batch, "run_id")
-    stage(batch, staging, "run_id", batch_id)
-    halts_path = os.path.join(out_root, "halts")
-    earlier = (spark.read.schema(HALT_SCHEMA).parquet(halts_path).where(F.col("batch_id") < batch_id)
-               if exists(spark, halts_path) else spark.createDataFrame([], HALT_SCHEMA))
-    old = earlier.groupBy("run_id").agg(F.min("halt_row_idx").alias("old_halt"))
-    found = creation.halt_rows(creation.cleaned_inputs(batch)).where(F.col("halt_row_idx").isNotNull())
-    (found.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .parquet(os.path.join(halts_path, f"batch_id={batch_id}")))
-    touched = (batch.select("run_id").distinct().join(old, "run_id", "left")
-               .join(found.withColumnRenamed("halt_row_idx", "new_halt"), "run_id", "left")
-               .withColumn("halt_row_idx", F.least("old_halt", "new_halt"))
-               .withColumn("moved", F.col("new_halt").isNotNull()
-                           & (F.col("old_halt").isNull() | (F.col("new_halt") < F.col("old_halt"))))
-               .checkpoint())
-    halts = touched.select("run_id", "halt_row_idx")
-    # Runs whose halt moved earlier: every staged row of the run is judged again.
-    moved = touched.where("moved").select("run_id")
-    rows = (staged(spark, staging, buckets, [*schema.fieldNames(), "batch_id"])
-            .join(moved, "run_id", "left_semi")
-            .unionByName(batch.join(touched.where(~F.col("moved")).select("run_id"), "run_id", "left_semi")
-                         .withColumn("batch_id", F.lit(batch_id).cast("long"))))
-    rows = rows.dropDuplicates(["run_id", "row_idx", "batch_id"])
-    outcomes = (creation.reconcile(rows, cdms_study, halts)
-                .join(rows.select("run_id", "row_idx", "batch_id"), ["run_id", "row_idx"])
-                .dropDuplicates(["run_id", "row_idx", "batch_id"]).checkpoint())
-    _write(outcomes.select(*OUTCOME_COLUMNS, "batch_id"), os.path.join(out_root, "outcomes"))
-    batch.unpersist()
-
-
-def start(spark: SparkSession, log_path: str, cdms_study: DataFrame, out_root: str,
-          max_files_per_trigger: int | None = None):
-    """Start the stream over the run log; it processes what has landed, then stops."""
+LOG_COLUMNS = ["run_id", "row_idx", *creation.REQUIRED_COLUMNS, "http_status", "response_body", "transport_error", "sent_at"]
+
+
+def start(spark: SparkSession, log_path: str, out_root: str, max_files_per_trigger: int | None = None):
+    """Start the stream over the run log; it gathers what has landed, then stops."""
     shared_dir(spark)
-    schema = spark.read.parquet(log_path).schema
-    stream = read_stream(spark, log_path, schema, max_files_per_trigger)
-    return (stream.writeStream
-            .foreachBatch(lambda df, bid: _process_batch(spark, out_root, schema, cdms_study, df, bid))
-            .option("checkpointLocation", checkpoint_dir(out_root)).trigger(availableNow=True).start())
+    log = read_stream(spark, log_path, spark.read.parquet(log_path).schema, max_files_per_trigger)
+
+    def gather(batch: DataFrame, batch_id: int) -> None:
+        batch.select(*LOG_COLUMNS).write.mode("overwrite").parquet(os.path.join(out_root, "log", f"batch_id={batch_id}"))
+
+    return (log.writeStream.foreachBatch(gather).option("checkpointLocation", checkpoint_dir(out_root))
+            .trigger(availableNow=True).start())
 
 
-def result(spark: SparkSession, out_root: str) -> DataFrame:
-    """One outcome per (run_id, row_idx); a row landed twice counts once."""
-    path = os.path.join(out_root, "outcomes")
+def result(spark: SparkSession, out_root: str, cdms_study: DataFrame) -> DataFrame:
+    """One outcome per (run_id, row_idx) judged against ``cdms_study``; a row landed twice counts once."""
+    path = os.path.join(out_root, "log")
     if not exists(spark, path):
         return spark.createDataFrame([], "run_id bigint, row_idx bigint, study_master_name string, external_id string, "
                                          "outcome string, error string, reason string")
-    return (spark.read.parquet(path).withColumn("run_id", F.col("run_id").cast("long"))
-            .dropDuplicates(["run_id", "row_idx"]).select(*OUTCOME_COLUMNS))
+    log = spark.read.parquet(path).dropDuplicates(["run_id", "row_idx"])
+    return creation.reconcile(log, cdms_study).select(*OUTCOME_COLUMNS)
 
 
-def ledger(spark: SparkSession, out_root: str) -> DataFrame:
+def ledger(spark: SparkSession, out_root: str, cdms_study: DataFrame) -> DataFrame:
     """The failure ledger: one entry per row whose outcome, as it stands now, is a failure."""
-    return (result(spark, out_root).where(F.col("reason").isNotNull())
-            .select("study_master_name", "external_id", "reason"))
+    return creation.ledger_rows(result(spark, out_root, cdms_study))
 
 
-def run(spark: SparkSession, log_path: str, cdms_study: DataFrame, out_root: str,
+def run(spark: SparkSession, log_path: str, cdms_path: str, out_root: str,
         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the stream until it has caught up, then return the outcomes."""
-    run_until_caught_up(start(spark, log_path, cdms_study, out_root, max_files_per_trigger))
-    return result(spark, out_root)
+    """Run the stream until it has caught up, then judge the outcomes against the target as it is by then."""
+    run_until_caught_up(start(spark, log_path, out_root, max_files_per_trigger))
+    return result(spark, out_root, spark.read.parquet(cdms_path))

@@ -44,6 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out-root", help="folder where an incremental job keeps its runs and its cursor; "
                                            "the next run goes on from there")
     parser.add_argument("--cursor", help="change time after which an incremental job starts, instead of the stored one")
+    parser.add_argument("--template", help="template CSV file or folder for csv_template_validation")
     args = parser.parse_args(argv)
     available = jobs()
     if args.job == "list":
@@ -53,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in available or not args.tables_dir or not args.out_dir:
         parser.error(f"unknown job or missing folders; run 'list' ({len(available)} jobs)")
-    given = {k: v for k, v in (("out_root", args.out_root), ("cursor", args.cursor)) if v}
+    given = {k: v for k, v in (("out_root", args.out_root), ("cursor", args.cursor), ("template", args.template)) if v}
     if unknown := given.keys() - inspect.signature(available[args.job]).parameters.keys():
         parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
     spark = build_session(args.master)

@@ -19,6 +19,7 @@ from trialbridge.sinks import delivery, payloads
 from trialbridge.session import shared_dir, work_dir
 from trialbridge.sinks import files, merge
 from trialbridge.sources import tables
+from trialbridge.sources.csv import read_csv_strings, template_from_csv
 
 
 def _lookups(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -114,6 +115,24 @@ def user_import_validation(spark: SparkSession, base: str, user_col: str = "user
     return verdicts
 
 
+def csv_template_validation(spark: SparkSession, base: str, template: str | None = None) -> DataFrame:
+    """A verdict for every row of user-import CSV files, checked against CSV lookup files.
+
+    The folder ``base`` holds the lookups ``cdms_study_site_list.csv`` (study
+    name and site-list cell), ``cdms_user_list.csv`` and ``ctms_user_list.csv``,
+    and, unless ``template`` names another file or folder, ``import_template.csv``.
+    """
+    def lookup(name: str) -> DataFrame:
+        return read_csv_strings(spark, os.path.join(base, name))
+
+    rows = template_from_csv(read_csv_strings(spark, template or os.path.join(base, "import_template.csv")))
+    studies = lookup("cdms_study_site_list.csv").withColumnRenamed("source_file", "snapshot_id")
+    users = [lookup(f"{system.lower()}_user_list.csv").select(F.lit(system).alias("system"), "user_name__v")
+             for system in ("CDMS", "CTMS")]
+    return validation.validate_first_error(rows, sites.study_site_sets(studies),
+                                           directory.distinct_user_keys(users[0].unionByName(users[1])))
+
+
 def rejected_template_rows(spark: SparkSession, base: str) -> DataFrame:
     """The rejected template rows and why: the validator's error report."""
     return validation.rejected_rows(_verdicts(spark, base))

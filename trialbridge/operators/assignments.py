@@ -59,6 +59,13 @@ def left_lookup(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     return left.join(right, "_key", "left").select(*df.columns, *[c for c in dim.columns if c != key])
 
 
+def with_type_and_role(persons: DataFrame, person_type: DataFrame, team_role: DataFrame) -> DataFrame:
+    """Distinct assignment rows with person type and team role names: all that eligibility needs."""
+    return (distinct_rows(persons)
+            .join(_dim(person_type, "person_type_id", "person_type"), "person_type_id", "left")
+            .join(_dim(team_role, "team_role_id", "team_role"), "team_role_id", "left"))
+
+
 def assignment_lookups(persons: DataFrame, person_type: DataFrame, team_role: DataFrame, study_country: DataFrame,
                        study_site: DataFrame, latest_studies: DataFrame) -> DataFrame:
     """Distinct assignment rows with their links resolved to names (null when unmatched).
@@ -68,9 +75,7 @@ def assignment_lookups(persons: DataFrame, person_type: DataFrame, team_role: Da
     sites = study_site.select(F.col("id").alias("site_id"), F.col("name__v").alias("site_name"))
     study = latest_studies.select(F.col("id").alias("study_id"), F.col("name__v").alias("study_name"),
                                   F.col("status__v").alias("study_status"))
-    return (distinct_rows(persons)
-            .join(_dim(person_type, "person_type_id", "person_type"), "person_type_id", "left")
-            .join(_dim(team_role, "team_role_id", "team_role"), "team_role_id", "left")
+    return (with_type_and_role(persons, person_type, team_role)
             .join(_dim(study_country, "study_country_id", "country"), "study_country_id", "left")
             .transform(lambda d: left_lookup(d, sites, "site_id"))
             .join(study, "study_id", "left")

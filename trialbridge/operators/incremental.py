@@ -21,8 +21,8 @@ from trialbridge.session import shared_dir
 from trialbridge.sources.pages import (
     LOCATOR,
     RECORD_COLUMNS,
-    distinct_pages,
-    explode_records,
+    landed_records,
+    once,
     page_summary,
     summarize_extracts,
 )
@@ -34,22 +34,25 @@ def cursor_literal(cursor) -> F.Column:
     return F.to_timestamp(F.lit(cursor)) if isinstance(cursor, str) else F.lit(cursor).cast("timestamp")
 
 
+def changed_eligible(records: DataFrame, cursor, milestone_sets: Iterable[str] = rules.MILESTONE_SETS) -> DataFrame:
+    """Eligible records changed strictly after ``cursor``, one copy of each."""
+    return once(records.where(eligible_condition(milestone_sets) & (F.col("modified_date__v") > cursor_literal(cursor))))
+
+
 def study_sync_rows(complete_records: DataFrame, cursor=rules.DEFAULT_CURSOR,
                     milestone_sets: Iterable[str] = rules.MILESTONE_SETS,
                     keywords: Iterable[str] = rules.PARTNER_KEYWORDS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Eligible records changed strictly after ``cursor``, organisations replaced
     by a label (``keep`` names extra input columns to carry along)."""
     label = partner_label(organization_names(F.col("organization_names")), keywords, blank_when_whitespace=False)
-    return (complete_records
-            .where(eligible_condition(milestone_sets) & (F.col("modified_date__v") > cursor_literal(cursor)))
+    return (changed_eligible(complete_records, cursor, milestone_sets)
             .withColumn("organization_names", label)
             .select(*LOCATOR, *RECORD_COLUMNS, *keep))
 
 
 def extracts_with_records(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(per-extract completeness, records of every page) from one pass over the pages."""
-    unique = distinct_pages(pages)
-    return summarize_extracts(page_summary(pages)).drop("expired"), explode_records(unique)
+    """Per-extract completeness, and the records of every page with copies (see ``landed_records``)."""
+    return summarize_extracts(page_summary(pages)).drop("expired"), landed_records(pages)
 
 
 def cursor_replay(pages: DataFrame, cursor: str = rules.DEFAULT_CURSOR,
@@ -66,7 +69,7 @@ def cursor_replay(pages: DataFrame, cursor: str = rules.DEFAULT_CURSOR,
     extracts, records = extracts_with_records(pages)
     # Two narrow tables, each used twice below, written once to the shared
     # checkpoint folder instead of re-reading the pages for every use.
-    eligible = (records.where(eligible_condition(milestone_sets))
+    eligible = (once(records.where(eligible_condition(milestone_sets)))
                 .select("extract_id", "modified_date__v").checkpoint())
     per_extract = eligible.groupBy("extract_id").agg(F.max("modified_date__v").alias("_m"))
     ext = (extracts.select("extract_id", "complete").join(per_extract, "extract_id", "left")
@@ -88,7 +91,7 @@ def replay_rows(pages: DataFrame, replay: DataFrame, milestone_sets: Iterable[st
     _, records = extracts_with_records(pages)
     runs = replay.where("complete").select("extract_id", "cursor_before")
     label = partner_label(organization_names(F.col("organization_names")), keywords, blank_when_whitespace=False)
-    return (records.where(eligible_condition(milestone_sets)).join(runs, "extract_id")
+    return (once(records.where(eligible_condition(milestone_sets))).join(runs, "extract_id")
             .where(F.col("modified_date__v") > F.col("cursor_before"))
             .withColumn("organization_names", label)
             .select(*LOCATOR, *RECORD_COLUMNS))
@@ -106,7 +109,7 @@ def missed_late_records(pages: DataFrame, replay: DataFrame,
     _, records = extracts_with_records(pages)
     runs = replay.where("complete").select("extract_id", "cursor_before")
     lag = F.floor((F.unix_micros("cursor_before") - F.unix_micros("modified_date__v")) / F.lit(1_000_000))
-    return (records.where(eligible_condition(milestone_sets)).join(runs, "extract_id")
+    return (once(records.where(eligible_condition(milestone_sets))).join(runs, "extract_id")
             .where(F.col("modified_date__v").isNull() | (F.col("modified_date__v") <= F.col("cursor_before")))
             .select(*LOCATOR, "id", "modified_date__v", "cursor_before", lag.cast("bigint").alias("lag_seconds")))
 
@@ -114,12 +117,10 @@ def missed_late_records(pages: DataFrame, replay: DataFrame,
 def run_row_counts(pages: DataFrame, cursor: str = rules.DEFAULT_CURSOR) -> DataFrame:
     """Per extract: records retrieved, rows the study sync saves, completeness."""
     extracts, records = extracts_with_records(pages)
-    retrieved = records.groupBy("extract_id").agg(F.count("*").alias("retrieved"))
     complete = records.join(extracts.where("complete").select("extract_id"), "extract_id", "left_semi")
-    saved = study_sync_rows(complete, cursor).groupBy("extract_id").agg(F.count("*").alias("saved"))
-    return (extracts.select("extract_id", "complete")
-            .join(retrieved, "extract_id", "left").join(saved, "extract_id", "left")
-            .select("extract_id", F.coalesce("retrieved", F.lit(0)).cast("bigint").alias("retrieved"),
+    saved = changed_eligible(complete, cursor).groupBy("extract_id").agg(F.count("*").alias("saved"))
+    return (extracts.join(saved, "extract_id", "left")
+            .select("extract_id", F.coalesce("record_count", F.lit(0)).cast("bigint").alias("retrieved"),
                     F.coalesce("saved", F.lit(0)).cast("bigint").alias("saved"), "complete"))
 
 

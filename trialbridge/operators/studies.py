@@ -12,6 +12,13 @@ from trialbridge.functions.nested import organization_names, partner_label
 from trialbridge.sources.pages import LOCATOR, RECORD_COLUMNS
 
 
+#: Record fields that decide on eligibility or describe an eligible study.
+ELIGIBILITY_FIELDS = ("id", "name__v", "global_id__sys", "milestone_master_set__v", "status__v", "modified_date__v",
+                      "connect_to_vault_cdms__v", "state__v", "external_id__v")
+#: Record fields of a study's current name and status.
+NAME_FIELDS = ("id", "name__v", "status__v", "modified_date__v")
+
+
 def recency() -> Column:
     """Ordering of a study's records: largest change time (null lowest, as struct
     comparison orders null fields lowest), then the latest landing position."""

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from trialbridge import rules
 from trialbridge.operators import assignments as A
-from trialbridge.operators import directory, studies
+from trialbridge.operators import directory
 from trialbridge.operators.incremental import cursor_literal
 from trialbridge.plans import sqltext as sql
-from trialbridge.plans.studies import ELIGIBLE_WHERE, LATEST_SQL, RECORDS_SQL
+from trialbridge.plans.studies import ELIGIBLE_WHERE, LATEST_SQL, RECORDS_SQL, eligible_studies, latest_names
 from trialbridge.sinks import files, merge
 from trialbridge.session import shared_dir, work_dir
 from trialbridge.sources import tables
@@ -37,11 +37,13 @@ def _lookups(spark: SparkSession, base: str, persons: DataFrame | None = None) -
         _persons(spark, base) if persons is None else persons,
         tables.read(spark, base, "person_type"), tables.read(spark, base, "team_role"),
         tables.read(spark, base, "study_country"), tables.read(spark, base, "study_site"),
-        studies.latest_records(tables.records(spark, base)))
+        latest_names(spark, base))
 
 
-def _eligible(spark: SparkSession, base: str) -> DataFrame:
-    return A.eligible_assignments(_lookups(spark, base))
+def eligible_people(spark: SparkSession, base: str) -> DataFrame:
+    """Eligible assignments by their ids, without looking up any study, country or site name."""
+    return A.eligible_assignments(A.with_type_and_role(
+        _persons(spark, base), tables.read(spark, base, "person_type"), tables.read(spark, base, "team_role")))
 
 
 def assignment_lookups(spark: SparkSession, base: str) -> DataFrame:
@@ -51,7 +53,7 @@ def assignment_lookups(spark: SparkSession, base: str) -> DataFrame:
 
 def eligible_assignments(spark: SparkSession, base: str) -> DataFrame:
     """Assignments that qualify for a target-system account, with their target role."""
-    return _eligible(spark, base).select(*A.LOOKUP_COLUMNS, "study_role")
+    return A.eligible_assignments(_lookups(spark, base)).select(*A.LOOKUP_COLUMNS, "study_role")
 
 
 def map_roles(spark: SparkSession, base: str) -> DataFrame:
@@ -61,24 +63,23 @@ def map_roles(spark: SparkSession, base: str) -> DataFrame:
 
 def study_staff_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per study and target role: eligible assignments, people and sites."""
-    return A.study_staff_counts(_eligible(spark, base))
+    return A.study_staff_counts(eligible_people(spark, base))
 
 
 def studies_without_investigator(spark: SparkSession, base: str) -> DataFrame:
     """Eligible studies without an eligible principal investigator."""
-    return A.studies_without_investigator(studies.eligible_studies(tables.records(spark, base)),
-                                          _eligible(spark, base))
+    return A.studies_without_investigator(eligible_studies(spark, base), eligible_people(spark, base))
 
 
 def users_to_provision(spark: SparkSession, base: str) -> DataFrame:
     """People with eligible assignments but no target-directory account."""
     keys = directory.distinct_user_keys(tables.read(spark, base, "user_account"))
-    return A.users_to_provision(_eligible(spark, base), keys)
+    return A.users_to_provision(eligible_people(spark, base), keys)
 
 
 def site_staffing(spark: SparkSession, base: str) -> DataFrame:
     """Per site: eligible investigators, coordinators and people."""
-    return A.site_staffing(_eligible(spark, base), tables.read(spark, base, "study_site"))
+    return A.site_staffing(eligible_people(spark, base), tables.read(spark, base, "study_site"))
 
 
 def landing_lag_stats(spark: SparkSession, base: str) -> DataFrame:

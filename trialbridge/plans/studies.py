@@ -26,12 +26,12 @@ def scan_study_pages(spark: SparkSession, base: str) -> DataFrame:
 
 def extract_completeness(spark: SparkSession, base: str) -> DataFrame:
     """Strict page policy: per extract, whether every page arrived cleanly."""
-    return page_source.extract_completeness(tables.pages(spark, base))
+    return page_source.extract_completeness(tables.pages(spark, base, ("id",)))
 
 
 def scan_tolerant_extract(spark: SparkSession, base: str) -> DataFrame:
     """Tolerant page policy: records before the first failed page; nothing after a session expiry."""
-    return page_source.scan_tolerant_extract(tables.pages(spark, base))
+    return page_source.scan_tolerant_extract(tables.pages(spark, base, ("id", "name__v", "modified_date__v")))
 
 
 def latest_study_state(spark: SparkSession, base: str) -> DataFrame:
@@ -41,16 +41,16 @@ def latest_study_state(spark: SparkSession, base: str) -> DataFrame:
 
 def eligible_studies(spark: SparkSession, base: str) -> DataFrame:
     """Studies whose current state makes them candidates for creation."""
-    return studies.eligible_studies(tables.records(spark, base))
+    return studies.eligible_studies(tables.records(spark, base, studies.ELIGIBILITY_FIELDS, copies=True))
 
 
 def classify_studies(spark: SparkSession, base: str) -> DataFrame:
     """Every landed record labelled IRT, non-IRT or unknown from its embedded organisations."""
-    return studies.classify_studies(tables.records(spark, base))
+    return studies.classify_studies(tables.records(spark, base, ("id", "organization_names")))
 
 
 def _org_names(spark: SparkSession, base: str) -> DataFrame:
-    return studies.study_organization_names(tables.records(spark, base),
+    return studies.study_organization_names(tables.records(spark, base, ("id",), copies=True),
                                             tables.read(spark, base, "study_organization"),
                                             tables.read(spark, base, "organization"))
 
@@ -67,17 +67,18 @@ def partner_study_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def study_change_history(spark: SparkSession, base: str) -> DataFrame:
     """How often and over what period each study changed."""
-    return studies.study_change_history(tables.records(spark, base))
+    return studies.study_change_history(tables.records(spark, base, ("id", "name__v", "modified_date__v")))
 
 
-def _latest(spark: SparkSession, base: str) -> DataFrame:
-    return studies.latest_records(tables.records(spark, base))
+def latest_names(spark: SparkSession, base: str) -> DataFrame:
+    """Every study's current name and status."""
+    return studies.latest_records(tables.records(spark, base, studies.NAME_FIELDS, copies=True))
 
 
 def active_name_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """Names of active studies and sites in both systems, without de-duplication."""
     active = F.col("status__v") == rules.ACTIVE_STATUS
-    ctms_studies = _latest(spark, base).where(active).select(
+    ctms_studies = latest_names(spark, base).where(active).select(
         F.lit("CTMS").alias("system"), F.lit("study").alias("object"), F.col("name__v").alias("name"))
     ctms_sites = tables.read(spark, base, "study_site").where(active).select(
         F.lit("CTMS").alias("system"), F.lit("site").alias("object"), F.col("name__v").alias("name"))
@@ -88,7 +89,7 @@ def active_name_snapshot(spark: SparkSession, base: str) -> DataFrame:
 
 def active_sites_nested(spark: SparkSession, base: str) -> DataFrame:
     """Each active study with its active sites nested inside it."""
-    return sites.active_sites_nested(_latest(spark, base), tables.read(spark, base, "study_site"))
+    return sites.active_sites_nested(latest_names(spark, base), tables.read(spark, base, "study_site"))
 
 
 def study_site_listing(nested: DataFrame) -> DataFrame:
@@ -111,18 +112,18 @@ def study_site_snapshot_export(spark: SparkSession, base: str, out_dir: str | No
 
 def invert_site_studies(spark: SparkSession, base: str) -> DataFrame:
     """Study -> sites from site-first rows, merging repeated studies."""
-    return sites.invert_site_studies(_latest(spark, base), tables.read(spark, base, "study_site"))
+    return sites.invert_site_studies(latest_names(spark, base), tables.read(spark, base, "study_site"))
 
 
 def site_target_gap(spark: SparkSession, base: str) -> DataFrame:
     """For studies in both systems: sites missing on either side."""
-    return sites.site_target_gap(_latest(spark, base), tables.read(spark, base, "study_site"),
+    return sites.site_target_gap(latest_names(spark, base), tables.read(spark, base, "study_site"),
                                  sites.study_site_sets(tables.read(spark, base, "cdms_study")))
 
 
 def study_target_gap(spark: SparkSession, base: str) -> DataFrame:
     """Eligible studies the target lacks, and target studies unknown to the source."""
-    recs = tables.records(spark, base)
+    recs = tables.records(spark, base, studies.ELIGIBILITY_FIELDS, copies=True)
     return sites.study_target_gap(studies.latest_records(recs), studies.eligible_studies(recs),
                                   sites.study_site_sets(tables.read(spark, base, "cdms_study")))
 

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from trialbridge import rules
 from trialbridge.functions.text import blank_sentinels
 from trialbridge.operators import incremental as I
-from trialbridge.operators.studies import latest_records
+from trialbridge.operators.studies import ELIGIBILITY_FIELDS, latest_records
 from trialbridge.plans import sqltext as sql
-from trialbridge.plans.assignments import ELIGIBLE_SQL, LOOKUPS_SQL, DISTINCT_PERSONS_SQL, _eligible
+from trialbridge.plans.assignments import ELIGIBLE_SQL, LOOKUPS_SQL, DISTINCT_PERSONS_SQL, eligible_people
 from trialbridge.plans.studies import ELIGIBLE_WHERE, LATEST_SQL, PAGE_SUMMARY_SQL, RECORDS_SQL
 from trialbridge.session import shared_dir, work_dir
 from trialbridge.sinks import files, merge
@@ -55,7 +55,7 @@ def sync_run(spark: SparkSession, pages: DataFrame, out_root: str, cursor: str |
     elif policy == "tolerant":
         kept = (page_source.scan_tolerant_extract(pages)
                 .select(*page_source.LOCATOR, F.col("complete").alias("_complete")))
-        records = page_source.scan_study_pages(pages).join(kept, page_source.LOCATOR)
+        records = page_source.landed_records(pages).join(kept, page_source.LOCATOR)
     else:
         raise ValueError(f"unknown page policy: {policy}")
     rows = I.study_sync_rows(records, start, keep=("_complete",)).cache()
@@ -85,7 +85,7 @@ def study_sync(spark: SparkSession, base: str, cursor: str | None = None,
 def study_cursor_replay(spark: SparkSession, base: str, cursor: str = rules.DEFAULT_CURSOR) -> DataFrame:
     """The sync replayed run by run, one run per extract."""
     shared_dir(spark)
-    return I.cursor_replay(tables.pages(spark, base), cursor)
+    return I.cursor_replay(tables.pages(spark, base, ELIGIBILITY_FIELDS), cursor)
 
 
 def replay_runs(spark: SparkSession, pages: DataFrame, out_root: str, cursor: str = rules.DEFAULT_CURSOR) -> DataFrame:
@@ -114,19 +114,20 @@ def cursor_commit_log(spark: SparkSession, base: str, out_root: str | None = Non
 def missed_late_records(spark: SparkSession, base: str) -> DataFrame:
     """Eligible records that run-by-run syncs never write because they landed late."""
     shared_dir(spark)
-    pages = tables.pages(spark, base)
+    pages = tables.pages(spark, base, ELIGIBILITY_FIELDS)
     return I.missed_late_records(pages, I.cursor_replay(pages))
 
 
 def run_row_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per extract: records retrieved and rows the sync saves."""
-    return I.run_row_counts(tables.pages(spark, base))
+    return I.run_row_counts(tables.pages(spark, base, ELIGIBILITY_FIELDS))
 
 
 def high_water_mark(spark: SparkSession, base: str) -> DataFrame:
     """The cursor each incremental flow would move to."""
-    sync = I.study_sync_rows(page_source.complete_records(tables.pages(spark, base)))
-    persons = _eligible(spark, base)
+    complete = page_source.complete_records(tables.pages(spark, base, ELIGIBILITY_FIELDS))
+    sync = I.changed_eligible(complete, rules.DEFAULT_CURSOR)
+    persons = eligible_people(spark, base)
     return I.high_water_mark(sync, FLOW).unionByName(I.high_water_mark(persons, "person_export"))
 
 

@@ -7,6 +7,8 @@ run of the query, spread over pages 1..n.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,35 +59,50 @@ RECORD_COLUMNS = ["id", "name__v", "protocol_title__clin", "global_id__sys", "st
 LOCATOR = ["extract_id", "page_no", "record_no"]
 
 
-def read_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def page_schema(fields: Iterable[str] | None = None) -> T.StructType:
+    """The schema of landed pages, with only the named record fields (default: all)."""
+    if fields is None:
+        return PAGE_SCHEMA
+    record = T.StructType([f for f in STUDY_RECORD if f.name in {*fields}])
+    return T.StructType([T.StructField("data", T.ArrayType(record)) if f.name == "data" else f for f in PAGE_SCHEMA])
+
+
+def read_pages(spark: SparkSession, path: str, fmt: str = "parquet", fields: Iterable[str] | None = None) -> DataFrame:
     """Landed pages read with the declared schema (never inferred).
 
+    A job that needs few record fields names them in ``fields``; no others are read.
+
     ``fmt`` is "parquet" for landed tables or "json" for pages landed as JSON
     lines (one response per line, with the landing fields extract_id, page_no,
     http_status and fetched_at beside the response's data, errors and
     next_page); fields absent from a page read as null.
     """
-    reader = spark.read.schema(PAGE_SCHEMA)
+    reader = spark.read.schema(page_schema(fields))
     if fmt == "json":
         return reader.option("mode", "PERMISSIVE").json(path)
     return reader.parquet(path)
 
 
-def distinct_pages(pages: DataFrame) -> DataFrame:
-    """One copy of each (extract_id, page_no); re-landed copies are identical."""
-    return pages.dropDuplicates(["extract_id", "page_no"])
+def landed_records(pages: DataFrame) -> DataFrame:
+    """One row per entry of ``data``; record_no is its 0-based position.
 
-
-def explode_records(pages: DataFrame) -> DataFrame:
-    """One row per entry of ``data``; record_no is its 0-based position."""
+    Records of a page that landed twice appear twice. Filter them first, then
+    drop the copies with ``once``: that moves far fewer rows.
+    """
+    read = {f.name for f in pages.schema["data"].dataType.elementType}
     return (pages.select("extract_id", "page_no", "fetched_at",
                          F.posexplode("data").alias("record_no", "r"))
-            .select(*LOCATOR, *[F.col("r")[c].alias(c) for c in RECORD_COLUMNS], "fetched_at"))
+            .select(*LOCATOR, *[F.col("r")[c].alias(c) for c in RECORD_COLUMNS if c in read], "fetched_at"))
+
+
+def once(records: DataFrame) -> DataFrame:
+    """One copy of each record; re-landed copies are identical."""
+    return records.dropDuplicates(LOCATOR)
 
 
 def scan_study_pages(pages: DataFrame) -> DataFrame:
     """Every study record of every landed page, whatever the page status."""
-    return explode_records(distinct_pages(pages))
+    return once(landed_records(pages))
 
 
 def page_summary(pages: DataFrame) -> DataFrame:
@@ -138,8 +155,8 @@ def complete_extract_ids(pages: DataFrame) -> DataFrame:
 
 
 def complete_records(pages: DataFrame) -> DataFrame:
-    """Records of complete extracts only (the strict policy)."""
-    return scan_study_pages(pages).join(complete_extract_ids(pages), "extract_id", "left_semi")
+    """Landed records of complete extracts only (the strict policy), with copies (see ``landed_records``)."""
+    return landed_records(pages).join(complete_extract_ids(pages), "extract_id", "left_semi")
 
 
 def scan_tolerant_extract(pages: DataFrame) -> DataFrame:
@@ -148,7 +165,7 @@ def scan_tolerant_extract(pages: DataFrame) -> DataFrame:
     401 session expiry. ``complete`` tells whether the extract had no bad page.
     """
     summary = summarize_extracts(page_summary(pages)).where(~F.col("expired"))
-    return (scan_study_pages(pages)
-            .join(summary.select("extract_id", "first_bad_page", "complete"), "extract_id")
-            .where(F.col("first_bad_page").isNull() | (F.col("page_no") < F.col("first_bad_page")))
-            .select(*LOCATOR, "id", "name__v", "modified_date__v", "complete"))
+    return once(landed_records(pages)
+                .join(summary.select("extract_id", "first_bad_page", "complete"), "extract_id")
+                .where(F.col("first_bad_page").isNull() | (F.col("page_no") < F.col("first_bad_page")))
+                .select(*LOCATOR, "id", "name__v", "modified_date__v", "complete"))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialbridge import rules
-from trialbridge.sources.pages import read_pages, scan_study_pages
+from trialbridge.sources.pages import landed_records, once, read_pages
 
 
 def path_of(base: str, name: str) -> str:
@@ -21,14 +22,16 @@ def read(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(path_of(base, name))
 
 
-def pages(spark: SparkSession, base: str) -> DataFrame:
-    """The landed result pages of the folder, with the declared schema."""
-    return read_pages(spark, path_of(base, "study_page"))
+def pages(spark: SparkSession, base: str, fields: Iterable[str] | None = None) -> DataFrame:
+    """The landed result pages of the folder, with the named record fields (default: all)."""
+    return read_pages(spark, path_of(base, "study_page"), fields=fields)
 
 
-def records(spark: SparkSession, base: str) -> DataFrame:
-    """Every landed study record (see ``scan_study_pages``)."""
-    return scan_study_pages(pages(spark, base))
+def records(spark: SparkSession, base: str, fields: Iterable[str] | None = None, copies: bool = False) -> DataFrame:
+    """Every landed study record; with ``copies``, those of a page that landed twice
+    appear twice, which saves a shuffle where repeats do not matter."""
+    rows = landed_records(pages(spark, base, fields))
+    return rows if copies else once(rows)
 
 
 def template(spark: SparkSession, base: str) -> DataFrame:

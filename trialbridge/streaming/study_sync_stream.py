@@ -60,7 +60,7 @@ def _process_batch(spark: SparkSession, out_root: str, cursor: str, batch: DataF
         return
     done_buckets = buckets_of(complete, "extract_id")
     pages = staged(spark, staging, done_buckets, page_columns).join(complete, "extract_id", "left_semi")
-    rows = study_sync_rows(page_source.scan_study_pages(pages), cursor).checkpoint()
+    rows = study_sync_rows(page_source.landed_records(pages), cursor).checkpoint()
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("extract_id").parquet(os.path.join(out_root, "output")))
     complete.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(emitted_path)

@@ -4,9 +4,8 @@ Documents with equal shingle sets count as one from the start. In each band
 bucket all documents are first compared with one of them, which joins most
 groups in a single step. What is still apart within a bucket is then compared in
 blocks by odd sketches: bitmaps that hold the parity of the MinHash samples, so
-that the bits of their XOR count the samples in which two sets differ. Only the
-best candidates between two groups are confirmed on their texts, in rounds, until
-no candidate is left between different groups.
+that the bits of their XOR count the samples in which two sets differ. Pairs that
+the sketches leave open are settled on their texts in the same block.
 """
 
 from __future__ import annotations
@@ -28,8 +27,8 @@ BANDS, BAND_ROWS = 40, 5
 SAMPLES, SKETCH_BITS = 4096, 4096
 #: Sketch estimates so many standard errors below the threshold are still confirmed on the texts.
 ERRORS = 5
-#: Members of a bucket that one task compares at once.
-BLOCK = 2048
+#: Bytes of sketches and texts in one block of a bucket; a task compares two blocks at once.
+BLOCK_BYTES = 4 << 20
 GROUP_BYTES = 2 << 20
 
 
@@ -136,58 +135,65 @@ def sketch_estimate(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.mapInArrow(run, "a long, b long, estimate double")
 
 
+def overlapping(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sets have 100 * intersection >= percent * union."""
+    both = np.concatenate([x, y])
+    both.sort()
+    common = int((both[1:] == both[:-1]).sum())
+    return 100 * common >= percent * (len(both) - common)
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """``a``, ``b`` and ``linked``: whether the full sets have 100 * intersection >= percent * union."""
+    """The pairs ``a``, ``b`` whose full sets overlap."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, len(whole), 256):
                 batch = whole.slice(at, 256)
                 (ha, ca), (hb, cb) = (shingle_sets(*utf8(batch.column(c)), shingle) for c in ("text_a", "text_b"))
-                linked = []
-                for i in range(len(batch)):
-                    x, y = ha[ca[i]:ca[i + 1]], hb[cb[i]:cb[i + 1]]
-                    both = np.concatenate([x, y])
-                    both.sort()
-                    common = int((both[1:] == both[:-1]).sum())
-                    linked.append(100 * common >= percent * (len(both) - common))
-                yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_())],
-                                                 ["a", "b", "linked"])
+                linked = [overlapping(ha[ca[i]:ca[i + 1]], hb[cb[i]:cb[i + 1]], percent) for i in range(len(batch))]
+                yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     for c in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")), c)
-    return pairs.mapInArrow(run, "a long, b long, linked boolean")
+    return pairs.mapInArrow(run, "a long, b long")
 
 
-def _best_across_groups(least: float, most: int):
-    """Within one block of a bucket: for each query row the ``most`` best targets in each other group, and
-    whether there are more."""
+def _links_in_block(shingle: int, percent: int):
+    """Links between different groups within one block of a bucket, no more than join them."""
     def run(table: pa.Table) -> pa.Table:
         ids, group, size = (table.column(c).to_numpy() for c in ("doc_id", "label", "n_shingles"))
+        outside, query, target = (table.column(c).to_numpy(zero_copy_only=False) for c in ("outside", "query", "target"))
         sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(ids), -1)
-        query, target = (np.flatnonzero(table.column(c).to_numpy(zero_copy_only=False)) for c in ("query", "target"))
-        failed, more = table.column("failed").to_pylist(), False
         bucket = table.column("bucket")[0].as_py()
-        shared = [frozenset(s) for s in table.column("buckets").to_pylist()]
+        shared = [frozenset(s) for s in table.column("shared").to_pylist()]
+        texts, target = table.column("text"), np.flatnonzero(target)
+        joined, sets = {g: g for g in set(group.tolist())}, {}
+
+        def head(g: int) -> int:
+            while joined[g] != g:
+                joined[g] = g = joined[joined[g]]
+            return g
+
+        def set_of(row: int) -> np.ndarray:
+            if row not in sets:
+                sets[row] = shingle_sets(*utf8(pa.array([texts[row].as_py()])), shingle)[0]
+            return sets[row]
+
         found: list[tuple[int, int]] = []
-        for q in query:
-            other = target[(group[target] != group[q]) & (np.minimum(size[target], size[q]) >= 0.79 * np.maximum(
-                size[target], size[q]))]
-            if failed[q]:
-                other = other[~np.isin(ids[other], failed[q])]
+        for q in np.flatnonzero(query):
+            # Two members outside the main group meet twice; the smaller id asks.
+            other = target[(group[target] != group[q]) & (~outside[target] | (ids[target] > ids[q]))]
+            other = other[100 * np.minimum(size[other], size[q]) >= percent * np.maximum(size[other], size[q])]
             near = estimated_similarity(sketch[other], sketch[q][None, :], size[other], size[q])
             near += margin(size[other], size[q])
-            other, near = other[near >= least], near[near >= least]
-            taken: dict[int, int] = {}
-            for t in other[np.argsort(-near, kind="stable")]:
-                if min(shared[q] & shared[t]) != bucket:
-                    continue  # another bucket of both judges this pair
-                if taken.setdefault(group[t], 0) < most:
-                    taken[group[t]] += 1
-                    found.append((min(ids[q], ids[t]), max(ids[q], ids[t])))
-                else:
-                    more = True
-        return pa.table([pa.array([bucket] * len(found), pa.int64()), *(pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)),
-                         pa.array([more] * len(found), pa.bool_())], ["bucket", "a", "b", "more"])
+            likely = near >= percent / 100
+            for t in other[likely][np.argsort(-near[likely], kind="stable")]:
+                # The first bucket that both are in judges a pair.
+                if (head(group[q]) != head(group[t]) and min(shared[q] & shared[t]) == bucket
+                        and overlapping(set_of(q), set_of(t), percent)):
+                    joined[head(group[q])] = head(group[t])
+                    found.append((group[q], group[t]))
+        return pa.table([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], ["a", "b"])
     return run
 
 
@@ -200,7 +206,6 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     null texts and texts without words stand alone.
     """
     rows = documents_of(docs)
-    spark = docs.sparkSession
     features = saved(rows.mapInArrow(_features(shingle), FEATURES))
     same_set = features.where("n_shingles > 0").groupBy("set1", "set2", "n_shingles").agg(
         F.min_by(F.struct("doc_id", "sketch", "bands"), "doc_id").alias("first"))
@@ -215,68 +220,61 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
         "one.*", "least")
     # Everything below needs only members of shared buckets.
     members = saved(members.join(buckets, "bucket"))
-    texts = saved(rows.join(members.select("doc_id").distinct(), "doc_id"))
+    texts = saved(rows.join(members.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_semi"))
     pairs = (members.select("doc_id", F.explode(F.array_distinct(F.array("least", "any"))).alias("other"))
              .where("doc_id != other").select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
              .distinct())
-    least = percent / 100
-    likely = sketch_estimate(pairs, sets).where(F.col("estimate") >= least)
-    # One link joins a document to a group, so two candidates each are enough here; the rounds below do the rest.
+    likely = sketch_estimate(pairs, sets).where(F.col("estimate") >= percent / 100)
+    # One link joins a document to a group, so two candidates each are enough here; the blocks below do the rest.
     best = likely.groupBy("b").agg(F.max_by("a", "estimate").alias("a"))
     best = best.unionByName(likely.groupBy("a").agg(F.max_by("b", "estimate").alias("b"))).select("a", "b").distinct()
-    judged = new = saved(confirmed(best, texts, shingle, percent))
-    open_buckets, most, labels = members, 2, None
-    while True:
-        if labels is None or not new.where("linked").isEmpty():
-            links = judged.where("linked").select("a", "b")
-            nodes = links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node"))).distinct()
-            labels = connected_components(spark, nodes, links)
-        if open_buckets is None:
-            break
-        grouped = open_buckets.select("doc_id", "bucket").join(labels, F.col("doc_id") == F.col("node"), "left").select(
-            "doc_id", "bucket", F.coalesce("label", "doc_id").alias("label"))
-        candidates = saved(_across_groups(grouped, sets, judged, least, most))
-        new = saved(confirmed(candidates.select("a", "b").distinct(), texts, shingle, percent))
-        judged, most = judged.unionByName(new), most * 8
-        # A bucket is done once all its candidates between different groups have been judged.
-        left = candidates.where("more").select("bucket").distinct()
-        open_buckets = None if left.isEmpty() else members.join(left, "bucket")
-    groups = sets.join(labels, F.col("doc_id") == F.col("node"), "left").select(
-        "set1", "set2", "n_shingles", F.coalesce("label", "doc_id").alias("component_id"))
+    labels = _labels(saved(confirmed(best, texts, shingle, percent)))
+    grouped = members.select("doc_id", "bucket").join(labels, F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", "bucket", F.coalesce("label", "doc_id").alias("label"))
+    across = _labels(saved(_links_across_groups(saved(grouped), sets, texts, shingle, percent)))
+    groups = (sets.join(labels, F.col("doc_id") == F.col("node"), "left")
+              .select("set1", "set2", "n_shingles", F.coalesce("label", "doc_id").alias("group"))
+              .join(across, F.col("group") == F.col("node"), "left")
+              .select("set1", "set2", "n_shingles", F.coalesce("label", "group").alias("component_id")))
     return features.join(groups, ["set1", "set2", "n_shingles"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _across_groups(grouped: DataFrame, sets: DataFrame, judged: DataFrame, least: float, most: int) -> DataFrame:
-    """Candidate pairs between different groups that share a bucket and are not judged yet.
+def _labels(links: DataFrame) -> DataFrame:
+    """``node`` and ``label``, the smallest node that it is connected with."""
+    nodes = links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node"))).distinct()
+    return connected_components(links.sparkSession, nodes, links)
+
+
+def _links_across_groups(grouped: DataFrame, sets: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between the labels of groups that share a bucket.
 
     The members outside a bucket's largest group are the queries; they meet all
     members, block by block, so that no task holds more than two blocks.
     """
-    per_group = grouped.groupBy("bucket", "label").agg(F.count("*").alias("n"))
-    mixed = (per_group.groupBy("bucket").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.sum("n").alias("n"),
-                                             F.max("n").alias("n_main")).where("n > n_main")
-             .select("bucket", "main", F.ceil(F.col("n") / BLOCK).cast("int").alias("targets"),
-                     F.ceil((F.col("n") - F.col("n_main")) / BLOCK).cast("int").alias("queries")))
-    failed = judged.where("not linked")
-    failed = (failed.unionByName(failed.select(F.col("b").alias("a"), F.col("a").alias("b"), "linked"))
-              .groupBy("a").agg(F.collect_set("b").alias("failed")))
-    rows = grouped.join(mixed, "bucket")
-    shared = rows.groupBy("doc_id").agg(F.collect_list("bucket").alias("buckets"))
-    rows = (rows.join(shared, "doc_id").join(sets.select("doc_id", "n_shingles", "sketch"), "doc_id")
-            .join(failed, F.col("doc_id") == F.col("a"), "left"))
+    contents = texts.join(sets.select("doc_id", "n_shingles", "sketch"), "doc_id")
+    sized = grouped.join(texts.select("doc_id", (F.octet_length("text") + SKETCH_BITS // 8).alias("bytes")), "doc_id")
+    per_group = sized.groupBy("bucket", "label").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
+    main = F.max_by(F.struct("label", "bytes"), F.struct("n", "label"))
+    mixed = (per_group.groupBy("bucket").agg(main.alias("main"), F.sum("bytes").alias("bytes"), F.count("*").alias("groups"))
+             .where("groups > 1")
+             .select("bucket", F.col("main.label").alias("main"), F.ceil(F.col("bytes") / BLOCK_BYTES).cast("int").alias("targets"),
+                     F.ceil((F.col("bytes") - F.col("main.bytes")) / BLOCK_BYTES).cast("int").alias("queries")))
+    # A document's buckets, 40 at most, are gathered first, so that its text is joined once.
+    rows = (grouped.join(mixed, "bucket").groupBy("doc_id", "label")
+            .agg(F.collect_list(F.struct("bucket", "main", "targets", "queries")).alias("buckets"))
+            .join(contents, "doc_id"))
+    rows = rows.withColumn("shared", F.col("buckets.bucket")).withColumn("at", F.explode("buckets")).select(
+        "doc_id", "label", "n_shingles", "sketch", "text", "shared", "at.*", (F.col("label") != F.col("at.main")).alias("outside"))
     place = F.xxhash64("doc_id")
     own_target, own_query = F.pmod(place, "targets").cast("int"), F.pmod(place, "queries").cast("int")
     as_target = F.transform(F.sequence(F.lit(0), F.col("queries") - 1), lambda q: F.struct(
         q.alias("q"), own_target.alias("t")))
     as_query = F.transform(F.sequence(F.lit(0), F.col("targets") - 1), lambda t: F.struct(
         own_query.alias("q"), t.alias("t")))
-    is_query = F.col("label") != F.col("main")
-    cells = F.when(is_query, F.array_union(as_target, as_query)).otherwise(as_target)
-    dealt = rows.select("bucket", "doc_id", "label", "n_shingles", "sketch", "failed", "buckets", is_query.alias("outside"),
-                        own_target.alias("own_t"), own_query.alias("own_q"), F.explode(cells).alias("cell"))
-    dealt = dealt.select("bucket", "cell.q", "cell.t", "doc_id", "label", "n_shingles", "sketch", "failed", "buckets",
+    cells = F.when(F.col("outside"), F.array_union(as_target, as_query)).otherwise(as_target)
+    dealt = rows.select("*", own_target.alias("own_t"), own_query.alias("own_q"), F.explode(cells).alias("cell"))
+    dealt = dealt.select("bucket", "cell.q", "cell.t", "doc_id", "label", "n_shingles", "sketch", "text", "shared", "outside",
                          (F.col("outside") & (F.col("cell.q") == F.col("own_q"))).alias("query"),
                          (F.col("cell.t") == F.col("own_t")).alias("target"))
-    return dealt.groupBy("bucket", "q", "t").applyInArrow(_best_across_groups(least, most),
-                                                             "bucket long, a long, b long, more boolean")
+    return dealt.groupBy("bucket", "q", "t").applyInArrow(_links_in_block(shingle, percent), "a long, b long")

@@ -95,7 +95,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, values: np.ndarray,
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
     out = np.empty(len(start), np.uint64)
     if len(start):
-        span = int(max(WORD_BLOCK, (end - start).max()))
+        span = min(len(data), int(max(WORD_BLOCK, (end - start).max())))
         up, down = powers(GOLDEN, span), powers(pow(GOLDEN, -1, 1 << 64), span)
         i = 0
         while i < len(start):

@@ -72,8 +72,18 @@ def test_common_lines(spark):
     assert (out[0].n_lines, out[0].n_dropped, out[6].n_dropped, out[7].n_lines, out[9].n_lines) == (3, 1, 0, 1, 4)
 
 
-def test_near_duplicate_groups(spark):
-    texts = made_texts()
+def edited_copies() -> list[str]:
+    """Copies of one text with a few changed words each: similarities on both sides of 0.8."""
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(120)]
+    return [" ".join(f"x{rng.random()}" if i in changed else w for i, w in enumerate(base))
+            for changed in (rng.sample(range(120), rng.randint(1, 6)) for _ in range(60))]
+
+
+@pytest.mark.parametrize("block_bytes", [near_dedup.BLOCK_BYTES, 8000])
+def test_near_duplicate_groups(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(near_dedup, "BLOCK_BYTES", block_bytes)
+    texts = made_texts() + edited_copies()
     sets = []
     for t in texts:
         w = re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower())

@@ -17,7 +17,7 @@ from trialbridge.llm.line_dedup import remove_common_lines
 from trialbridge.llm.near_dedup import near_duplicate_groups
 from trialbridge.llm.phrase_fingerprint import compare_with_edits, fingerprint_documents
 from trialbridge.llm.quality_model import learn_quality, score_quality
-from trialbridge.llm.secret_scan import find_secrets, guess_bits
+from trialbridge.llm.secret_scan import find_secrets, guess_bits, secret_spans
 from trialbridge.llm.substring_dedup import remove_repeated_passages
 from trialbridge.llm.text import mix
 from trialbridge.llm.url_lists import evaluate_captures
@@ -148,6 +148,21 @@ def test_secrets(spark):
     assert guess_bits("password") < guess_bits("qwertyui99") < guess_bits("Xk9#vQ2!mZ")
 
 
+@pytest.mark.parametrize(("text", "want"), [
+    ("DB_PASSWORD=Xk9#vQ2!mZr7", [("password", 12, 24)]),
+    ("user_pwd: Xk9#vQ2!mZr7", [("password", 10, 22)]),
+    ("token: Xk9#vQ2!mZr7", [("password", 7, 19)]),
+    ("my api key is Xk9#vQ2!mZr7", [("password", 14, 26)]),
+    ("password=Xk9vQ2!mZr7", [("assign", 0, 15), ("password", 9, 20)]),
+    ("(password=Xk9vQ2mZr7), then", [("assign", 1, 20)]),
+    ("?token=Xk9vQ2mZr7&user=someone", [("assign", 1, 17)]),
+    ("the token is invalidated, the compass is northwards", []),
+])
+def test_secrets_in_longer_names_and_partly_covered(text, want):
+    # All credentials here are made up.
+    assert secret_spans(text, 36.0) == want
+
+
 def test_languages_and_quality_on_held_out_rows(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     table, labels = (spark.read.parquet(f"{base}/{n}.parquet") for n in ("documents", "labels"))

@@ -19,10 +19,15 @@ ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key)["']?\x20*[:
 ASSIGN_HINTS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: Words before a value that mark it as a credential, beyond those of ASSIGN.
-CONTEXT = re.compile(r"""(?ai:\b(?:pass(?:word|wd|phrase|code)?|pwd|pw|credentials?|login|secret)"""
-                     r"""["']?\x20*(?::|=|->|\bis\b)\x20*["']?)([^\s"'<>]{8,})""")
-CONTEXT_HINTS = ("pass", "pwd", "pw", "credential", "login", "secret")
+#: Words before a value that mark it as a credential, also inside names such as DB_PASSWORD. "token is" and "api key is"
+#: are common in prose, so a value after them needs a digit. A value ends before the next field of a query or cookie.
+CONTEXT = re.compile(r"""(?ai:(?:(?:password|passwd|passphrase|passcode|secret|(?<![a-z0-9])(?:pass|pwd|pw|credentials?|login))"""
+                     r"""["']?\x20*(?::|=|->|\bis\b)"""
+                     r"""|(?:token|api[_\x20-]?key)["']?\x20*(?::|=|->|\bis\b(?=\x20*["']?[^\s"'<>]*[0-9])))"""
+                     r"""\x20*["']?)((?:(?![&;][\w.-]+=)[^\s"'<>]){8,})""")
+CONTEXT_HINTS = ("pass", "pwd", "pw", "credential", "login", "secret", "token", "api")
+#: Characters after a value that belong to the sentence or code around it.
+CLOSING = ".,;:)]}"
 
 #: Words common in passwords, most common first.
 COMMON = ("password pass admin welcome letmein login master hello qwerty monkey dragon sunshine princess football "
@@ -92,7 +97,8 @@ def secret_spans(text: str, min_bits: float) -> list[tuple[str, int, int]]:
         base = list(found)
         for m in CONTEXT.finditer(text):
             a, z = m.span(1)
-            if not any(s < z and a < e for _, s, e in base) and guess_bits(m[1]) >= min_bits:
+            core = a + len(m[1].rstrip(CLOSING))
+            if not any(s <= a and core <= e for _, s, e in base) and guess_bits(m[1]) >= min_bits:
                 found.append(("password", a, z))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
@@ -101,8 +107,8 @@ def find_secrets(docs: DataFrame, min_bits: float = 36.0) -> DataFrame:
     """``doc_id`` and ``spans``: the secrets of each document as (kind, start, end), in code points.
 
     ``assign``, ``access`` and ``hex`` are fixed shapes. ``password`` adds values
-    in a credential context that need at least 2 ** ``min_bits`` guesses and
-    overlap no other span. Null and empty texts have no spans.
+    in a credential context that need at least 2 ** ``min_bits`` guesses and that
+    no other span covers whole. Null and empty texts have no spans.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))

@@ -12,6 +12,7 @@ from trialbridge.llm.decontamination import find_contamination
 from trialbridge.llm.language_id import UNKNOWN, identify_languages, learn_languages
 from trialbridge.llm.line_dedup import remove_common_lines
 from trialbridge.llm.near_dedup import near_duplicate_groups
+from trialbridge.llm.text import documents_of
 from trialbridge.session import table, work_dir
 
 
@@ -22,8 +23,14 @@ def _only(docs: DataFrame, decided: DataFrame, keep: F.Column) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without a recognisable language (no letters)."""
-    return _only(docs, identify_languages(docs, learn_languages(docs)), F.col("lang_pred") != UNKNOWN)
+    """Drops documents without a recognisable language: those without letters.
+
+    If no row has a language to learn from, every document with a letter stays.
+    """
+    filters = learn_languages(docs)
+    if not filters.languages:
+        return _only(docs, documents_of(docs), F.col("text").rlike(r"\p{L}"))
+    return _only(docs, identify_languages(docs, filters), F.col("lang_pred") != UNKNOWN)
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

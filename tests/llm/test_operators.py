@@ -10,6 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from corpus_pipeline import known_language
 from trialbridge.llm import bpe_codec, near_dedup
 from trialbridge.llm.decontamination import find_contamination
 from trialbridge.llm.language_id import identify_languages, learn_languages
@@ -177,6 +178,11 @@ def test_languages_and_quality_on_held_out_rows(spark):
     assert all(0 <= r.score <= 1 for r in score_quality(odd, model).collect())
 
 
+def test_unlabelled_documents_with_letters_stay(spark):
+    table = docs(spark, ["some words", "é", "12 !", "", None]).selectExpr("*", "cast(null as string) as lang")
+    assert sorted(r.doc_id for r in known_language(spark, table, "").collect()) == [0, 1]
+
+
 def test_url_lists_as_of_the_fetch(spark):
     # Made-up list changes and captures.
     changes = spark.createDataFrame([("spam", "bad.org", "add", 10), ("spam", "bad.org", "remove", 20),

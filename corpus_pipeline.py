@@ -48,7 +48,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that repeat ten or more words of a benchmark item."""
-    return _only(docs, find_contamination(docs, table(spark, sf_dir, "benchmark")), F.col("n_hit") == 0)
+    return _only(docs, find_contamination(docs, table(spark, sf_dir, "benchmark"), changes=0), F.col("n_hit") == 0)
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -116,6 +116,20 @@ def test_contamination(spark):
     assert out == {0: (16, 13, ["i1"]), 1: (9, 0, []), 2: (3, 2, ["i2"]), 3: (0, 0, []), 4: (0, 0, []), 5: (2, 0, [])}
 
 
+def test_near_contamination(spark):
+    item = [f"w{i}" for i in range(30)]
+    changed = [f"x{i}" if i % 8 == 4 else w for i, w in enumerate(item)]
+    inserted = [v for i, w in enumerate(item) for v in ((f"x{i}", w) if i % 8 == 4 else (w,))]
+    left_out = [w for i, w in enumerate(item) if i % 8 != 4]
+    often = [f"x{i}" if i % 3 == 1 else w for i, w in enumerate(item)]
+    one_changed = [[f"y{k}" if i == k else w for i, w in enumerate(item[:10])] for k in range(10)]
+    texts = [" ".join(t) for t in (item, changed, inserted, left_out, often, item[::-1], *one_changed)]
+    items = spark.createDataFrame([("i", " ".join(item)), ("short", "y1 y2")], "item_id string, text string")
+    out = {r.doc_id: (r.n_hit, r["items"], r.near_items) for r in find_contamination(docs(spark, texts), items).collect()}
+    none, near = (0, [], []), (0, [], ["i"])
+    assert out == {0: (30, ["i"], ["i"]), 1: near, 2: near, 3: near, 4: none, 5: none} | {6 + k: near for k in range(10)}
+
+
 def test_tokens_equal_the_library(spark):
     from tokenizers import Tokenizer
     spec = bpe_codec.tokenizer_json()

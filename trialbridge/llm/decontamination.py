@@ -1,9 +1,10 @@
 """Finding benchmark passages in a corpus with a positional inverted index.
 
-Only words that are the rarest of some benchmark window are looked up. Their
-postings (document, position) carry the neighbouring words, so that the lists
-of the other words of a window need no further join: shifted by its offset,
-each list must agree, which is read off in place.
+Only the rarest words of each benchmark window are looked up: one more than may
+be changed in a near match, so that one of them is still there. Their postings
+(document, position) carry the neighbouring words, so that the lists of the other
+words of a window need no further join: whether they agree, in place or a little
+shifted, is read off in place.
 """
 
 from __future__ import annotations
@@ -39,13 +40,30 @@ def agreeing(a: F.Column, b: F.Column) -> F.Column:
     return F.when(first == 0, F.size(same)).otherwise(first - 1).cast("int")
 
 
+def kept(item: F.Column, doc: F.Column, shift: F.Column) -> F.Column:
+    """For each word on one side of an item's word, whether the document has it at most ``shift`` places off."""
+    return F.transform(item, lambda word, i: F.array_contains(
+        F.slice(doc, F.greatest(i + 1 - shift, F.lit(1)), F.least(i + 1 + shift, 2 * shift + 1)), word))
+
+
+def near_window(length: F.Column, changes: F.Column) -> F.Column:
+    """How many words before the looked-up word a window starts of which all but ``changes`` words are kept; null if none."""
+    left, right = (kept(F.col(f"item_{side}"), F.col(side), changes) for side in ("before", "after"))
+    row = F.concat(F.reverse(left), F.array(F.lit(True)), right)
+    size = F.size("item_before")
+    starts = F.sequence(F.greatest(length - 1 - F.size("item_after"), F.lit(0)), F.least(length - 1, size))
+    return F.get(F.filter(starts, lambda back: F.size(F.filter(F.slice(row, size - back + 1, length), lambda k: k))
+                          >= length - changes), F.lit(0))
+
+
 def _small(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_WORDS else df
 
 
-def anchors(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """Word places of the items such that every window holds one: ``term``, ``item_id``, ``length`` of the window,
-    ``before`` and ``after``. Of each window it is the word that is rarest in the corpus."""
+def anchors(docs: DataFrame, items: DataFrame, window: int, changes: int) -> DataFrame:
+    """Word places of the items such that every window holds one more than the ``changes`` allowed in it: ``term``,
+    ``item_id``, ``length`` of the window, ``changes``, ``repeats`` (repeated words around the place), ``item_before``
+    and ``item_after``. Of each window they are the words that are rarest in the corpus."""
     placed = items.select("item_id", F.posexplode("words").alias("at", "term"))
     terms = saved(placed.select("term").distinct())
     counts = (docs.select(F.explode(words(F.col("text"))).alias("term")).join(_small(terms, terms.count()), "term")
@@ -56,13 +74,18 @@ def anchors(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     windows = (items.join(rated, "item_id")
                .select("item_id", "words", "n", length.alias("length"),
                        F.explode(F.sequence(F.lit(0), F.size("words") - length)).alias("start")))
-    rarest = F.array_min(F.transform(F.sequence(F.col("start"), F.col("start") + F.col("length") - 1),
+    # Items shorter than a window may differ in proportion.
+    windows = windows.withColumn("changes", F.floor(F.col("length") * changes / window).cast("int"))
+    rated = F.array_sort(F.transform(F.sequence(F.col("start"), F.col("start") + F.col("length") - 1),
                                      lambda i: F.struct(F.coalesce(F.col("n")[i], F.lit(0)).alias("n"), i.alias("at"))))
-    chosen = (windows.select("item_id", "words", "length", rarest.alias("r")).where(F.col("r.n") > 0)
-              .select("item_id", "words", "length", "r.at").dropDuplicates(["item_id", "at"]))
+    chosen = (windows.select("item_id", "words", "length", "changes",
+                             F.explode(F.slice(rated, F.lit(1), F.col("changes") + 1)).alias("r")).where(F.col("r.n") > 0)
+              .select("item_id", "words", "length", "changes", "r.at").dropDuplicates(["item_id", "at"]))
     before, after = around(F.col("words"), F.col("at"), window - 1)
-    return chosen.select(F.col("words")[F.col("at")].alias("term"), "item_id", "length", before.alias("item_before"),
-                         after.alias("item_after"))
+    nearby = F.concat("item_before", "item_after")
+    return (chosen.select(F.col("words")[F.col("at")].alias("term"), "item_id", "length", "changes",
+                          before.alias("item_before"), after.alias("item_after"))
+            .withColumn("repeats", F.size(nearby) - F.size(F.array_distinct(nearby))))
 
 
 def postings(docs: DataFrame, terms: DataFrame, reach: int) -> DataFrame:
@@ -73,24 +96,37 @@ def postings(docs: DataFrame, terms: DataFrame, reach: int) -> DataFrame:
             .join(terms, "term").select("term", "doc_id", "pos", before.alias("before"), after.alias("after")))
 
 
-def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
-    """Every place where a document repeats ``window`` or more words of an item: ``doc_id``, ``item_id``,
-    ``start`` and ``end`` (exclusive) in words. Longer matches may come in overlapping parts."""
+def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = 10, changes: int = 1) -> DataFrame:
+    """Every place where a document repeats ``window`` or more words of an item, exactly or nearly: ``doc_id``,
+    ``item_id``, ``start`` and ``end`` (exclusive) in words, and ``exact``.
+
+    Longer matches may come in overlapping parts. In a near match all but
+    ``changes`` of ``window`` words are at most ``changes`` places off, so it may have
+    so many words changed, inserted or left out; its place is the expected one.
+    """
     keyed = items.select("item_id", words(F.col("text")).alias("words")).where(F.size("words") > 0)
-    places = saved(anchors(docs, keyed, window))
+    places = saved(anchors(docs, keyed, window, changes))
     terms = places.select("term").distinct()
-    index = postings(docs, _small(terms, terms.count()), window - 1)
-    found = index.join(places, "term").select(
-        "doc_id", "item_id", "pos", "length", agreeing(F.col("before"), F.col("item_before")).alias("left"),
-        agreeing(F.col("after"), F.col("item_after")).alias("right"))
-    return (found.where(F.col("left") + 1 + F.col("right") >= F.col("length"))
-            .select("doc_id", "item_id", (F.col("pos") - F.col("left")).alias("start"),
-                    (F.col("pos") + F.col("right") + 1).alias("end")))
-
-
-def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """Per document the benchmark passages in it: ``doc_id``, ``n_words``, ``n_hit`` (words inside a match) and
-    ``items`` (ids of the matching items, as sorted strings).
+    index = postings(docs, _small(terms, terms.count()), window - 1 + changes)
+    left, right = (agreeing(F.col(side), F.col(f"item_{side}")) for side in ("before", "after"))
+    exact = left + 1 + right >= F.col("length")
+    found = index.join(places, "term")
+    if changes:
+        # Few places have enough words in common at all; only those are compared word by word.
+        common = F.size(F.array_intersect(F.concat("before", "after"), F.concat("item_before", "item_after")))
+        found = found.where(common + F.col("repeats") + 1 >= F.col("length") - F.col("changes"))
+    back = near_window(F.col("length"), F.col("changes")) if changes else F.lit(None).cast("int")
+    found = found.select("doc_id", "item_id", "pos", "length", left.alias("left"), right.alias("right"),
+                         exact.alias("exact"), F.when(~exact, back).alias("back")).where("exact or back is not null")
+    start = F.when(F.col("exact"), F.col("pos") - F.col("left")).otherwise(F.greatest(F.col("pos") - F.col("back"), F.lit(0)))
+    end = F.when(F.col("exact"), F.col("pos") + F.col("right") + 1).otherwise(F.col("pos") - F.col("back") + F.col("length"))
+    return found.select("doc_id", "item_id", start.alias("start"), end.alias("end"), "exact")
+
+
+def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, changes: int = 1) -> DataFrame:
+    """Per document the benchmark passages in it: ``doc_id``, ``n_words``, ``n_hit`` (words inside an exact match),
+    ``items`` (ids of the items that match exactly, as sorted strings) and ``near_items`` (also those of which a
+    window matches with up to ``changes`` words changed, inserted or left out).
 
     An item of fewer than ``window`` words matches as a whole. Null and empty
     texts have no words; items without words or without an id are left out, and
@@ -101,12 +137,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     items = items.dropna().distinct().withColumn("name", F.col("item_id"))
     # Texts that share an id are separate items of one name.
     items = items.withColumn("item_id", F.concat_ws(":", F.xxhash64("text"), "name"))
-    found = benchmark_matches(rows, items, window)
-    places = F.array_distinct(F.flatten(F.transform(F.collect_set(F.struct("start", "end")),
+    found = benchmark_matches(rows, items, window, changes)
+    places = F.array_distinct(F.flatten(F.transform(F.collect_set(F.when(F.col("exact"), F.struct("start", "end"))),
                                                     lambda s: F.sequence(s["start"], s["end"] - 1))))
     name = F.regexp_replace("item_id", "^[^:]*:", "")
     hits = found.groupBy("doc_id").agg(F.size(places).cast("long").alias("n_hit"),
-                                       F.array_sort(F.collect_set(name)).alias("items"))
+                                       F.array_sort(F.collect_set(F.when(F.col("exact"), name))).alias("items"),
+                                       F.array_sort(F.collect_set(name)).alias("near_items"))
     return (rows.select("doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words")).join(hits, "doc_id", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
-                    F.coalesce("items", F.array().cast("array<string>")).alias("items")))
+                    *(F.coalesce(c, F.array().cast("array<string>")).alias(c) for c in ("items", "near_items"))))

@@ -21,7 +21,7 @@ from trialbridge.llm.quality_model import learn_quality, score_quality
 from trialbridge.llm.secret_scan import find_secrets, guess_bits, secret_spans
 from trialbridge.llm.substring_dedup import remove_repeated_passages
 from trialbridge.llm.text import mix
-from trialbridge.llm.url_lists import evaluate_captures
+from trialbridge.llm.url_lists import address_patterns, evaluate_captures
 
 # Columns named like those that the operators use inside.
 SCHEMA = "doc_id long, text string, n_words long, bucket int, words string, a long"
@@ -210,6 +210,12 @@ def test_url_lists_as_of_the_fetch(spark):
     assert [len(r.matches) for r in out] == [0, 1, 0, 2, 0]
 
 
+def test_url_paths_cover_subdomains(spark):
+    urls = spark.createDataFrame([("https://www.Example.com/ads/1?q",)], "url string")
+    assert set(urls.select(address_patterns(urls["url"])).first()[0]) == {
+        d + p for d in ("www.example.com", "example.com", "com") for p in ("", "/ads", "/ads/1")}
+
+
 @pytest.mark.parametrize("run", [remove_repeated_passages, remove_common_lines, near_duplicate_groups, find_secrets,
                                  compare_with_edits, fingerprint_documents])
 def test_empty_and_repeated_rows(spark, run):

@@ -29,12 +29,13 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
 
 
 def address_patterns(url: F.Column) -> F.Column:
-    """All patterns that cover an address: its host, every parent domain, and the host with each leading path."""
+    """All patterns that cover an address: its host and every parent domain, alone and with each leading path."""
     host = F.lower(F.regexp_extract(url, HOST, 1))
     labels = F.split(F.regexp_replace(host, r"\.+$", ""), r"\.")
     domains = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
     steps = F.filter(F.split(F.lower(F.regexp_extract(url, PATH, 1)), "/"), lambda s: s != "")
-    paths = F.transform(steps, lambda _, i: F.concat(host, F.lit("/"), F.array_join(F.slice(steps, F.lit(1), i + 1), "/")))
+    leading = F.transform(steps, lambda _, i: F.array_join(F.slice(steps, F.lit(1), i + 1), "/"))
+    paths = F.flatten(F.transform(domains, lambda d: F.transform(leading, lambda p: F.concat(d, F.lit("/"), p))))
     return F.when(host != "", F.array_distinct(F.concat(domains, paths))).otherwise(F.array().cast("array<string>"))
 
 

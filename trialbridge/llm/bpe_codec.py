@@ -34,11 +34,17 @@ def tokenizer_json(path: str | None = None) -> str:
         return f.read()
 
 
+def byte_symbols() -> list[str]:
+    """How byte-level vocabularies write each byte: the 188 printable ones as themselves,
+    the others as the characters from 256 on."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return [chr(b if b in shown else next(others)) for b in range(256)]
+
+
 def token_bytes(spec: str) -> list[bytes]:
-    """The bytes of every token id. Byte-level vocabularies write the 188 printable
-    bytes as themselves and the others as the characters from 256 on."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*shown}))}
+    """The bytes of every token id."""
+    byte = {c: b for b, c in enumerate(byte_symbols())}
     parsed = json.loads(spec)
     vocab = {i: bytes(byte[c] for c in t if c in byte) for t, i in parsed["model"]["vocab"].items()}
     vocab |= {t["id"]: t["content"].encode() for t in parsed["added_tokens"]}

@@ -14,6 +14,7 @@ from trialbridge.llm.phrase_fingerprint import compare_with_edits
 from trialbridge.llm.quality_model import learn_quality, score_quality
 from trialbridge.llm.secret_scan import count_of, find_secrets, spans_text
 from trialbridge.llm.substring_dedup import remove_repeated_passages
+from trialbridge.llm.token_counts import count_tokens
 from trialbridge.session import table
 
 
@@ -86,3 +87,9 @@ def near_duplicates_grouped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its group of near copies (80 % of four-word shingles in common) and whether it stays."""
     return near_duplicate_groups(table(spark, tables_dir, "documents"), shingle=4, percent=80).select(
         "doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def tokens_counted(spark: SparkSession, tables_dir: str, limit: int = 1024) -> DataFrame:
+    """Per document: its length in bytes and BPE tokens, and whether it exceeds ``limit`` tokens."""
+    return count_tokens(table(spark, tables_dir, "documents"), tokenizer_json()).withColumn(
+        "over_limit", F.col("n_tokens") > limit)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trialbridge.llm.bpe_codec import decode_documents, encode_documents, tokenizer_json
 from trialbridge.llm.decontamination import find_contamination
 from trialbridge.llm.language_id import identify_languages, learn_languages
+from trialbridge.llm.lexical_search import search
 from trialbridge.llm.line_dedup import remove_common_lines
 from trialbridge.llm.near_dedup import near_duplicate_groups
 from trialbridge.llm.phrase_fingerprint import compare_with_edits
@@ -93,3 +94,8 @@ def tokens_counted(spark: SparkSession, tables_dir: str, limit: int = 1024) -> D
     """Per document: its length in bytes and BPE tokens, and whether it exceeds ``limit`` tokens."""
     return count_tokens(table(spark, tables_dir, "documents"), tokenizer_json()).withColumn(
         "over_limit", F.col("n_tokens") > limit)
+
+
+def documents_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), k=10)

@@ -19,7 +19,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from trialbridge.llm.bpe_codec import byte_symbols
+from trialbridge.llm.bpe_codec import token_bytes
 from trialbridge.llm.text import documents_of, utf8
 
 #: Characters looked at in one go, and the bytes of word counts that a task remembers.
@@ -69,7 +69,8 @@ class TokenCounter(dict):
         pairs = [m if isinstance(m, list) else m.split(" ") for m in merges]
         self.ranks = {(vocab[a], vocab[b]): rank for rank, (a, b) in enumerate(pairs)}
         self.merged = [vocab[a + b] for a, b in pairs]
-        self.symbols = [vocab[c] for c in byte_symbols()]
+        single = {b: i for i, b in enumerate(token_bytes(spec)) if len(b) == 1}
+        self.symbols = [single[bytes([b])] for b in range(256)]
         special = sorted((t["content"] for t in parsed["added_tokens"]), key=len, reverse=True)
         self.special = re.compile("|".join(map(re.escape, special))) if special else None
         self.plain = regex.compile(WORDS.format(letter=r"\p{L}", digit=r"\p{N}", other=r"[^\s\p{L}\p{N}]"))

@@ -85,13 +85,26 @@ def test_decode_name_list_schema(spark):
 
 
 def test_expiry_needs_a_json_object(spark):
-    from trialbridge.functions.responses import session_expired
+    from trialbridge.functions.responses import body_expired, session_expired
     # Made-up bodies: only a real JSON object reports an expired session.
-    bodies = ['{"errors": [{"type": "INVALID_SESSION_ID"}]}', "{'errors': [{'type': 'INVALID_SESSION_ID'}]}",
-              '[{"type": "INVALID_SESSION_ID"}]', '{"errors": "INVALID_SESSION_ID"}', "INVALID_SESSION_ID", None]
-    got = [r[0] for r in spark.createDataFrame([(b,) for b in bodies], "b string")
-           .select(session_expired(F.col("b"))).collect()]
-    assert got == [True, False, False, False, False, False]
+    error = '{"type": "INVALID_SESSION_ID"}'
+    bodies = {f'{{"errors": [{error}]}}': True, f'{{"errors": ["x", null, {error}]}}': True,
+              f'{{"errors": [{error}]}} and more': False, f'{{"errors": [{error}]}}, {{}}': False,
+              "{'errors': [{'type': 'INVALID_SESSION_ID'}]}": False, f"[{error}]": False, f'{{"errors": {error}}}': False,
+              '{"errors": "INVALID_SESSION_ID"}': False, '{"errors": ["INVALID_SESSION_ID"]}': False,
+              '{"errors": []}': False, "{}": False, "INVALID_SESSION_ID": False, "": False, None: False}
+    got = {r.b: r.x for r in spark.createDataFrame([(b,) for b in bodies], "b string")
+           .select("b", session_expired(F.col("b")).alias("x")).collect()}
+    assert got == bodies
+    assert {b: body_expired(b) for b in bodies} == bodies
+
+
+def test_escaped_backslashes_stay(spark):
+    # Made-up cells: an escaped character, an escaped backslash before the same letters, and both.
+    cells = {r"{'data': [{'name__v': 'a\x41\x42'}]}": "aAB", r"{'data': [{'name__v': 'a\\x41'}]}": r"a\x41",
+             r"{'data': [{'name__v': '\\\x41'}]}": r"\A"}
+    df = spark.createDataFrame([(c,) for c in cells], "c string")
+    assert {r.c: r.d.data[0].name__v for r in df.select("c", decode_name_list(F.col("c")).alias("d")).collect()} == cells
 
 
 def test_invert_site_first_rows(spark):

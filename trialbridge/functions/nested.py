@@ -32,7 +32,8 @@ def literal_to_json(c: Column) -> Column:
     """
     for word, json_word in _PY_TO_JSON:
         c = F.regexp_replace(c, _BARE_WORD.format(word[0], word[1:]), "$1" + json_word)
-    return F.regexp_replace(c, r"\\x([0-9a-fA-F]{2})", r"\\u00$1")
+    # Behind an even number of backslashes, so that an escaped backslash before an x stays one.
+    return F.regexp_replace(c, r"(?<!\\)((?:\\\\)*+)\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
 
 
 def decode_name_list(c: Column, schema: str = NAME_LIST_SCHEMA) -> Column:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from trialbridge import rules
 
-_ERRORS_SCHEMA = "struct<errors: array<struct<type: string>>>"
+# Each error as text, since a list may hold more than objects.
+_BODY_SCHEMA = "array<struct<errors: array<string>>>"
+_READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def session_expired(body: Column) -> Column:
@@ -15,9 +19,21 @@ def session_expired(body: Column) -> Column:
 
     Checked at any HTTP status: the source also reports expiry inside a 200 body.
     """
-    parsed = F.from_json(body, _ERRORS_SCHEMA, {"allowSingleQuotes": "false"})
-    hit = F.exists(parsed.getField("errors"), lambda e: e.getField("type") == F.lit(rules.INVALID_SESSION_ERROR))
-    return F.coalesce(hit, F.lit(False))
+    # Read as the only element of a list, because the reader ignores what follows a single object.
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), _BODY_SCHEMA, _READ_OPTIONS)
+    hit = F.exists(F.get(parsed, 0)["errors"], lambda e: F.get_json_object(e, "$.type") == rules.INVALID_SESSION_ERROR)
+    return F.coalesce((F.size(parsed) == 1) & hit, F.lit(False))
+
+
+def body_expired(body: str | None) -> bool:
+    """``session_expired`` for one answer, where it is needed while sending."""
+    try:
+        parsed = json.loads(body or "")
+    except ValueError:
+        return False
+    errors = parsed.get("errors") if isinstance(parsed, dict) else None
+    return isinstance(errors, list) and any(
+        isinstance(e, dict) and e.get("type") == rules.INVALID_SESSION_ERROR for e in errors)
 
 
 def http_error(status: Column) -> Column:

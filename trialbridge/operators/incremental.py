@@ -44,7 +44,7 @@ def study_sync_rows(complete_records: DataFrame, cursor=rules.DEFAULT_CURSOR,
                     keywords: Iterable[str] = rules.PARTNER_KEYWORDS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Eligible records changed strictly after ``cursor``, organisations replaced
     by a label (``keep`` names extra input columns to carry along)."""
-    label = partner_label(organization_names(F.col("organization_names")), keywords, blank_when_whitespace=False)
+    label = partner_label(organization_names(F.col("organization_names")), keywords)
     return (changed_eligible(complete_records, cursor, milestone_sets)
             .withColumn("organization_names", label)
             .select(*LOCATOR, *RECORD_COLUMNS, *keep))
@@ -90,7 +90,7 @@ def replay_rows(pages: DataFrame, replay: DataFrame, milestone_sets: Iterable[st
     changed after that run's starting cursor, labelled like the study sync."""
     _, records = extracts_with_records(pages)
     runs = replay.where("complete").select("extract_id", "cursor_before")
-    label = partner_label(organization_names(F.col("organization_names")), keywords, blank_when_whitespace=False)
+    label = partner_label(organization_names(F.col("organization_names")), keywords)
     return (once(records.where(eligible_condition(milestone_sets))).join(runs, "extract_id")
             .where(F.col("modified_date__v") > F.col("cursor_before"))
             .withColumn("organization_names", label)

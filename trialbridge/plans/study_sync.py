@@ -53,9 +53,10 @@ def sync_run(spark: SparkSession, pages: DataFrame, out_root: str, cursor: str |
     if policy == "strict":
         records = page_source.complete_records(pages).withColumn("_complete", F.lit(True))
     elif policy == "tolerant":
-        kept = (page_source.scan_tolerant_extract(pages)
-                .select(*page_source.LOCATOR, F.col("complete").alias("_complete")))
-        records = page_source.landed_records(pages).join(kept, page_source.LOCATOR)
+        whole = page_source.complete_extract_ids(pages).withColumn("_complete", F.lit(True))
+        kept = page_source.scan_tolerant_extract(pages).select(*page_source.LOCATOR)
+        records = (page_source.landed_records(pages).join(kept, page_source.LOCATOR)
+                   .join(whole, "extract_id", "left").fillna(False, ["_complete"]))
     else:
         raise ValueError(f"unknown page policy: {policy}")
     rows = I.study_sync_rows(records, start, keep=("_complete",)).cache()
@@ -145,7 +146,7 @@ _LABEL_NAMES = ("list_filter(list_transform(organization_names.data, lambda o: o
                 "lambda n: n IS NOT NULL)")
 _SYNC_COLS = ", ".join(["extract_id", "page_no", "record_no"] + [
     c if c != "organization_names" else
-    (f"CASE WHEN len({_LABEL_NAMES}) = 0 OR organization_names IS NULL THEN '' "
+    (f"CASE WHEN {sql.clean(f"array_to_string({_LABEL_NAMES}, ', ')")} = '' THEN '' "
      + " ".join(f"WHEN lower(array_to_string({_LABEL_NAMES}, ', ')) LIKE '%{k}%' THEN '{rules.IRT_LABEL}'"
                 for k in rules.PARTNER_KEYWORDS)
      + f" ELSE '{rules.NON_IRT_LABEL}' END AS organization_names")

@@ -13,12 +13,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trialbridge import rules
-from trialbridge.functions.responses import response_result
+from trialbridge.functions.responses import body_expired, response_result
 from trialbridge.session import exists
 
 RESPONSE_SCHEMA = T.StructType([
@@ -71,3 +72,75 @@ def deliver_once(spark: SparkSession, requests: DataFrame, send: Sender, store:
     deliver(pending, send, partitions).write.mode("append").parquet(store)
     stored = spark.read.schema(RESPONSE_SCHEMA).parquet(store)
     return stored.join(requests.select("request_id"), "request_id", "left_semi")
+
+
+# send_one(request) -> answer, both as dicts: ``request`` holds the request's
+# columns, the answer http_status, response_body and transport_error.
+RequestSender = Callable[[dict], dict]
+
+ANSWER_FIELDS = ("http_status", "response_body", "transport_error")
+ANSWER_LOG_SCHEMA = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("row_idx", T.LongType()),
+    T.StructField("delivery", T.IntegerType()),
+    T.StructField("request_id", T.StringType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("response_body", T.StringType()),
+    T.StructField("transport_error", T.StringType()),
+    T.StructField("submitted", T.BooleanType()),
+])
+
+
+def deliver_runs(requests: DataFrame, send_one: RequestSender, delivery: int = 1, partitions: int | None = None) -> DataFrame:
+    """Send the requests (run_id, row_idx, request_id, body, ...) of each run in row order.
+
+    A run stops after its first answer that reports an expired session: its
+    later requests are not sent and have no answer. Runs are sent side by side,
+    at most ``partitions`` at once (by default the session's shuffle
+    partitions); the requests of one run pass through a single task, one after
+    another, without being held in memory.
+    """
+    partitions = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_order = requests.repartition(partitions, "run_id").sortWithinPartitions("run_id", "row_idx")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stopped = None
+        for batch in batches:
+            answers = []
+            for request in batch.to_pylist():
+                if request["run_id"] == stopped:
+                    continue
+                answer = {f: v for f, v in send_one(request).items() if f in ANSWER_FIELDS}
+                expired = body_expired(answer["response_body"])
+                if expired:
+                    stopped = request["run_id"]
+                submitted = answer["http_status"] == 200 and answer["transport_error"] is None and not expired
+                answers.append({"run_id": request["run_id"], "row_idx": request["row_idx"], "delivery": delivery,
+                                "request_id": request["request_id"], "submitted": submitted, **answer})
+            yield pa.RecordBatch.from_pylist(answers, answer_schema)
+
+    answer_schema = pa.schema([("run_id", pa.int64()), ("row_idx", pa.int64()), ("delivery", pa.int32()),
+                               ("request_id", pa.string()), ("http_status", pa.int32()), ("response_body", pa.string()),
+                               ("transport_error", pa.string()), ("submitted", pa.bool_())])
+    return in_order.mapInArrow(run, ANSWER_LOG_SCHEMA)
+
+
+def answer_log(spark: SparkSession, store: str) -> DataFrame:
+    """All answers stored by ``deliver_pending_runs`` (none yet: an empty table)."""
+    if not exists(spark, store):
+        return spark.createDataFrame([], ANSWER_LOG_SCHEMA)
+    return spark.read.schema(ANSWER_LOG_SCHEMA).parquet(store)
+
+
+def deliver_pending_runs(spark: SparkSession, requests: DataFrame, send_one: RequestSender, store: str,
+                         partitions: int | None = None) -> DataFrame:
+    """The next delivery of ``requests``: those without a recorded success, also if they were never sent.
+
+    What is pending is read from the answers stored so far; the new answers are
+    appended to them with the number of this delivery. Returns all stored answers.
+    """
+    stored = answer_log(spark, store)
+    last = stored.agg(F.max("delivery")).first()[0] or 0
+    pending = requests.join(stored.where("submitted").select("request_id"), "request_id", "left_anti")
+    deliver_runs(pending, send_one, last + 1, partitions).write.mode("append").parquet(store)
+    return answer_log(spark, store)

@@ -162,10 +162,10 @@ def complete_records(pages: DataFrame) -> DataFrame:
 def scan_tolerant_extract(pages: DataFrame) -> DataFrame:
     """Tolerant page policy: records of the pages before an extract's first bad
     page (all pages when none is bad); nothing at all when that bad page is a
-    401 session expiry. ``complete`` tells whether the extract had no bad page.
+    401 session expiry. ``complete`` tells whether the extract had no bad page; pages may still be missing.
     """
     summary = summarize_extracts(page_summary(pages)).where(~F.col("expired"))
     return once(landed_records(pages)
-                .join(summary.select("extract_id", "first_bad_page", "complete"), "extract_id")
+                .join(summary.select("extract_id", "first_bad_page"), "extract_id")
                 .where(F.col("first_bad_page").isNull() | (F.col("page_no") < F.col("first_bad_page")))
-                .select(*LOCATOR, "id", "name__v", "modified_date__v", "complete"))
+                .select(*LOCATOR, "id", "name__v", "modified_date__v", F.col("first_bad_page").isNull().alias("complete")))

@@ -44,3 +44,30 @@ def test_import_users_flow(spark, small, scratch):
     withheld = spark.read.parquet(os.path.join(scratch, "withheld")).collect()
     assert {w.source_file for w in withheld}.isdisjoint({r.source_file for r in out})
     assert all(json.loads(p.payload)["users"] for p in released)
+
+
+def test_import_of_csv_files(spark, scratch):
+    # Made-up files: one clean with its columns in another order, one with an unknown site, and their lookups.
+    texts = {"in/a.csv": "Study,User Name,Site Access\n" + "".join(f"S1,u{i}@x.org,001\n" for i in range(5)),
+             "in/b.csv": "User Name,Study,Site Access\nnew@x.org,S1,001\nnew@x.org,S1,\"001, 9\"\n",
+             "studies.csv": "sites__vr,name__v\n{'data': []},S1\n{'data': [{'name__v': '001'}]}, S1 \n",
+             "cdms.csv": "user_name__v,user_email__v\nold@x.org,\n", "ctms.csv": "user_email__v,user_name__v\n,\n"}
+    os.makedirs(os.path.join(scratch, "in"))
+    for name, text in texts.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as f:
+            f.write(text)
+
+    def run() -> dict:
+        rows = user_import.import_user_files(
+            spark, os.path.join(scratch, "in"), os.path.join(scratch, "studies.csv"),
+            {s: os.path.join(scratch, f"{s.lower()}.csv") for s in rules.SYSTEMS}, accept_all, os.path.join(scratch, "out"),
+            batch_size=2).collect()
+        return {(os.path.basename(r.source_file), r.position): (r.error_code, list(r.missing_sites), r.batch_no) for r in rows}
+
+    expected = {("a.csv", i): (None, [], i // 2) for i in range(5)}
+    expected |= {("b.csv", 0): (None, [], None), ("b.csv", 1): ("UNKNOWN_SITE", [" 9"], None)}
+    assert run() == expected
+    assert run() == expected
+    assert spark.read.parquet(os.path.join(scratch, "out", "responses")).count() == 3
+    report = files.read_csv(spark, os.path.join(scratch, "out", "error_report")).collect()
+    assert [r.message for r in report] == ["Row 3: Site(s) [' 9'] do not exist for study 'S1' and user 'new@x.org'."]

@@ -38,6 +38,29 @@ def test_template_csv_keeps_text_and_positions(spark, scratch):
     assert [rows[("b.csv", i)].site_access for i in range(50)] == [f"{i:03d}" for i in range(50)]
 
 
+def test_files_are_united_by_column_name(spark, scratch):
+    # Made-up files of one folder: other column orders, a column of its own, quoted names and a byte-order mark.
+    _write(os.path.join(scratch, "a.csv"), "User Name,Study\nann@x.org,S1\n")
+    _write(os.path.join(scratch, "b.csv"), 'Study,"User Name",Site Access,"a, b"\nS2,bob@x.org,001,7\nS3,,,\n')
+    _write(os.path.join(scratch, "c.csv"), "\ufeffSite Access,,Study,Study\n002,x,S4,S5\n003\n")
+    df = read_csv_strings(spark, scratch)
+    assert set(df.columns) == {"source_file", "row_idx", "User Name", "Study", "Site Access", "a, b", "_c1"}
+    rows = {(os.path.basename(r.source_file), r.row_idx): (r["User Name"], r["Study"], r["Site Access"], r["a, b"], r["_c1"])
+            for r in df.collect()}
+    assert rows == {("a.csv", 0): ("ann@x.org", "S1", "", "", ""), ("b.csv", 0): ("bob@x.org", "S2", "001", "7", ""),
+                    ("b.csv", 1): ("", "S3", "", "", ""), ("c.csv", 0): ("", "S4", "002", "", "x"),
+                    ("c.csv", 1): ("", "", "003", "", "")}
+
+
+def test_inferred_types(spark, scratch):
+    # Made-up cells of each type, with gaps.
+    _write(os.path.join(scratch, "a.csv"), "n,big,x,flag,at,text,none\n001,5000000000,1.5,true,2025-01-02,a,\n,2,,,,1,\n")
+    df = read_csv_strings(spark, scratch, infer=True).drop("source_file", "row_idx")
+    assert dict(df.dtypes) == {"n": "int", "big": "bigint", "x": "double", "flag": "boolean", "at": "timestamp",
+                               "text": "string", "none": "string"}
+    assert sorted((r.n or 0, r.big, r.text) for r in df.collect()) == [(0, 2, "1"), (1, 5000000000, "a")]
+
+
 def test_csv_writer_round_trip(spark, scratch):
     values = [(" padded ", 'quote "q"', "a,b"), ("", None, "line\nbreak")]
     df = spark.createDataFrame(values, "a string, b string, c string")

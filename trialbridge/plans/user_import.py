@@ -7,6 +7,7 @@ of the folder ``base`` and returns one result DataFrame.
 
 from __future__ import annotations
 
+import functools
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -122,15 +123,47 @@ def csv_template_validation(spark: SparkSession, base: str, template: str | None
     name and site-list cell), ``cdms_user_list.csv`` and ``ctms_user_list.csv``,
     and, unless ``template`` names another file or folder, ``import_template.csv``.
     """
-    def lookup(name: str) -> DataFrame:
-        return read_csv_strings(spark, os.path.join(base, name))
-
     rows = template_from_csv(read_csv_strings(spark, template or os.path.join(base, "import_template.csv")))
-    studies = lookup("cdms_study_site_list.csv").withColumnRenamed("source_file", "snapshot_id")
-    users = [lookup(f"{system.lower()}_user_list.csv").select(F.lit(system).alias("system"), "user_name__v")
-             for system in ("CDMS", "CTMS")]
-    return validation.validate_first_error(rows, sites.study_site_sets(studies),
-                                           directory.distinct_user_keys(users[0].unionByName(users[1])))
+    return _file_verdicts(spark, rows, os.path.join(base, "cdms_study_site_list.csv"),
+                          {s: os.path.join(base, f"{s.lower()}_user_list.csv") for s in rules.SYSTEMS})
+
+
+def _file_verdicts(spark: SparkSession, rows: DataFrame, studies: str, users: dict[str, str]) -> DataFrame:
+    lookup = read_csv_strings(spark, studies).withColumnRenamed("source_file", "snapshot_id")
+    accounts = [read_csv_strings(spark, path).select(F.lit(system).alias("system"), "user_name__v")
+                for system, path in users.items()]
+    return validation.validate_first_error(rows, sites.study_site_sets(lookup),
+                                           directory.distinct_user_keys(functools.reduce(DataFrame.unionByName, accounts)))
+
+
+def import_user_files(spark: SparkSession, template: str, studies: str, users: dict[str, str], send: delivery.Sender,
+                      out_root: str, batch_size: int = payloads.DEFAULT_BATCH, partitions: int | None = None) -> DataFrame:
+    """Validates user-import CSV files against CSV lookups and sends the files without errors.
+
+    ``template`` and ``studies`` (study names and site-list cells; the last row of
+    a name counts) are files or folders, ``users`` names such a path for each
+    system. Below ``out_root`` the job leaves the verdict of every row, an error
+    report as CSV and the answer to every batch. One rejected row withholds its
+    whole file. A rerun sends only batches that have no recorded success.
+
+    Returns a row per data row: ``source_file`` (its path), ``position`` (from 0),
+    ``error_code``, ``missing_sites``, ``message``, and the ``batch_no`` it was sent in,
+    null if its file was withheld.
+    """
+    rows = template_from_csv(read_csv_strings(spark, template))
+    path = os.path.join(out_root, "verdicts")
+    _file_verdicts(spark, rows, studies, users).write.mode("overwrite").parquet(path)
+    verdicts = spark.read.parquet(path)
+    rejected = validation.rejected_rows(verdicts)
+    files.write_csv(rejected, os.path.join(out_root, "error_report"))
+    withheld = rejected.select("source_file").distinct()
+    batches = payloads.user_import_batches(rows.join(withheld, "source_file", "left_anti"), batch_size)
+    requests = batches.select(delivery.request_id("source_file", "batch_no", "payload").alias("request_id"), "source_file",
+                              "batch_no", "row_count", F.col("payload").alias("body"))
+    delivery.deliver_once(spark, requests, send, os.path.join(out_root, "responses"), partitions)
+    batch = F.when(F.col("withheld").isNull(), F.floor(F.col("row_idx") / batch_size).cast("int"))
+    return verdicts.join(withheld.withColumn("withheld", F.lit(True)), "source_file", "left").select(
+        "source_file", F.col("row_idx").alias("position"), "error_code", "missing_sites", "message", batch.alias("batch_no"))
 
 
 def rejected_template_rows(spark: SparkSession, base: str) -> DataFrame:

@@ -30,7 +30,7 @@ def _norm(v):
         return {k: _norm(x) for k, x in v.asDict().items()}
     if isinstance(v, float) and math.isnan(v):
         return None
-    if isinstance(v, (pd.Timestamp, dt.datetime)):
+    if isinstance(v, (pd.Timestamp, dt.date)):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)

@@ -70,7 +70,7 @@ def assignment_lookups(persons: DataFrame, person_type: DataFrame, team_role: Da
                        study_site: DataFrame, latest_studies: DataFrame) -> DataFrame:
     """Distinct assignment rows with their links resolved to names (null when unmatched).
 
-    ``site_id`` is kept last for per-site work; published results drop it.
+    ``site_id`` and ``landed_at`` are kept last for further work; published results drop them.
     """
     sites = study_site.select(F.col("id").alias("site_id"), F.col("name__v").alias("site_name"))
     study = latest_studies.select(F.col("id").alias("study_id"), F.col("name__v").alias("study_name"),
@@ -79,16 +79,19 @@ def assignment_lookups(persons: DataFrame, person_type: DataFrame, team_role: Da
             .join(_dim(study_country, "study_country_id", "country"), "study_country_id", "left")
             .transform(lambda d: left_lookup(d, sites, "site_id"))
             .join(study, "study_id", "left")
-            .select(*LOOKUP_COLUMNS, "site_id"))
+            .select(*LOOKUP_COLUMNS, "site_id", "landed_at"))
+
+
+def eligible_condition(role_map: Mapping[str, str] = rules.ROLE_MAP) -> Column:
+    """External people, previously active, in a role that maps to a target role; never null."""
+    return F.coalesce((F.col("person_type") != rules.EXCLUDED_PERSON_TYPE)
+                      & (F.col("previous_study_state__c") == rules.ELIGIBLE_PREVIOUS_STATE)
+                      & F.col("team_role").isin(*role_map.keys()), F.lit(False))
 
 
 def eligible_assignments(lookups: DataFrame, role_map: Mapping[str, str] = rules.ROLE_MAP) -> DataFrame:
-    """External people, previously active, in a role that maps to a target role."""
-    return (lookups.where(F.col("person_type").isNotNull()
-                          & (F.col("person_type") != rules.EXCLUDED_PERSON_TYPE)
-                          & (F.col("previous_study_state__c") == rules.ELIGIBLE_PREVIOUS_STATE)
-                          & F.col("team_role").isin(*role_map.keys()))
-            .withColumn("study_role", study_role(F.col("team_role"), role_map)))
+    """The assignments that meet ``eligible_condition``, with their target role."""
+    return lookups.where(eligible_condition(role_map)).withColumn("study_role", study_role(F.col("team_role"), role_map))
 
 
 def map_roles(persons: DataFrame, team_role: DataFrame, role_map: Mapping[str, str] = rules.ROLE_MAP) -> DataFrame:

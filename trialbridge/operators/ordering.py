@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trialbridge.session import shared_dir
+
 DEFAULT_BLOCK = 1 << 16
 
 
@@ -115,3 +117,22 @@ def first_k_per_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequ
             remaining = remaining.join(chosen, order, "left_anti")
     return (taken.groupBy(*g).agg(F.sort_array(F.collect_list(F.struct("_i", "_r"))).alias("_all"))
             .select(*g, F.transform("_all", lambda x: x["_r"]).alias(out)))
+
+
+def previous_in_order(df: DataFrame, key: str, order_cols: Sequence[str], value_col: str, out: str) -> DataFrame:
+    """Add ``out``: the ``value_col`` (never null) of the row before, among the rows of the same ``key``; null for
+    the first. ``order_cols`` are unique per row.
+
+    Rows are cut into sorted ranges, so a window holds one range of a key at
+    most; the last value of each range is handed on to the next. Ranges are
+    checkpointed, because range partitioning reads its input twice.
+    """
+    shared_dir(df.sparkSession)
+    ranges = (df.repartitionByRange(key, *order_cols).sortWithinPartitions(key, *order_cols)
+              .withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+              .withColumn("_part", F.shiftright("_at", 33)))
+    in_range = Window.partitionBy(key, "_part").orderBy("_at")
+    ends = ranges.groupBy(key, "_part").agg(F.max_by(value_col, "_at").alias("_last"))
+    ends = ends.withColumn("_before", F.lag("_last").over(Window.partitionBy(key).orderBy("_part"))).drop("_last")
+    return (ranges.withColumn("_own", F.lag(value_col).over(in_range)).join(ends, [key, "_part"], "left")
+            .withColumn(out, F.coalesce("_own", "_before")).drop("_at", "_part", "_own", "_before"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trialbridge import rules
 from trialbridge.functions.nested import organization_names, partner_label
+from trialbridge.operators.ordering import previous_in_order
 from trialbridge.sources.pages import LOCATOR, RECORD_COLUMNS
 
 
@@ -103,3 +104,22 @@ def partner_study_counts(eligible: DataFrame, org_names: DataFrame) -> DataFrame
     return (joined.select("id", "label", F.explode_outer("organization_ids").alias("org"))
             .groupBy("label")
             .agg(F.count_distinct("id").alias("studies"), F.count_distinct("org").alias("organizations")))
+
+
+def field_changes(records: DataFrame) -> DataFrame:
+    """The audit trail of studies: each field whose value differs from the study's record before.
+
+    Records of a study follow each other by change time (null first), then by where
+    they landed. Organisations are compared by their joined names. Null is a value
+    of its own; text is compared exactly.
+    """
+    fields = [c for c in RECORD_COLUMNS if c not in ("id", "modified_date__v")]
+    value = {"organization_names": organization_names(F.col("organization_names"))}
+    rows = records.where(F.col("id").isNotNull()).select(
+        *LOCATOR, "id", "modified_date__v", F.struct(*[value.get(c, F.col(c).cast("string")).alias(c) for c in fields]).alias("now"))
+    rows = previous_in_order(rows, "id", ["modified_date__v", *LOCATOR], "now", "before")
+    pairs = F.array(*[F.struct(F.lit(c).alias("field"), F.col("before")[c].alias("old_value"), F.col("now")[c].alias("new_value"))
+                      for c in fields])
+    changed = F.filter(pairs, lambda p: ~p["old_value"].eqNullSafe(p["new_value"]))
+    return (rows.where(F.col("before").isNotNull()).select(*LOCATOR, "id", "modified_date__v", F.inline(changed))
+            .select(*LOCATOR, "field", "id", "modified_date__v", "old_value", "new_value"))

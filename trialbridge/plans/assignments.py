@@ -56,6 +56,11 @@ def eligible_assignments(spark: SparkSession, base: str) -> DataFrame:
     return A.eligible_assignments(_lookups(spark, base)).select(*A.LOOKUP_COLUMNS, "study_role")
 
 
+def eligible_with_landing(spark: SparkSession, base: str) -> DataFrame:
+    """``eligible_assignments`` with the time each row landed."""
+    return A.eligible_assignments(_lookups(spark, base)).drop("site_id")
+
+
 def map_roles(spark: SparkSession, base: str) -> DataFrame:
     """Source team roles, the target role each maps to, and assignment counts."""
     return A.map_roles(_persons(spark, base), tables.read(spark, base, "team_role"))
@@ -130,13 +135,13 @@ def assignment_current_upsert(spark: SparkSession, base: str, table_path: str |
                        A.latest_assignment_versions)
 
 
-def template_rows(eligible: DataFrame, security_policy: str = "") -> DataFrame:
+def template_rows(eligible: DataFrame, security_policy: str = "", keep: tuple[str, ...] = ()) -> DataFrame:
     """Eligible assignments reshaped into the 29-column user-import template.
 
     Renames fetched fields to template headers, copies Email to User Name and
     Study to Study Environment, sets the constant columns (overwriting fetched
     values), then keeps exactly the template columns in template order, adding
-    absent ones as null.
+    absent ones as null. ``keep`` names input columns to carry along behind them.
     """
     renamed = eligible.withColumnsRenamed({k: v for k, v in rules.PERSON_RENAMES.items() if k in eligible.columns})
     derived = renamed.withColumns({
@@ -147,7 +152,7 @@ def template_rows(eligible: DataFrame, security_policy: str = "") -> DataFrame:
     })
     have = set(derived.columns)
     return derived.select(*[F.col(f"`{h}`").cast("string").alias(h) if h in have
-                            else F.lit(None).cast("string").alias(h) for h in rules.TEMPLATE_HEADERS])
+                            else F.lit(None).cast("string").alias(h) for h in rules.TEMPLATE_HEADERS], *keep)
 
 
 def person_export(spark: SparkSession, base: str, cursor: str | None = None, out_root: str | None = None,

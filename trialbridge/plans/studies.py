@@ -70,6 +70,11 @@ def study_change_history(spark: SparkSession, base: str) -> DataFrame:
     return studies.study_change_history(tables.records(spark, base, ("id", "name__v", "modified_date__v")))
 
 
+def study_field_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Which fields of a study changed from one landed record to the next, with old and new value."""
+    return studies.field_changes(tables.records(spark, base))
+
+
 def latest_names(spark: SparkSession, base: str) -> DataFrame:
     """Every study's current name and status."""
     return studies.latest_records(tables.records(spark, base, studies.NAME_FIELDS, copies=True))
@@ -259,3 +264,16 @@ SELECT DISTINCT 'NOT_IN_TARGET' AS gap, name, id FROM elig WHERE name <> '' AND
 UNION ALL
 SELECT DISTINCT 'ONLY_IN_TARGET', name, CAST(NULL AS BIGINT) FROM keys
 WHERE name NOT IN (SELECT {sql.clean('name__v')} FROM latest)"""
+
+_TEXT_VALUES = {"organization_names": f"CASE WHEN len({_ORG_LIST}) > 0 THEN array_to_string({_ORG_LIST}, ', ') END",
+                "connect_to_vault_cdms__v": "CAST(connect_to_vault_cdms__v AS VARCHAR)"}
+_CHANGING = [c for c in page_source.RECORD_COLUMNS if c not in ("id", "modified_date__v")]
+STUDY_FIELD_CHANGES_SQL = f"""WITH {RECORDS_SQL},
+texts AS (SELECT extract_id, page_no, record_no, id, modified_date__v,
+                 [{', '.join(f"{{'field': '{c}', 'value': {_TEXT_VALUES.get(c, c)}}}" for c in _CHANGING)}] AS now
+          FROM records WHERE id IS NOT NULL),
+pairs AS (SELECT *, lag(now) OVER (PARTITION BY id ORDER BY modified_date__v NULLS FIRST, extract_id, page_no, record_no) AS old
+          FROM texts),
+fields AS (SELECT extract_id, page_no, record_no, id, modified_date__v, unnest(now) AS n, unnest(old) AS o FROM pairs WHERE old IS NOT NULL)
+SELECT extract_id, page_no, record_no, n.field AS field, id, modified_date__v, o.value AS old_value, n.value AS new_value
+FROM fields WHERE n.value IS DISTINCT FROM o.value"""

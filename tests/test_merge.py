@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from trialbridge.operators import directory
 from trialbridge.operators.assignments import PERSON_COLUMNS, latest_assignment_versions
 from trialbridge.plans import user_import
@@ -40,8 +42,9 @@ def test_directory_merge_in_two_parts(spark, small, scratch):
     accounts = spark.read.parquet(os.path.join(small, "user_account.parquet"))
     table = os.path.join(scratch, "dir2")
     entries = directory.directory_entries(accounts)
-    merge.merge(spark, table, entries.where("id % 2 = 0"), directory.pick_current_account, batch_col="id")
-    got = merge.merge(spark, table, entries, directory.pick_current_account, batch_col="id").drop("snapshot_at")
+    key = ["system", "user_key"]
+    merge.merge(spark, table, entries.where("id % 2 = 0"), directory.pick_current_account, batch_col="id", key=key)
+    got = merge.merge(spark, table, entries, directory.pick_current_account, batch_col="id", key=key).drop("snapshot_at")
     assert _rows(got) == _rows(directory.user_directory_current(accounts))
 
 
@@ -52,6 +55,32 @@ def test_merge_keeps_previous_version_readable(spark, small, scratch):
     assert merge.current_version(spark, path) == 1
     merge.merge(spark, path, persons, latest_assignment_versions)
     assert merge.current_version(spark, path) == 2
+    assert merge.read_current(spark, path, version=1).count() <= 10
+
+
+def test_merge_rewrites_only_touched_buckets(spark, scratch):
+    # Made-up states of 100 keys, then a newer one for two of them and a new key.
+    def latest(df):
+        return df.groupBy("id").agg(F.max("state").alias("state"))
+
+    path = os.path.join(scratch, "t")
+    merge.merge(spark, path, spark.range(100).selectExpr("id", "'a' state"), latest, buckets=16)
+    assert set(merge.manifest(spark, path).values()) == {1}
+    new = spark.createDataFrame([(3, "b"), (4, "b"), (200, "b")], "id long, state string")
+    for _ in range(2):
+        got = merge.merge(spark, path, new, latest, buckets=5)
+        assert {r.id: r.state for r in got.collect()} == {i: "b" if i in (3, 4) else "a" for i in range(100)} | {200: "b"}
+    versions = merge.manifest(spark, path)
+    assert len(versions) == 16 and sorted(set(versions.values())) == [1, 3]
+    assert sum(v == 3 for v in versions.values()) <= 3
+    merge.merge(spark, path, new.limit(0), latest)
+    assert merge.manifest(spark, path) == versions
+
+
+def test_merge_of_nothing_into_a_new_table(spark, scratch):
+    empty = spark.range(0)
+    assert merge.merge(spark, os.path.join(scratch, "e"), empty, lambda d: d).collect() == []
+    assert merge.merge(spark, os.path.join(scratch, "e"), spark.range(3), lambda d: d.distinct()).count() == 3
 
 
 def test_study_table_merged_extract_by_extract_in_any_order(spark, small, scratch):

@@ -67,7 +67,10 @@ def test_create_outcome_stream(spark, scale, scratch):
     got = create_outcomes.run(spark, src, cdms, root, max_files_per_trigger=1)
     assert_same(got, base, study_create.STUDY_CREATE_RECONCILE_SQL)
     want_ledger = sum(1 for r in got.collect() if r.reason is not None)
-    assert create_outcomes.ledger(spark, root, spark.read.parquet(cdms)).count() == want_ledger
+    assert create_outcomes.ledger(spark, root).count() == want_ledger
+    _forget_last_commit(root)
+    create_outcomes.run(spark, src, cdms, root, max_files_per_trigger=1)
+    assert create_outcomes.ledger(spark, root).count() == want_ledger
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])

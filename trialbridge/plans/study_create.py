@@ -19,7 +19,7 @@ from trialbridge.functions.responses import response_result
 from trialbridge.operators import creation as C
 from trialbridge.operators.ordering import first_k_per_group
 from trialbridge.plans import sqltext as sql
-from trialbridge.session import shared_dir, work_dir
+from trialbridge.session import shared_dir, stored, work_dir
 from trialbridge.sinks import delivery, files
 from trialbridge.sources import tables
 
@@ -36,8 +36,9 @@ def study_create_requests(spark: SparkSession, base: str, organization: str = ru
                           ledger_path: str | None = None) -> DataFrame:
     """Screen creation input rows into READY requests with a body, or
     MISSING_REQUIRED rows appended to the failure ledger."""
-    requests = C.study_create_requests(_log(spark, base), organization)
-    ledger_path = ledger_path or os.path.join(work_dir(spark, "study_create"), "ledger")
+    folder = work_dir(spark, "study_create")
+    requests = stored(C.study_create_requests(_log(spark, base), organization), os.path.join(folder, "requests"))
+    ledger_path = ledger_path or os.path.join(folder, "ledger")
     files.append_ledger(requests.where(F.col("status") == rules.MISSING_REQUIRED), ledger_path)
     return requests
 
@@ -53,8 +54,9 @@ def _outcomes(spark: SparkSession, base: str) -> DataFrame:
 
 def study_create_reconcile(spark: SparkSession, base: str, ledger_path: str | None = None) -> DataFrame:
     """Outcome of every creation input row; rows with a reason go to the failure ledger."""
-    outcomes = _outcomes(spark, base)
-    ledger_path = ledger_path or os.path.join(work_dir(spark, "study_create"), "ledger")
+    folder = work_dir(spark, "study_create")
+    outcomes = stored(_outcomes(spark, base), os.path.join(folder, "outcomes"))
+    ledger_path = ledger_path or os.path.join(folder, "ledger")
     files.append_ledger(C.ledger_rows(outcomes), ledger_path)
     return outcomes.drop("sent_at")
 

@@ -17,7 +17,7 @@ from trialbridge import rules
 from trialbridge.operators import directory, sites, validation
 from trialbridge.plans import sqltext as sql
 from trialbridge.sinks import delivery, payloads
-from trialbridge.session import shared_dir, work_dir
+from trialbridge.session import shared_dir, stored, work_dir
 from trialbridge.sinks import files, merge
 from trialbridge.sources import tables
 from trialbridge.sources.csv import read_csv_strings, template_from_csv
@@ -111,7 +111,7 @@ def user_import_validation(spark: SparkSession, base: str, user_col: str = "user
     The rejected rows and their messages are also written as a CSV error report
     (to ``report_dir``, or a new folder below the shared folder).
     """
-    verdicts = _verdicts(spark, base, user_col)
+    verdicts = stored(_verdicts(spark, base, user_col), work_dir(spark, "verdicts"))
     files.write_csv(validation.rejected_rows(verdicts), report_dir or work_dir(spark, "error_report"))
     return verdicts
 

@@ -67,3 +67,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """The rows written to a new folder and read back, for results that are used more than once."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -3,8 +3,9 @@
 A row's outcome depends on its whole run (an expired session at an earlier row
 halts it, whatever order the rows land in) and on the target as it is in the
 end. The stream therefore only gathers the log, one folder per micro-batch that
-a replay overwrites; the outcomes are judged over all that has landed. Each row
-has exactly one outcome and at most one ledger entry, also after a restart.
+a replay overwrites; the outcomes are judged over all that has landed. When the
+stream has caught up, failures without a ledger entry are appended to the ledger,
+keyed by run and row, so each row gets at most one, also after a restart.
 """
 
 from __future__ import annotations
@@ -43,13 +44,27 @@ def result(spark: SparkSession, out_root: str, cdms_study: DataFrame) -> DataFra
     return creation.reconcile(log, cdms_study).select(*OUTCOME_COLUMNS)
 
 
-def ledger(spark: SparkSession, out_root: str, cdms_study: DataFrame) -> DataFrame:
-    """The failure ledger: one entry per row whose outcome, as it stands now, is a failure."""
-    return creation.ledger_rows(result(spark, out_root, cdms_study))
+def append_ledger(spark: SparkSession, out_root: str, outcomes: DataFrame) -> None:
+    """Appends the failures among ``outcomes`` whose row has no ledger entry yet."""
+    path = os.path.join(out_root, "ledger")
+    failed = outcomes.where("reason IS NOT NULL").select("run_id", "row_idx", "study_master_name", "external_id", "reason")
+    if exists(spark, path):
+        failed = failed.join(spark.read.parquet(path).select("run_id", "row_idx"), ["run_id", "row_idx"], "left_anti")
+    failed.write.mode("append").parquet(path)
+
+
+def ledger(spark: SparkSession, out_root: str) -> DataFrame:
+    """The failure ledger: the first failure of each run's row, as it was when the stream had caught up."""
+    return spark.read.parquet(os.path.join(out_root, "ledger"))
 
 
 def run(spark: SparkSession, log_path: str, cdms_path: str, out_root: str,
         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the stream until it has caught up, then judge the outcomes against the target as it is by then."""
+    """Run the stream until it has caught up, then judge the outcomes against the target as it is by then
+    and add new failures to the ledger."""
     run_until_caught_up(start(spark, log_path, out_root, max_files_per_trigger))
-    return result(spark, out_root, spark.read.parquet(cdms_path))
+    path = os.path.join(out_root, "outcomes")
+    result(spark, out_root, spark.read.parquet(cdms_path)).write.mode("overwrite").parquet(path)
+    outcomes = spark.read.parquet(path)
+    append_ledger(spark, out_root, outcomes)
+    return outcomes

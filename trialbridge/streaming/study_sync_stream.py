@@ -1,11 +1,11 @@
 """The study sync as a restartable stream over landed result pages.
 
-Each micro-batch of newly landed pages is staged, partitioned by a hash bucket
-of the extract and by batch id (a replayed batch overwrites its own folders),
-together with one small summary row per page. Extracts touched by the batch
-are judged on the staged summaries of their buckets; those that are complete
-now and were not emitted before have their eligible rows (read from the staged
-pages of their buckets) written to their own ``extract_id=`` folder
+Of each micro-batch of newly landed pages the eligible rows are staged,
+partitioned by a hash bucket of the extract and by batch id (a replayed batch
+overwrites its own folders), together with one small summary row per page; the
+pages themselves are not kept. Extracts touched by the batch are judged on the
+staged summaries of their buckets; those that are complete now and were not
+emitted before have their staged rows written to their own ``extract_id=`` folder
 (overwritten on replay), are recorded as emitted, and only then is the cursor
 appended. Progress lives in the stream's checkpoint, so a restart resumes at
 the first unfinished batch: no row is written twice and none is lost.
@@ -31,13 +31,11 @@ _EMITTED_SCHEMA = T.StructType([T.StructField("extract_id", T.LongType()), T.Str
 
 def _process_batch(spark: SparkSession, out_root: str, cursor: str, batch: DataFrame, batch_id: int) -> None:
     batch = batch.persist()
-    page_columns = [f.name for f in page_source.PAGE_SCHEMA.fields]
     staging = os.path.join(out_root, "staging")
     summaries_path = os.path.join(out_root, "page_summaries")
     buckets = buckets_of(batch, "extract_id")
-    stage(batch, staging, "extract_id", batch_id)
-    # Completeness is judged on per-page summaries (no record data), which are
-    # small; full pages are read back only for extracts that just completed.
+    # All that the batch can ever add to the output.
+    stage(study_sync_rows(page_source.landed_records(batch), cursor), staging, "extract_id", batch_id)
     stage(page_source.page_summary(batch), summaries_path, "extract_id", batch_id)
     touched = batch.select("extract_id").distinct()
     summary_columns = ["extract_id", "page_no", "bad", "all_next_null", "all_next_set", "records", "bad_401"]
@@ -59,8 +57,12 @@ def _process_batch(spark: SparkSession, out_root: str, cursor: str, batch: DataF
         batch.unpersist()
         return
     done_buckets = buckets_of(complete, "extract_id")
-    pages = staged(spark, staging, done_buckets, page_columns).join(complete, "extract_id", "left_semi")
-    rows = study_sync_rows(page_source.landed_records(pages), cursor).checkpoint()
+    columns = [*page_source.LOCATOR, *page_source.RECORD_COLUMNS]
+    if exists(spark, staging):
+        rows = page_source.once(staged(spark, staging, done_buckets, columns).join(complete, "extract_id", "left_semi"))
+    else:  # no eligible row has landed yet
+        rows = study_sync_rows(page_source.landed_records(batch.limit(0)), cursor)
+    rows = rows.checkpoint()
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("extract_id").parquet(os.path.join(out_root, "output")))
     complete.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(emitted_path)

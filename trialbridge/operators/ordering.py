@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialbridge.session import shared_dir
@@ -119,20 +119,51 @@ def first_k_per_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequ
             .select(*g, F.transform("_all", lambda x: x["_r"]).alias(out)))
 
 
-def previous_in_order(df: DataFrame, key: str, order_cols: Sequence[str], value_col: str, out: str) -> DataFrame:
-    """Add ``out``: the ``value_col`` (never null) of the row before, among the rows of the same ``key``; null for
-    the first. ``order_cols`` are unique per row.
+def _sorted_ranges(df: DataFrame, key: str, order_cols: Sequence[str]) -> DataFrame:
+    """The rows cut into sorted ranges: ``_part`` numbers the range, ``_at`` orders all rows.
 
-    Rows are cut into sorted ranges, so a window holds one range of a key at
-    most; the last value of each range is handed on to the next. Ranges are
-    checkpointed, because range partitioning reads its input twice.
+    Checkpointed, because range partitioning reads its input twice.
     """
     shared_dir(df.sparkSession)
-    ranges = (df.repartitionByRange(key, *order_cols).sortWithinPartitions(key, *order_cols)
-              .withColumn("_at", F.monotonically_increasing_id()).checkpoint()
-              .withColumn("_part", F.shiftright("_at", 33)))
-    in_range = Window.partitionBy(key, "_part").orderBy("_at")
-    ends = ranges.groupBy(key, "_part").agg(F.max_by(value_col, "_at").alias("_last"))
-    ends = ends.withColumn("_before", F.lag("_last").over(Window.partitionBy(key).orderBy("_part"))).drop("_last")
-    return (ranges.withColumn("_own", F.lag(value_col).over(in_range)).join(ends, [key, "_part"], "left")
+    return (df.repartitionByRange(key, *order_cols).sortWithinPartitions(key, *order_cols)
+            .withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+            .withColumn("_part", F.shiftright("_at", 33)))
+
+
+def _with_carried(ranges: DataFrame, key: str, value_col: str, own: Column, out: str) -> DataFrame:
+    """``own``, a value found within a range, or else the last ``value_col`` of the key's ranges before it."""
+    ends = ranges.where(F.col(value_col).isNotNull()).groupBy(key, "_part").agg(F.max_by(value_col, "_at").alias("_last"))
+    parts = ranges.select(key, "_part").distinct().join(ends, [key, "_part"], "left")
+    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_before", F.last("_last", ignorenulls=True).over(earlier)).drop("_last")
+    return (ranges.withColumn("_own", own).join(parts, [key, "_part"], "left")
             .withColumn(out, F.coalesce("_own", "_before")).drop("_at", "_part", "_own", "_before"))
+
+
+def overall_position(df: DataFrame, order_cols: Sequence[str], out: str = "position") -> DataFrame:
+    """Add ``out``: the 0-based rank of each row among all rows by ``order_cols`` (unique per row)."""
+    ranges = _sorted_ranges(df, order_cols[0], order_cols[1:])
+    counts = ranges.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_at").alias("_first"))
+    # One row per range.
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")
+    return (ranges.join(counts.select("_part", shift.alias("_shift")), "_part")
+            .withColumn(out, F.col("_at") + F.col("_shift")).drop("_at", "_part", "_shift"))
+
+
+def previous_in_order(df: DataFrame, key: str, order_cols: Sequence[str], value_col: str, out: str) -> DataFrame:
+    """Add ``out``: the ``value_col`` (never null) of the row before, among the rows of the same ``key`` (never null);
+    null for the first. ``order_cols`` are unique per row.
+
+    A window holds one sorted range of a key at most; the last value of each range is handed on to the next.
+    """
+    in_range = Window.partitionBy(key, "_part").orderBy("_at")
+    return _with_carried(_sorted_ranges(df, key, order_cols), key, value_col, F.lag(value_col).over(in_range), out)
+
+
+def latest_in_order(df: DataFrame, key: str, order_cols: Sequence[str], value_col: str, out: str) -> DataFrame:
+    """Add ``out``: the last non-null ``value_col`` up to and including each row, among the rows of the same ``key``
+    (never null). Rows without a value may tie in ``order_cols``. Works in ranges like ``previous_in_order``.
+    """
+    so_far = Window.partitionBy(key, "_part").orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
+    return _with_carried(_sorted_ranges(df, key, order_cols), key, value_col, F.last(value_col, ignorenulls=True).over(so_far), out)

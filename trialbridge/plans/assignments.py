@@ -61,6 +61,11 @@ def eligible_with_landing(spark: SparkSession, base: str) -> DataFrame:
     return A.eligible_assignments(_lookups(spark, base)).drop("site_id")
 
 
+def eligible_current(spark: SparkSession, base: str) -> DataFrame:
+    """The assignments whose current version is eligible, one row per id."""
+    return A.eligible_assignments(_lookups(spark, base, A.latest_assignment_versions(_persons(spark, base))))
+
+
 def map_roles(spark: SparkSession, base: str) -> DataFrame:
     """Source team roles, the target role each maps to, and assignment counts."""
     return A.map_roles(_persons(spark, base), tables.read(spark, base, "team_role"))

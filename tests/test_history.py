@@ -11,12 +11,14 @@ from tests.oracle import assert_same
 from trialbridge.operators import history as H
 from trialbridge.operators.assignments import PERSON_COLUMNS
 from trialbridge.operators.ordering import overall_position
+from trialbridge.operators.readiness import study_readiness
 from trialbridge.plans import history as P
 from trialbridge.plans import onboarding
 from trialbridge.sinks import delivery, files
 
 CASES = [(P.assignment_study_as_of, P.ASSIGNMENT_STUDY_AS_OF_SQL), (P.investigator_gaps, P.INVESTIGATOR_GAPS_SQL),
-         (P.renamed_target_studies, P.RENAMED_TARGET_STUDIES_SQL), (onboarding.staff_onboarding, onboarding.STAFF_ONBOARDING_SQL)]
+         (P.renamed_target_studies, P.RENAMED_TARGET_STUDIES_SQL), (onboarding.staff_onboarding, onboarding.STAFF_ONBOARDING_SQL),
+         (onboarding.study_readiness, onboarding.STUDY_READINESS_SQL)]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -69,6 +71,23 @@ def test_renamed_studies(spark):
     assert got == {(1, "Old", "New", day(1), True), (4, "Four", "", day(1), False)}
 
 
+def test_what_a_study_lacks(spark):
+    # Made-up studies: one complete but for a site and an account, one unknown to the target, one without a name.
+    latest = spark.createDataFrame([(1, "S1 ", "active__v"), (2, "S2", "active__v"), (3, None, "active__v"), (4, "S4", "closed__v")],
+                                   "id long, name__v string, status__v string")
+    study_site = spark.createDataFrame([(1, "001", "active__v"), (1, " 002", "active__v"), (1, "003", "closed__v"), (2, "001", "active__v"),
+                                        (2, "001 ", "active__v"), (3, "7", "active__v")], "study_id long, name__v string, status__v string")
+    site_sets = spark.createDataFrame([("S1", ["001"]), ("", ["7"])], "study string, sites array<string>")
+    outcomes = spark.createDataFrame([("S1", "VERIFIED", 1, 0, day(2)), ("S1", "HALTED", 2, 0, day(1)), ("", "HALTED", 2, 1, day(1))],
+                                     "study_master_name string, outcome string, run_id long, row_idx long, sent_at timestamp")
+    lead, other = "CDMS Principal Investigator", "CDMS Clinical Research Coordinator"
+    staff = spark.createDataFrame([(1, "a@x", lead), (1, " a@x", other), (1, "b@x", other), (2, "A@x", other), (2, " ", lead)],
+                                  "study_id long, email__clin string, study_role string")
+    keys = spark.createDataFrame([("CDMS", "a@x"), ("CTMS", "b@x")], "system string, user_key string")
+    got = {tuple(r) for r in study_readiness(latest, study_site, site_sets, outcomes, staff, keys).collect()}
+    assert got == {(1, "S1", True, 1, "VERIFIED", 1, 1), (2, "S2", False, 1, None, 0, 1), (3, "", False, 1, None, 0, 0)}
+
+
 def test_overall_position(spark):
     rows = [(f"k{i % 50}", i) for i in range(2000)]
     got = overall_position(spark.createDataFrame(rows, "k string, i long").repartition(6), ["k", "i"]).collect()

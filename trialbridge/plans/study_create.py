@@ -171,7 +171,7 @@ SELECT run_id, row_idx, result, result = 'SUCCESS' AS submitted FROM (
     SELECT run_id, row_idx, CASE WHEN {_EXPIRED} THEN 'SESSION_EXPIRED' WHEN transport_error IS NOT NULL
         THEN transport_error WHEN http_status = 200 THEN 'SUCCESS' ELSE 'HTTP ' || http_status END AS result
     FROM create_run_log WHERE http_status IS NOT NULL OR transport_error IS NOT NULL)"""
-_OUTCOMES = f"""
+OUTCOMES_SQL = f"""
 {_CLEAN_LOG},
 halts AS (SELECT run_id, min(row_idx) FILTER (WHERE name <> '' AND gid <> '' AND {_EXPIRED}) AS h
           FROM log GROUP BY run_id),
@@ -191,11 +191,11 @@ outcomes AS (
                         WHEN 'CREATED_NOT_FOUND' THEN 'Created but not found'
                         WHEN 'CREATE_FAILED' THEN 'Creation request failed' END AS reason, sent_at, h
     FROM o)"""
-STUDY_CREATE_RECONCILE_SQL = (f"WITH {_OUTCOMES} SELECT run_id, row_idx, study_master_name, external_id, outcome, "
+STUDY_CREATE_RECONCILE_SQL = (f"WITH {OUTCOMES_SQL} SELECT run_id, row_idx, study_master_name, external_id, outcome, "
                               "error, reason FROM outcomes")
-LEDGER_SUMMARY_SQL = (f"WITH {_OUTCOMES} SELECT run_id, outcome, count(*) AS rows, min(sent_at) AS first_sent_at, "
+LEDGER_SUMMARY_SQL = (f"WITH {OUTCOMES_SQL} SELECT run_id, outcome, count(*) AS rows, min(sent_at) AS first_sent_at, "
                       "max(sent_at) AS last_sent_at FROM outcomes GROUP BY run_id, outcome")
-HALT_ON_EXPIRY_SQL = (f"WITH {_OUTCOMES} SELECT run_id, any_value(h) AS halt_row_idx, count(*) AS rows_total, "
+HALT_ON_EXPIRY_SQL = (f"WITH {OUTCOMES_SQL} SELECT run_id, any_value(h) AS halt_row_idx, count(*) AS rows_total, "
                       "count(*) FILTER (WHERE h IS NOT NULL AND row_idx >= h) AS rows_halted FROM outcomes "
                       "GROUP BY run_id")
 REQUIRED_VALUE_SPLIT_SQL = f"""WITH {_CLEAN_LOG}

@@ -10,7 +10,8 @@ from trialbridge.__main__ import jobs, main
 def test_jobs_are_listed():
     names = jobs()
     for expected in ("rejected_template_rows", "study_sync", "study_create_reconcile", "person_export",
-                     "user_import_release", "study_sync_stream"):
+                     "user_import_release", "study_sync_stream", "study_creation_from_sync", "study_staff_by_month",
+                     "investigator_gaps", "staff_onboarding"):
         assert expected in names
 
 

@@ -14,10 +14,12 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from trialbridge.plans import assignments, studies, study_create, study_sync, streams, user_import
+from trialbridge.plans import (assignments, creation_delivery, history, onboarding, staffing, streams, studies, study_create,
+                               study_sync, user_import)
 from trialbridge.session import build_session
 
-MODULES = (user_import, studies, assignments, study_create, study_sync, streams)
+MODULES = (user_import, studies, assignments, staffing, history, onboarding, study_create, creation_delivery, study_sync,
+           streams)
 
 
 def jobs() -> dict[str, Callable]:

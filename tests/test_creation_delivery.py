@@ -7,7 +7,9 @@ import os
 import pytest
 
 from tests.oracle import assert_same
+from trialbridge.functions.responses import body_expired
 from trialbridge.plans import creation_delivery as P
+from trialbridge.plans.study_create import ready_requests
 from trialbridge.sinks import delivery, files
 
 EXPIRED = '{"errors": ["x", {"type": "INVALID_SESSION_ID"}]}'
@@ -69,3 +71,28 @@ def test_created_studies_get_outcomes(spark, scratch):
         (2, 1, 0): (11, "b", "VERIFIED", "HTTP 500"), (2, 1, 1): (14, "e", "MISSING_REQUIRED", None),
         (2, 1, 2): (15, "e", "CREATED_NOT_FOUND", None)}
     assert files.read_ledger(spark, os.path.join(scratch, "ledger")).count() == 2
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_rounds_until_verified(spark, scale):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    log = spark.read.parquet(os.path.join(base, "create_run_log.parquet"))
+    answers = {(r.run_id, r.row_idx, r.attempt_no): r for r in
+               spark.read.parquet(os.path.join(base, "create_attempt.parquet")).collect()}
+    keys = sorted((r.run_id, r.row_idx) for r in ready_requests(log).collect())
+    sent, verified = dict.fromkeys(keys, 0), {}
+    for number in range(1, 4):
+        stopped = set()
+        for key in keys:
+            if key in verified or key[0] in stopped:
+                continue
+            sent[key] += 1
+            got = answers.get((*key, sent[key]))
+            if got and body_expired(got.response_body):
+                stopped.add(key[0])
+            elif got and got.found:
+                verified[key] = number
+    want = {k: (sent[k], verified.get(k), "VERIFIED" if k in verified else "GIVEN_UP" if sent[k] else "NOT_SENT") for k in keys}
+    got = P.create_retry_until_verified(spark, base, max_rounds=3).collect()
+    assert {(r.run_id, r.row_idx): (r.attempts, r.verified_round, r.outcome) for r in got} == want
+    assert len(got) == len(want)

@@ -7,11 +7,13 @@ session. Every answer is stored before anything is judged or sent again.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trialbridge import rules
+from trialbridge.functions.responses import session_expired
 from trialbridge.functions.text import clean
 from trialbridge.operators import creation as C
 from trialbridge.plans import sqltext as sql
@@ -50,6 +52,66 @@ def study_create_delivery_log(spark: SparkSession, base: str, first: delivery.Re
     return delivery.deliver_pending_runs(spark, requests, second, store)
 
 
+def numbered_answers(answers: DataFrame) -> DataFrame:
+    """Stored answers with ``attempt_no``: the how-manieth sending of its request each one answers."""
+    sendings = Window.partitionBy("run_id", "row_idx").orderBy("delivery")
+    return answers.withColumn("attempt_no", F.row_number().over(sendings))
+
+
+def create_in_rounds(spark: SparkSession, requests: DataFrame, send_round: Callable[[DataFrame], tuple[DataFrame, delivery.RequestSender]],
+                     found: Callable[[DataFrame], DataFrame], store: str, max_rounds: int) -> DataFrame:
+    """Sends creation requests round after round until the target has every study, or ``max_rounds`` are over.
+
+    A round sends the unverified requests of each run in row order; an expired session ends the run's round, and its
+    later requests wait for the next. Which requests are due is read from the answers stored so far. ``send_round``
+    gets them (with ``attempt_no``) and returns them with whatever the sender needs, and the sender. ``found`` gets all
+    numbered answers and returns those after which the target had the study; an expired answer never counts.
+
+    Returns per request how often it was sent, the round that verified it, and its outcome.
+    """
+    def verified(answers: DataFrame) -> DataFrame:
+        valid = numbered_answers(answers).where(~session_expired(F.col("response_body")))
+        return found(valid).groupBy("run_id", "row_idx").agg(F.min("delivery").alias("verified_round"))
+
+    for number in range(1, max_rounds + 1):
+        answers = delivery.answer_log(spark, store)
+        sent = answers.groupBy("run_id", "row_idx").agg(F.count("*").alias("sent"))
+        due = (requests.join(verified(answers), ["run_id", "row_idx"], "left_anti").join(sent, ["run_id", "row_idx"], "left")
+               .withColumn("attempt_no", F.coalesce("sent", F.lit(0)) + 1).drop("sent"))
+        if due.isEmpty():
+            break
+        due, send_one = send_round(due)
+        delivery.deliver_runs(due, send_one, number).write.mode("append").parquet(store)
+    answers = delivery.answer_log(spark, store)
+    sent = answers.groupBy("run_id", "row_idx").agg(F.count("*").alias("sent"))
+    outcome = (F.when(F.col("verified_round").isNotNull(), rules.VERIFIED).when(F.col("sent").isNull(), "NOT_SENT")
+               .otherwise("GIVEN_UP"))
+    return (requests.select("run_id", "row_idx").join(sent, ["run_id", "row_idx"], "left")
+            .join(verified(answers), ["run_id", "row_idx"], "left")
+            .select("run_id", "row_idx", F.coalesce("sent", F.lit(0)).cast("int").alias("attempts"),
+                    F.col("verified_round").cast("int").alias("verified_round"), outcome.alias("outcome")))
+
+
+def answer_of_attempt(request: dict) -> dict:
+    """A sender for dry runs: the answer recorded for this attempt; without one the call fails."""
+    return request["recorded"] or {"http_status": None, "response_body": None, "transport_error": "No answer"}
+
+
+def create_retry_until_verified(spark: SparkSession, base: str, max_rounds: int = 5, store: str | None = None) -> DataFrame:
+    """The logged creation runs sent again, round after round, against the answers recorded for each attempt."""
+    attempts = tables.read(spark, base, "create_attempt")
+    key = ["run_id", "row_idx", "attempt_no"]
+
+    def send_round(due: DataFrame) -> tuple[DataFrame, delivery.RequestSender]:
+        return due.join(attempts.select(*key, _answer().alias("recorded")), key, "left"), answer_of_attempt
+
+    def found(answers: DataFrame) -> DataFrame:
+        return answers.join(attempts.where("found").select(*key), key, "left_semi")
+
+    store = store or os.path.join(work_dir(spark, "study_create"), "answers")
+    return create_in_rounds(spark, ready_requests(tables.read(spark, base, "create_run_log")), send_round, found, store, max_rounds)
+
+
 def latest_answers(run_log: DataFrame) -> DataFrame:
     """``name`` and the latest logged answer to a request for it, as ``recorded``."""
     answered = run_log.where(F.col("http_status").isNotNull() | F.col("transport_error").isNotNull())

@@ -24,6 +24,8 @@ from trialbridge.llm.text import GOLDEN, byte_values, documents_of, utf8
 WINDOW, CHUNK = 16, 1024
 #: Bytes of chunks whose tokens a task remembers.
 REMEMBERED = 24 << 20
+#: Characters that are encoded at once with tiktoken, which overflows its stack on about a million spaces.
+LONGEST = 1 << 18
 #: How byte-level BPE tokenizers split a text into words before merging.
 WORD_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -46,7 +48,8 @@ def token_bytes(spec: str) -> list[bytes]:
 
 
 class ChunkEncoder:
-    """Encodes with tiktoken, whose merge ranks are the token ids of the tokenizer file."""
+    """Encodes with tiktoken, whose merge ranks are the token ids of the tokenizer file; very long pieces
+    with the tokenizers library, which is slower and gives the same ids."""
 
     def __init__(self, spec: str):
         import tiktoken
@@ -60,21 +63,31 @@ class ChunkEncoder:
         self.special_split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.coder = tiktoken.Encoding("corpus", pat_str=WORD_SPLIT, special_tokens={}, mergeable_ranks={
             b: i for i, b in enumerate(table) if b and i not in self.special.values()})
+        self.spec, self.library = spec, None
         self.sizes = np.array([len(b) for b in table], np.int64)
         self.known: dict[bytes, np.ndarray] = {}
         self.held = 0
         self.values = byte_values(False)
 
+    def _ids(self, text: str) -> list[int]:
+        if len(text) <= LONGEST:
+            return self.coder.encode_ordinary(text)
+        if self.library is None:
+            from tokenizers import Tokenizer
+
+            self.library = Tokenizer.from_str(self.spec)
+        return self.library.encode(text, add_special_tokens=False).ids
+
     def _encode(self, pieces: list[bytes]) -> None:
         for piece in pieces:
             if piece not in self.known:
-                self.known[piece] = np.array(self.coder.encode_ordinary(piece.decode()), np.int32)
+                self.known[piece] = np.array(self._ids(piece.decode()), np.int32)
                 self.held += len(piece)
 
     def _with_special(self, text: str) -> np.ndarray:
         """A text that spells out special tokens: they are single tokens, and the parts between stand alone."""
         return np.array([i for part in self.special_split.split(text)
-                         for i in ([self.special[part]] if part in self.special else self.coder.encode_ordinary(part))],
+                         for i in ([self.special[part]] if part in self.special else self._ids(part))],
                         np.int32)
 
     def cuts(self, data: np.ndarray) -> np.ndarray:

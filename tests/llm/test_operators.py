@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from corpus_pipeline import known_language
-from trialbridge.llm import bpe_codec, near_dedup
+from trialbridge.llm import bpe_codec, near_dedup, substring_dedup
 from trialbridge.llm.decontamination import find_contamination
 from trialbridge.llm.language_id import identify_languages, learn_languages
 from trialbridge.llm.line_dedup import remove_common_lines
@@ -50,7 +50,9 @@ def made_texts(seed: int = 1) -> list[str | None]:
     return [*texts, None, "", "   ", "one", "é ß " * 30, "long " * 3000]
 
 
-def test_repeated_passages(spark):
+@pytest.mark.parametrize("range_bytes", [substring_dedup.RANGE_BYTES, 2000])
+def test_repeated_passages(spark, monkeypatch, range_bytes):
+    monkeypatch.setattr(substring_dedup, "RANGE_BYTES", range_bytes)
     texts, window, seen, want = made_texts(), 20, set(), {}
     for i, t in enumerate(texts):
         words = re.findall(r"[^\x20\x09-\x0D]+", t or "")
@@ -65,6 +67,12 @@ def test_repeated_passages(spark):
     assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in out} == want
 
 
+def test_blocks_do_not_grow_with_the_number_of_hash_ranges():
+    words = [mix(np.arange(1, 101) + 100 * i) for i in range(2000)]
+    few, many = (substring_dedup._chunk_blocks([*range(2000)], words, 20, parts).nbytes for parts in (16, 64))
+    assert many < 1.05 * few
+
+
 def test_common_lines(spark):
     line = "This line of more than forty characters is boilerplate É."
     texts = [f"own {i}\n  {line.upper().replace('É', 'É')}\t\nend" for i in range(6)] + [line + "\n" + line, None, "", "short\n" * 3]

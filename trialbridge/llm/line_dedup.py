@@ -1,7 +1,9 @@
 """Removing boilerplate lines that recur in many documents.
 
 Only hashes of line keys are shuffled: range-partitioned and sorted by hash,
-document and position, so that a very common line spreads over several tasks.
+document and position, so that a very common line spreads over several ranges.
+Each range sums up its keys, and a key's ranges learn from the sums of all of
+them whether it is common, so no task ever gets all places of one line.
 What comes back per document is a compressed keep bitmap, never text.
 """
 
@@ -21,7 +23,7 @@ def _lines(text: F.Column) -> F.Column:
 
 
 def line_keys(docs: DataFrame, min_chars: int) -> DataFrame:
-    """(key hash, document, positions) of every line key of at least ``min_chars`` characters, in hash order."""
+    """(key hash, document, positions, range) of every line key of at least ``min_chars`` characters, in hash order."""
     lines = docs.select("doc_id", F.posexplode(_lines(F.col("text"))).alias("pos", "line"))
     long = (lines.where(F.length("line") >= min_chars).select("doc_id", "pos", F.btrim("line", F.lit(WHITE)).alias("key"))
             .where(F.length("key") >= min_chars))
@@ -31,16 +33,19 @@ def line_keys(docs: DataFrame, min_chars: int) -> DataFrame:
     hashed = saved(long.select("doc_id", "pos", key.alias("key")).select(
         F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"), "doc_id", "pos"))
     return (hashed.repartitionByRange("h1", "h2", "doc_id").sortWithinPartitions("h1", "h2", "doc_id", "pos")
-            .groupBy("h1", "h2", "doc_id").agg(F.collect_list("pos").alias("positions")))
+            .groupBy("h1", "h2", "doc_id").agg(F.collect_list("pos").alias("positions"))
+            .withColumn("range", F.spark_partition_id()))
 
 
 def keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
     """For documents that lose lines: ``keep``, a map from block number to the 64 keep bits of that block of
     lines (a block without an entry is kept whole), and ``n_dropped``."""
     keys = saved(line_keys(docs, min_chars))
-    common = (keys.groupBy("h1", "h2").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
-              .where(F.col("n_docs") >= min_docs).drop("n_docs"))
-    dropped = (keys.join(common, ["h1", "h2"]).where(F.col("doc_id") != F.col("keeper"))
+    in_range = keys.groupBy("h1", "h2", "range").agg(F.count("*").alias("n"), F.max("doc_id").alias("last"))
+    common = (in_range.groupBy("h1", "h2").agg(F.sum("n").alias("n_docs"), F.max("last").alias("keeper"),
+                                               F.collect_list("range").alias("ranges"))
+              .where(F.col("n_docs") >= min_docs).select("h1", "h2", "keeper", F.explode("ranges").alias("range")))
+    dropped = (keys.join(common, ["h1", "h2", "range"]).where(F.col("doc_id") != F.col("keeper"))
                .select("doc_id", F.explode("positions").alias("pos")))
     blocks = (dropped.groupBy("doc_id", F.shiftright("pos", 6).alias("block"))
               .agg(F.bit_or(F.expr("shiftleft(1L, pos & 63)")).alias("bits")))

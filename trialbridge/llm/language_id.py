@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialbridge.llm.text import mix
+from trialbridge.llm.text import documents_of, mix, saved
 
 UNKNOWN = "und"
 HASHES = 3
@@ -76,18 +76,19 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def learn_languages(labelled: DataFrame, most_grams: int = 20000, share: float = 0.3) -> LanguageFilters:
+def learn_languages(labelled: DataFrame, rarest: float = 1e-6, share: float = 0.3) -> LanguageFilters:
     """Filters from all rows of (``text``, ``lang``); rows with a null are left out.
 
-    A language's filter holds its ``most_grams`` most frequent n-grams, of those
-    that it uses at least ``share`` times as often as any other language does.
+    A language's filter holds the n-grams that it uses at least ``share`` times as often as any other language does:
+    words quoted from other languages would else fill every filter as the corpus grows. An n-gram also has to make up
+    at least ``rarest`` of the language's, so a language has at most ``1 / rarest``; the filter's size follows from
+    their number.
     """
-    counts = gram_counts(labelled)
-    by_lang, by_gram = Window.partitionBy("lang"), Window.partitionBy("gram")
-    typical = (counts.withColumn("rate", F.col("n") / F.sum("n").over(by_lang))
-               .withColumn("top", F.max("rate").over(by_gram)).where(F.col("rate") >= share * F.col("top"))
-               .withColumn("rank", F.row_number().over(by_lang.orderBy(F.desc("n"), "gram")))
-               .where(F.col("rank") <= most_grams))
+    counts = saved(gram_counts(labelled))
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    rates = counts.join(totals, "lang").select("lang", "gram", (F.col("n") / F.col("total")).alias("rate"))
+    typical = (rates.withColumn("top", F.max("rate").over(Window.partitionBy("gram")))
+               .where((F.col("rate") >= share * F.col("top")) & (F.col("rate") >= rarest)))
     rows = typical.groupBy("lang").agg(F.collect_list("gram").alias("grams")).orderBy("lang").collect()
     size = 1 << max(10, int(16 * max([1, *(len(r.grams) for r in rows)])).bit_length())
     slots = np.zeros((max(1, -(-len(rows) // 64)), size), np.uint64)
@@ -127,8 +128,6 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     ``und`` with score 0 stands for a null text and one without letters. Texts
     are read whole. If two languages tie, the first by name is given.
     """
-    from trialbridge.llm.text import documents_of
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letter, names = letters(), np.array([*filters.languages, UNKNOWN], object)
         for batch in batches:

@@ -48,19 +48,21 @@ def features_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     for low, high in ((65, 90), (48, 57), (33, 47), (58, 64), (91, 96), (123, 126), (10, 10), (128, 255)):
         total = np.concatenate([[0], np.cumsum((data >= low) & (data <= high))])
         shares.append((total[offsets[1:]] - total[offsets[:-1]]) / np.maximum(n_bytes, 1))
-    # How much the words repeat: distinct slots of each row against its words.
+    # Equal words of a row are one feature.
     row = np.repeat(np.arange(len(n_words)), n_words)
-    distinct = np.bincount(np.unique(row * WORD_SLOTS + slot) // WORD_SLOTS, minlength=len(n_words))
+    found, times = np.unique(row * WORD_SLOTS + slot, return_counts=True)
+    row, slot = found // WORD_SLOTS, found % WORD_SLOTS
+    distinct = np.bincount(row, minlength=len(n_words))
     shape = [np.log2(n_bytes + 1) / 20, np.log2(n_words + 1) / 16, n_bytes / np.maximum(n_words, 1) / 24,
              distinct / np.maximum(n_words, 1), *(np.sqrt(s) for s in shares)]
     steps = np.stack([WORD_SLOTS + k * STEPS + np.clip((s * STEPS).astype(np.int64), 0, STEPS - 1)
                       for k, s in enumerate(shape)], axis=1)
-    sizes = n_words + len(shape)
+    sizes = distinct + len(shape)
     out_cuts = np.concatenate([[0], np.cumsum(sizes)])
     features, values = np.empty(out_cuts[-1], np.int32), np.empty(out_cuts[-1], np.float32)
-    is_word = np.arange(out_cuts[-1]) - np.repeat(out_cuts[:-1], sizes) < np.repeat(n_words, sizes)
+    is_word = np.arange(out_cuts[-1]) - np.repeat(out_cuts[:-1], sizes) < np.repeat(distinct, sizes)
     features[is_word], features[~is_word] = slot, steps.ravel()
-    values[is_word] = np.repeat(1 / np.sqrt(np.maximum(n_words, 1)), n_words)
+    values[is_word] = times / np.sqrt(n_words[row])
     values[~is_word] = 0.5
     return features, values, out_cuts
 
@@ -109,7 +111,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 4000) ->
     """A model from ``labels`` (``doc_id``, ``label`` 0 or 1; nulls are left out).
 
     At most ``most_rows`` labelled documents are used, chosen by a hash of their
-    id. Without both labels the model gives every text one score.
+    id, and each sends at most ``N_FEATURES`` features, however long it is.
+    Without both labels the model gives every text one score.
     """
     chosen = (labels.select(F.col("doc_id").cast("long"), F.col("label").cast("int")).dropna()
               .groupBy("doc_id").agg(F.max("label").alias("label"))

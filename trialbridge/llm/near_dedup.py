@@ -203,8 +203,11 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     Returns ``doc_id``, ``n_shingles`` (distinct ones) and ``component_id`` (the
     smallest id in the group). Words are separated by spaces and the controls 9
     to 13; A-Z count as a-z. A text of fewer than ``shingle`` words is one shingle;
-    null texts and texts without words stand alone.
+    null texts and texts without words stand alone. The bands are made for 80 %
+    and more; a lower ``percent`` would lose links and is an error.
     """
+    if not 80 <= percent <= 100:
+        raise ValueError(f"percent must be from 80 to 100, not {percent}")
     rows = documents_of(docs)
     features = saved(rows.mapInArrow(_features(shingle), FEATURES))
     same_set = features.where("n_shingles > 0").groupBy("set1", "set2", "n_shingles").agg(

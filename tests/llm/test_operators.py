@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpus_pipeline import known_language
@@ -17,10 +19,10 @@ from trialbridge.llm.language_id import identify_languages, learn_languages
 from trialbridge.llm.line_dedup import remove_common_lines
 from trialbridge.llm.near_dedup import near_duplicate_groups
 from trialbridge.llm.phrase_fingerprint import compare_with_edits, fingerprint_documents
-from trialbridge.llm.quality_model import learn_quality, score_quality
-from trialbridge.llm.secret_scan import find_secrets, guess_bits, secret_spans
+from trialbridge.llm.quality_model import features_of, learn_quality, score_quality
+from trialbridge.llm.secret_scan import find_secrets, guess_bits, learn_words, secret_spans
 from trialbridge.llm.substring_dedup import remove_repeated_passages
-from trialbridge.llm.text import mix
+from trialbridge.llm.text import mix, utf8
 from trialbridge.llm.url_lists import address_patterns, evaluate_captures
 
 # Columns named like those that the operators use inside.
@@ -81,6 +83,26 @@ def test_common_lines(spark):
     assert (out[0].n_lines, out[0].n_dropped, out[6].n_dropped, out[7].n_lines, out[9].n_lines) == (3, 1, 0, 1, 4)
 
 
+def test_common_lines_against_a_plain_version(spark):
+    rng = random.Random(7)
+    lines = [f"{'x' * (36 + i % 8)} line {i % 10}" for i in range(12)] + ["short", "", "É" * 40, "  "]
+    texts = ["\n".join(rng.choice(["", " ", "\t"]) + rng.choice([str.upper, str])(rng.choice(lines))
+                       for _ in range(rng.randint(0, 130))) for _ in range(40)]
+    texts += [lines[0]] * 300 + [None]
+    white, fold = " \t\n\x0b\x0c\r", str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    split = [[(line, line.strip(white).translate(fold)) for line in (t or "").split("\n")] for t in texts]
+    holders: dict[str, set[int]] = {}
+    for i, rows in enumerate(split):
+        for _, key in rows:
+            holders.setdefault(key, set()).add(i)
+    want = {}
+    for i, rows in enumerate(split):
+        kept = [line for line, key in rows if len(key) < 40 or len(holders[key]) < 5 or i == max(holders[key])]
+        want[i] = (len(rows), len(rows) - len(kept), "\n".join(kept))
+    out = remove_common_lines(docs(spark, texts).repartition(5)).collect()
+    assert {r.doc_id: (r.n_lines, r.n_dropped, r.text) for r in out} == want
+
+
 def edited_copies() -> list[str]:
     """Copies of one text with a few changed words each: similarities on both sides of 0.8."""
     rng = random.Random(3)
@@ -106,6 +128,11 @@ def test_near_duplicate_groups(spark, monkeypatch, block_bytes):
     assert out == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group, strict=True))}
 
 
+def test_near_duplicates_need_a_similarity_that_the_bands_find(spark):
+    with pytest.raises(ValueError, match="percent"):
+        near_duplicate_groups(docs(spark, ["a"]), percent=60)
+
+
 def test_sketches_estimate_similarity():
     hashes = mix(np.arange(1, 1101))
     hashes, other = np.sort(hashes[:1000]), np.sort(hashes[100:])
@@ -171,6 +198,29 @@ def test_secrets(spark):
     assert guess_bits("password") < guess_bits("qwertyui99") < guess_bits("Xk9#vQ2!mZ")
 
 
+def test_guess_costs_of_long_values():
+    # All values here are made up.
+    rng = random.Random(2)
+    block = "".join(rng.choices("abcdefghijkmnopqrstuvwxyz", k=30))
+    assert guess_bits(block * 4) < guess_bits(block) + 15
+    assert guess_bits("donaudampfschifffahrtsgesellschaft", {"donaudampfschifffahrtsgesellschaft": 12.0}) == 13
+    start = time.process_time()
+    assert guess_bits("-" * 100_000) < 15
+    assert guess_bits("ab" * 50_000) < 25
+    assert time.process_time() - start < 5
+
+
+def test_words_of_the_documents_are_easy_to_guess(spark):
+    # All credentials here are made up.
+    prose = ["the elephant met a giraffe, and the elephant left"] * 5
+    texts = [*prose, "login: elephantgiraffe", "login: qzjvkxwpfhbtmrc"]
+    words = learn_words(docs(spark, texts))
+    assert "elephantgiraffe" not in words and "qzjvkxwpfhbtmrc" not in words
+    assert guess_bits("elephantgiraffe", words) < 15 < 36 < guess_bits("qzjvkxwpfhbtmrc", words)
+    out = {r.doc_id: len(r.spans) for r in find_secrets(docs(spark, texts)).collect()}
+    assert (out[5], out[6]) == (0, 1)
+
+
 @pytest.mark.parametrize(("text", "want"), [
     ("DB_PASSWORD=Xk9#vQ2!mZr7", [("password", 12, 24)]),
     ("user_pwd: Xk9#vQ2!mZr7", [("password", 10, 22)]),
@@ -200,6 +250,26 @@ def test_languages_and_quality_on_held_out_rows(spark):
     assert all(0 <= r.score <= 1 for r in score_quality(odd, model).collect())
 
 
+def test_languages_with_many_letters(spark):
+    # Made-up texts: every character of a large script once, in random order.
+    rng = random.Random(4)
+    scripts = {"a": [chr(c) for c in range(0x4E00, 0x9F00)] * 2, "b": [chr(c) for c in range(0xAC00, 0xD7A0)] * 3}
+    for letters in scripts.values():
+        rng.shuffle(letters)
+    filters = learn_languages(spark.createDataFrame([(k, "".join(v)) for k, v in scripts.items()], "lang string, text string"))
+    texts = ["".join(v[at:at + 6]) for v in scripts.values() for at in range(0, 30000, 3000)]
+    out = identify_languages(docs(spark, texts), filters).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in out] == ["a"] * 10 + ["b"] * 10
+    assert min(r.score for r in out) > 0.9
+
+
+def test_equal_words_are_one_feature():
+    data, offsets = utf8(pa.array(["word " * 100_000 + "other", None, "a b a"]))
+    features, values, cuts = features_of(data, offsets)
+    assert np.diff(cuts).tolist() == [14, 12, 14]
+    assert abs(values[:2].sum() - 100_001 ** 0.5) < 0.01
+
+
 def test_unlabelled_documents_with_letters_stay(spark):
     table = docs(spark, ["some words", "é", "12 !", "", None]).selectExpr("*", "cast(null as string) as lang")
     assert sorted(r.doc_id for r in known_language(spark, table, "").collect()) == [0, 1]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trialbridge.llm.bpe_codec import encode_documents, tokenizer_json
 from trialbridge.llm.decontamination import find_contamination
 from trialbridge.llm.language_id import UNKNOWN, identify_languages, learn_languages
-from trialbridge.llm.line_dedup import remove_common_lines
+from trialbridge.llm.line_dedup import WHITE, remove_common_lines
 from trialbridge.llm.near_dedup import near_duplicate_groups
 from trialbridge.llm.text import documents_of
 from trialbridge.session import table, work_dir
@@ -35,10 +35,13 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Removes lines that at least five documents share; documents of which nothing is left go."""
-    kept = remove_common_lines(docs).select(F.col("doc_id").alias("_id"), F.col("text").alias("_text"))
-    rows = docs.drop("text", "n_chars").join(kept, F.col("doc_id") == F.col("_id")).where(F.trim("_text") != "")
-    return rows.withColumns({"text": F.col("_text"), "n_chars": F.length("_text").cast(docs.schema["n_chars"].dataType)}
-                            ).select(docs.columns)
+    text = F.col("kept.text")
+    changed = {"text": text}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    rows = docs.alias("docs").join(remove_common_lines(docs).alias("kept"), F.col("docs.doc_id") == F.col("kept.doc_id"))
+    return rows.where(F.btrim(text, F.lit(WHITE)) != "").select(
+        *[changed.get(c, F.col(f"docs.`{c}`")).alias(c) for c in docs.columns])
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

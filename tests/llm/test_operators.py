@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from corpus_pipeline import known_language
+from corpus_pipeline import known_language, without_common_lines
 from trialbridge.llm import bpe_codec, near_dedup, substring_dedup
 from trialbridge.llm.decontamination import find_contamination
 from trialbridge.llm.language_id import identify_languages, learn_languages
@@ -103,6 +103,17 @@ def test_common_lines_against_a_plain_version(spark):
     assert {r.doc_id: (r.n_lines, r.n_dropped, r.text) for r in out} == want
 
 
+def test_documents_left_without_lines_go(spark):
+    line = "This line of more than forty characters is boilerplate."
+    table = docs(spark, [*[f"{line}\n\n \t"] * 5, f"{line}\nown", f"{line}\nlast", None]).selectExpr(
+        "*", "'x' as _id", "'y' as _text", "'z' as n_dropped")
+    out = without_common_lines(spark, table, "")
+    assert out.columns == table.columns
+    assert {r.doc_id: r.text for r in out.collect()} == {5: "own", 6: f"{line}\nlast"}
+    counted = without_common_lines(spark, table.selectExpr("*", "99 as n_chars"), "")
+    assert {r.doc_id: r.n_chars for r in counted.collect()} == {5: 3, 6: len(line) + 5}
+
+
 def edited_copies() -> list[str]:
     """Copies of one text with a few changed words each: similarities on both sides of 0.8."""
     rng = random.Random(3)

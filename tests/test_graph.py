@@ -62,3 +62,26 @@ def test_components_of_a_long_chain(spark):
     got = {r.node: r.label for r in connected_components(spark, nodes, edges).collect()}
     assert all(got[f"k{i:03d}"] == "k000" for i in range(200))
     assert got["x2"] == "x1" and got["solo"] == "solo"
+
+
+def _one_edit(a: str, b: str) -> bool:
+    """Whether one character inserted, deleted or replaced turns ``a`` into ``b``."""
+    short, long = sorted((a, b), key=len)
+    i = next((i for i, (x, y) in enumerate(zip(short, long)) if x != y), len(short))
+    return a != b and len(long) - len(short) <= 1 and short[i + (len(short) == len(long)):] == long[i + 1:]
+
+
+def test_near_duplicate_keys_match_brute_force_without_a_broadcast(spark, capsys):
+    from trialbridge.operators.directory import near_duplicate_user_keys
+    # Made-up user names: repeated letters, letter-case variants, accents, symbols beyond 16 bits, swapped neighbours.
+    names = ["a", "b", "ab", "ba", "aab", "aaab", "abb", "Aab", "aAB", "abab", "baba", "zoe", "zoë", "Zoë", "zo", "ozë", "x😀", "x😁", "x",
+             "mei.gauth1", "mei.gauth12", "mei.gauth21", "mei.gauth112", "MEI.gauth12", "ei.gauth12", "nobody.near", ""]
+    systems = {n: {"CDMS", "CTMS"} if i % 3 == 0 else {"CDMS"} if i % 3 == 1 else {"CTMS"} for i, n in enumerate(names)}
+    found = near_duplicate_user_keys(spark.createDataFrame([(s, n) for n in names for s in systems[n]], "system string, user_key string"))
+    want = {(a, b, int(a.lower() != b.lower()), bool(systems[a] & systems[b])) for a in names for b in names
+            if "" < a < b and (a.lower() == b.lower() or _one_edit(a.lower(), b.lower()))}
+    rows = [tuple(r) for r in found.collect()]
+    assert len(rows) == len(want) and {*rows} == want
+    # A broadcast side, here as large as the directory, would pass through the driver.
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trialbridge.functions.text import clean, email_key
@@ -73,52 +73,49 @@ def user_directory_current(user_account: DataFrame) -> DataFrame:
     return pick_current_account(directory_entries(user_account)).drop("snapshot_at")
 
 
-def _deletions(col: str) -> F.Column:
-    """Every (position, string with that one character removed)."""
-    s = F.col(col)
-    positions = F.when(F.length(s) > 0, F.sequence(F.lit(0), F.length(s) - 1)).otherwise(F.array().cast("array<int>"))
-    return F.transform(positions,
-                       lambda i: F.struct(i.alias("pos"),
-                                          F.concat(F.substring(s, F.lit(1), i), F.substring(s, i + 2, F.lit(1 << 30)))
-                                          .alias("variant")))
+def _shortened(text: str) -> F.Column:
+    """Hashes of a text: whole (position 0), then without its 1st, 2nd, ... character."""
+    s = F.col(text)
+    return F.transform(F.sequence(F.lit(0), F.length(s)),
+                       lambda i: F.xxhash64(F.concat(F.substring(s, F.lit(1), i - 1), F.substring(s, i + 1, F.lit(1 << 30)))))
 
 
-def near_duplicate_user_keys(keys: DataFrame) -> DataFrame:
-    """Pairs of different keys whose lower-cased forms are equal or one edit apart.
+def _close_forms(forms: DataFrame) -> DataFrame:
+    """Pairs of different ``form`` ids whose ``lowered`` texts are probably one edit apart; none that are get lost.
 
-    Candidates come from exact joins, never from comparing all pairs: equal
-    lower-cased forms; a shared single-character deletion at the same position
-    (one substitution); or one form equal to a deletion of the other (one
-    insertion). Each join hit is a true pair, so the candidates are the answer.
+    Candidates come from exact joins, never from comparing all pairs: texts that are equal once each lacks the
+    character at the same position (one replaced), or once the longer one lacks a character (one inserted).
+    Few shortened texts occur in two forms, so the others are dropped before anything is joined.
     """
-    base = keys.where(F.col("user_key") != "").select("system", "user_key")
-    # Distinct keys and their deletions feed several joins: write each once.
+    found = forms.select("form", F.posexplode(_shortened("lowered")).alias("removed", "hash"))
+    same_hash = Window.partitionBy("hash")
+    shared = (found.withColumns({"_first": F.min("form").over(same_hash), "_last": F.max("form").over(same_hash)})
+              .where("_first < _last").select("form", "removed", "hash").checkpoint())
+    one = shared.withColumnRenamed("form", "form_a")
+    other = shared.withColumnRenamed("form", "form_b").hint("merge")
+    replaced = one.where("removed > 0").join(other, ["hash", "removed"]).where("form_a < form_b")
+    inserted = one.where("removed = 0").join(other.where("removed > 0").drop("removed"), "hash").where("form_a != form_b")
+    return replaced.select("form_a", "form_b").unionByName(
+        inserted.select(F.least("form_a", "form_b").alias("form_a"), F.greatest("form_a", "form_b").alias("form_b"))).distinct()
+
+
+def near_duplicate_user_keys(keys: DataFrame) -> DataFrame:
+    """Pairs of different keys whose lower-cased forms are equal or one edit apart."""
     shared_dir(keys.sparkSession)
-    per_key = (base.groupBy("user_key").agg(F.collect_set("system").alias("systems"))
-               .withColumn("lk", F.lower("user_key")).checkpoint())
-    dels = per_key.select("user_key", "lk", F.explode(_deletions("lk")).alias("d")).select(
-        "user_key", "d.pos", "d.variant").checkpoint()
-
-    a, b = per_key.alias("a"), per_key.alias("b")
-    same_lower = (a.join(b, F.col("a.lk") == F.col("b.lk"))
-                  .where(F.col("a.user_key") < F.col("b.user_key"))
-                  .select(F.col("a.user_key").alias("key_a"), F.col("b.user_key").alias("key_b")))
-    da, db = dels.alias("da"), dels.alias("db")
-    substitution = (da.join(db, (F.col("da.variant") == F.col("db.variant")) & (F.col("da.pos") == F.col("db.pos")))
-                    .where(F.col("da.user_key") < F.col("db.user_key"))
-                    .select(F.col("da.user_key").alias("key_a"), F.col("db.user_key").alias("key_b")))
-    short = per_key.select(F.col("user_key").alias("short_key"), F.col("lk").alias("variant"))
-    insertion = (dels.join(short, "variant")
-                 .select(F.least("user_key", "short_key").alias("key_a"),
-                         F.greatest("user_key", "short_key").alias("key_b"))
-                 .where(F.col("key_a") != F.col("key_b")))
-    pairs = same_lower.unionByName(substitution).unionByName(insertion).distinct()
-    sa = per_key.select(F.col("user_key").alias("key_a"), F.col("lk").alias("lk_a"), F.col("systems").alias("sys_a"))
-    sb = per_key.select(F.col("user_key").alias("key_b"), F.col("lk").alias("lk_b"), F.col("systems").alias("sys_b"))
-    return (pairs.join(sa, "key_a").join(sb, "key_b")
-            .select("key_a", "key_b",
-                    F.when(F.col("lk_a") == F.col("lk_b"), F.lit(0)).otherwise(F.lit(1)).alias("distance"),
-                    (F.size(F.array_intersect("sys_a", "sys_b")) > 0).alias("same_system")))
+    # One row per lower-cased form with the keys written that way. Written once, because its ids must not change.
+    forms = (keys.where(F.col("user_key") != "").groupBy("user_key").agg(F.collect_set("system").alias("systems"))
+             .groupBy(F.lower("user_key").alias("lowered")).agg(F.collect_list(F.struct("user_key", "systems")).alias("keys"))
+             .withColumn("form", F.monotonically_increasing_id()).checkpoint())
+    same = (forms.where(F.size("keys") > 1).select(F.explode("keys").alias("a"), "keys")
+            .select("a", F.explode("keys").alias("b"), F.lit(0).alias("distance")).where("a.user_key < b.user_key"))
+    # Merge joins: the size of checkpointed rows is only guessed, and a broadcast of all forms passes through the driver.
+    a, b = (forms.select(F.col("form").alias(f"form_{x}"), F.col("lowered").alias(f"lowered_{x}"), F.col("keys").alias(f"keys_{x}"))
+            .hint("merge") for x in "ab")
+    close = (_close_forms(forms).join(a, "form_a").join(b, "form_b").where(F.levenshtein("lowered_a", "lowered_b") == 1)
+             .select(F.explode("keys_a").alias("a"), "keys_b").select("a", F.explode("keys_b").alias("b"), F.lit(1).alias("distance")))
+    return same.unionByName(close).select(
+        F.least("a.user_key", "b.user_key").alias("key_a"), F.greatest("a.user_key", "b.user_key").alias("key_b"), "distance",
+        F.arrays_overlap("a.systems", "b.systems").alias("same_system"))
 
 
 def identity_edges(user_account: DataFrame) -> DataFrame:

@@ -40,6 +40,19 @@ def test_study_sync_stream_restart(spark, small, scratch):
     assert rows_of_spark(study_sync_stream.result(spark, root)) == first
 
 
+def test_study_sync_stream_writes_one_file_per_extract(spark, medium, scratch):
+    """However many tasks hold an extract's rows: a file from each of them would multiply the small files."""
+    root = os.path.join(scratch, "sync")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        study_sync_stream.run(spark, _split(spark, medium, "study_page", scratch), root)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for part in ("output", "staging", "page_summaries"):
+        files = [sum(f.endswith(".parquet") for f in names) for _, _, names in os.walk(os.path.join(root, part))]
+        assert max(files) == 1 and sum(files) > 1
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_page_health_equals_completeness(spark, scale, scratch):
     base = os.path.join(os.environ["TEST_DATA_DIR"], scale)

@@ -99,8 +99,7 @@ def replay_runs(spark: SparkSession, pages: DataFrame, out_root: str, cursor: st
     """
     replay = I.cursor_replay(pages, cursor)
     rows = I.replay_rows(pages, replay)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("extract_id").parquet(os.path.join(out_root, "runs")))
+    files.write_extracts(rows, os.path.join(out_root, "runs"))
     cursor_path = os.path.join(out_root, "_cursor")
     I.cursor_commit_log(replay, FLOW).write.mode("append").parquet(cursor_path)
     return spark.read.schema(files.CURSOR_SCHEMA).parquet(cursor_path)

@@ -53,17 +53,21 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().removeprefix("file:")
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet folder exists and holds data, on any file system that Spark reads."""
+def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of a Parquet folder on any file system that Spark reads, or None if it is missing or holds no data."""
     try:
-        spark.read.parquet(path).schema
-        return True
+        return spark.read.parquet(path)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return False
+            return None
         raise
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet folder exists and holds data (see ``read_existing``)."""
+    return read_existing(spark, path) is not None
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")

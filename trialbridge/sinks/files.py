@@ -33,6 +33,20 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**CSV_READ_OPTIONS).csv(path)
 
 
+PAGES_PER_FILE = 1000
+
+
+def write_extracts(rows: DataFrame, path: str) -> None:
+    """Write the rows of each extract as Parquet into its own ``extract_id=`` folder, replacing only these folders.
+
+    An extract's rows meet in one task first, or a long extract's in one per ``PAGES_PER_FILE`` pages. Otherwise
+    every task would write a file for every extract, and opening these small files would take most of the time.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (rows.repartition(tasks, "extract_id", F.floor(F.col("page_no") / PAGES_PER_FILE))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("extract_id").parquet(path))
+
+
 LEDGER_SCHEMA = T.StructType([
     T.StructField("study_master_name", T.StringType()),
     T.StructField("external_id", T.StringType()),

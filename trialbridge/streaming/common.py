@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from trialbridge.session import read_existing
+
 
 def stream_path(path: str) -> str:
     """A path the file stream source accepts for a landed table.
@@ -57,10 +59,12 @@ def stage(batch: DataFrame, staging: str, key: str, batch_id: int) -> None:
     """Write a micro-batch below ``staging``, partitioned by a hash bucket of
     ``key`` and the batch id; a replayed batch overwrites its own partitions."""
     keyed = batch.withColumn("bucket", bucket_of(key)).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    (keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Few files per bucket, but a large bucket is still written by several tasks.
+    (keyed.hint("rebalance", F.col("bucket")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket", "batch_id").parquet(staging))
 
 
-def staged(spark: SparkSession, staging: str, buckets: list[int], columns: list[str]) -> DataFrame:
-    """Everything staged so far in the given buckets (partition-pruned read)."""
-    return spark.read.parquet(staging).where(F.col("bucket").isin(buckets)).select(*columns)
+def staged(spark: SparkSession, staging: str, buckets: list[int], columns: list[str]) -> DataFrame | None:
+    """Everything staged so far in the given buckets (partition-pruned read), or None if nothing was staged at all."""
+    rows = read_existing(spark, staging)
+    return None if rows is None else rows.where(F.col("bucket").isin(buckets)).select(*columns)

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from trialbridge import rules
 from trialbridge.operators.incremental import study_sync_rows
-from trialbridge.session import exists, shared_dir
+from trialbridge.session import exists, read_existing, shared_dir
 from trialbridge.sinks import files
 from trialbridge.sources import pages as page_source
 from trialbridge.streaming.common import buckets_of, checkpoint_dir, read_stream, run_until_caught_up, stage, staged
@@ -58,13 +58,13 @@ def _process_batch(spark: SparkSession, out_root: str, cursor: str, batch: DataF
         return
     done_buckets = buckets_of(complete, "extract_id")
     columns = [*page_source.LOCATOR, *page_source.RECORD_COLUMNS]
-    if exists(spark, staging):
-        rows = page_source.once(staged(spark, staging, done_buckets, columns).join(complete, "extract_id", "left_semi"))
+    rows = staged(spark, staging, done_buckets, columns)
+    if rows is not None:
+        rows = page_source.once(rows.join(complete, "extract_id", "left_semi"))
     else:  # no eligible row has landed yet
         rows = study_sync_rows(page_source.landed_records(batch.limit(0)), cursor)
     rows = rows.checkpoint()
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("extract_id").parquet(os.path.join(out_root, "output")))
+    files.write_extracts(rows, os.path.join(out_root, "output"))
     complete.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(emitted_path)
     mark = rows.agg(F.max("modified_date__v").alias("m")).first()["m"]
     if mark is not None:
@@ -87,12 +87,12 @@ def start(spark: SparkSession, pages_path: str, out_root: str, cursor: str = rul
 def result(spark: SparkSession, out_root: str) -> DataFrame:
     """Every row the stream has written, in the study sync's columns."""
     cols = [*page_source.LOCATOR, *page_source.RECORD_COLUMNS]
-    out = os.path.join(out_root, "output")
-    if not exists(spark, out):
+    written = read_existing(spark, os.path.join(out_root, "output"))
+    if written is None:
         schema = study_sync_rows(spark.createDataFrame([], page_source.scan_study_pages(
             spark.createDataFrame([], page_source.PAGE_SCHEMA)).schema)).schema
         return spark.createDataFrame([], schema).select(*cols)
-    return spark.read.parquet(out).withColumn("extract_id", F.col("extract_id").cast("long")).select(*cols)
+    return written.withColumn("extract_id", F.col("extract_id").cast("long")).select(*cols)
 
 
 def stored_cursor(spark: SparkSession, out_root: str):

@@ -8,6 +8,7 @@ import os
 import pytest
 
 from tests.oracle import assert_same, duck
+from trialbridge.operators import assignments as A
 from trialbridge.plans import assignments as P
 
 CASES = [
@@ -84,3 +85,10 @@ def test_landing_months_do_not_depend_on_session_time_zone(spark, small):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert other == utc
+
+
+def test_latest_versions_are_shuffled_once(spark, small, capsys):
+    """Picking each assignment's newest version and counting copies once both work by id: one shuffle of whole rows is enough."""
+    persons = spark.read.parquet(os.path.join(small, "study_person.parquet"))
+    A.distinct_rows(A.latest_assignment_versions(persons)).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1

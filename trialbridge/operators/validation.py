@@ -27,13 +27,13 @@ def _cell(template: DataFrame, name: str) -> Column:
     return F.col(name) if name in template.columns else F.lit("")
 
 
-def template_keys(template: DataFrame, user_col: str = "user_name") -> DataFrame:
-    """Row identity plus the cleaned user and study and the raw site tokens."""
+def template_keys(template: DataFrame, user_col: str = "user_name", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Row identity plus the cleaned user and study, the raw site tokens and the columns in ``keep``."""
     return template.select(
         "source_file", "row_idx",
         clean(_cell(template, user_col)).alias("user"),
         clean(_cell(template, "study")).alias("study"),
-        split_tokens(_cell(template, "site_access")).alias("tokens"))
+        split_tokens(_cell(template, "site_access")).alias("tokens"), *keep)
 
 
 def _with_study_sites(keys: DataFrame, site_sets: DataFrame) -> DataFrame:
@@ -111,13 +111,14 @@ def _message(code: Column, n: Column, study: Column, user: Column, missing: Colu
 
 
 def validate_first_error(template: DataFrame, site_sets: DataFrame, user_keys: DataFrame,
-                         user_col: str = "user_name") -> DataFrame:
+                         user_col: str = "user_name", keep: tuple[str, ...] = ()) -> DataFrame:
     """One verdict per template row: accepted (null error_code) or the first failed check.
 
     ``user_col`` picks the template column used as the user key (the user name
     by default; the last-name variant compares last names with user names).
+    ``keep`` names input columns to carry along behind the verdict.
     """
-    rows = _with_user_flags(_with_study_sites(template_keys(template, user_col), site_sets), user_keys)
+    rows = _with_user_flags(_with_study_sites(template_keys(template, user_col, keep), site_sets), user_keys)
     missing = F.when(F.col("study_exists"), _missing_sites(F.col("tokens"), F.col("_sites"))).otherwise(_empty())
     rows = rows.withColumn("_missing", missing)
     code = (F.when(~F.col("study_exists"), F.lit(rules.UNKNOWN_STUDY))
@@ -129,7 +130,7 @@ def validate_first_error(template: DataFrame, site_sets: DataFrame, user_keys: D
         "source_file", "row_idx", "row_number", F.col("user").alias("user_name"), "study", "error_code",
         missing_out.alias("missing_sites"),
         _message(F.col("error_code"), F.col("row_number"), F.col("study"), F.col("user"), missing_out)
-        .alias("message"))
+        .alias("message"), *keep)
 
 
 def rejected_rows(verdicts: DataFrame) -> DataFrame:

@@ -36,12 +36,12 @@ def onboard(spark: SparkSession, eligible: DataFrame, site_sets: DataFrame, user
     """
     rows = people.template_rows(eligible, security_policy, keep=("id",)).toDF(*rules.TEMPLATE_COLUMNS, "id")
     # A person's rows are what a template file is to the import.
-    rows = rows.withColumns({"source_file": clean("user_name"), "row_idx": F.col("id")})
-    checked = validation.validate_first_error(rows, site_sets, user_keys).select("row_idx", "error_code", "message")
-    checked = stored(rows.join(checked, "row_idx"), os.path.join(out_root, "verdicts"))
+    rows = rows.withColumns({"source_file": clean("user_name"), "row_idx": F.col("id"), "row": F.struct(*rows.columns)})
+    checked = validation.validate_first_error(rows, site_sets, user_keys, keep=("row",))
+    checked = stored(checked.select("row_idx", "row.*", "source_file", "error_code", "message"), os.path.join(out_root, "verdicts"))
     rejected = checked.where("error_code IS NOT NULL")
     files.write_csv(rejected.select("id", "user_name", "study", "error_code", "message"), os.path.join(out_root, "error_report"))
-    sendable = checked.join(rejected.select("source_file").distinct(), "source_file", "left_anti")
+    sendable = checked.where("error_code IS NULL").join(rejected.select("source_file").distinct(), "source_file", "left_anti")
     numbered = overall_position(sendable, ["source_file", "id"])
     batches = payloads.user_import_batches(
         numbered.select(F.lit("onboarding").alias("source_file"), F.col("position").alias("row_idx"), *rules.TEMPLATE_COLUMNS), batch_size)
